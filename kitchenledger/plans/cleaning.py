@@ -112,8 +112,8 @@ TRIPS_CTE = r"""trips AS (
 
 #: DuckDB list of a change list's ids, mirroring ``id_list``.
 ID_LIST_SQL = (
-    "coalesce(list_filter(list_transform(string_split({col}, ','), t -> TRY_CAST(trim(t) AS BIGINT)),"
-    " x -> x IS NOT NULL), []::BIGINT[])"
+    "coalesce(list_filter(list_transform(string_split({col}, ','), lambda t: TRY_CAST(trim(t) AS BIGINT)),"
+    " lambda x: x IS NOT NULL), []::BIGINT[])"
 )
 
 CLEAN_ORDER_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines"

@@ -118,3 +118,17 @@ ID_LIST_SQL = (
 
 CLEAN_ORDER_LINES_SQL = f"WITH {LINES_CTE} SELECT * FROM lines"
 CLEAN_TRIPS_SQL = f"WITH {TRIPS_CTE} SELECT * FROM trips"
+
+#: DuckDB predicate selecting raw dispatch records that go to the quarantine.
+QUARANTINE_WHERE = r"""
+   (pickup_time NOT IN ('', 'null') AND NOT coalesce(regexp_full_match(pickup_time,
+      '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND TRY_CAST(pickup_time AS TIMESTAMP) IS NOT NULL, false))
+OR (distance NOT IN ('', 'null')
+    AND NOT coalesce(regexp_full_match(trim(regexp_replace(distance, '[a-z]+', '')), '[0-9]+\.?[0-9]*|\.[0-9]+'), false))
+OR (duration NOT IN ('', 'null')
+    AND NOT coalesce(regexp_full_match(trim(regexp_replace(duration, '[a-z]+', '')), '[0-9]+\.?[0-9]*|\.[0-9]+'), false))"""
+
+CLEAN_DELIVERY_TABLES_SQL = f"""
+SELECT 'lines' AS table_name, count(*) AS row_count FROM customer_orders
+UNION ALL SELECT 'trips', count(*) FROM runner_orders
+UNION ALL SELECT 'trips_quarantine', count(*) FROM runner_orders WHERE {QUARANTINE_WHERE}"""

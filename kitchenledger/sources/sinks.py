@@ -56,7 +56,11 @@ def publish_tables(
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the newest committed run under ``root``, or ``None``."""
     try:
-        commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{root.rstrip('/')}/_commits")
+        commits = (
+            spark.read.schema(_COMMIT_SCHEMA)
+            .option("recursiveFileLookup", "true")
+            .json(f"{root.rstrip('/')}/_commits")
+        )
         row = commits.agg(F.max("run_id")).first()
     except Exception as exc:  # the folder does not exist before the first commit
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):

@@ -28,3 +28,8 @@ def month_start(d: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``; negative when ``end`` is earlier."""
     return F.timestamp_diff("SECOND", start, end)
+
+
+def hour_start(ts: Column) -> Column:
+    """The start of the clock hour of a timestamp, with no time-zone conversion."""
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.cleaning import cancelled_flag
-from kitchenledger.functions.timeparts import seconds_between, weekday_sunday0
+from kitchenledger.functions.timeparts import hour_start, seconds_between, weekday_sunday0
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import TRIPS_CTE, clean_order_lines, clean_trips
 from kitchenledger.plans.couriers import trip_speed
@@ -172,7 +172,7 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
     history = customer_orders.select("order_time")
     if as_of is not None:
         history = history.where(F.col("order_time") < F.lit(as_of).cast("timestamp_ntz"))
-    hourly = history.groupBy(F.date_trunc("hour", "order_time").cast("timestamp_ntz").alias("hour_start")).agg(
+    hourly = history.groupBy(hour_start(F.col("order_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("pizzas")
     )
     start = (

@@ -1,8 +1,11 @@
 """Size checks in front of broadcast joins.
 
 A side is broadcast only after counting it against a row bound; the count stops
-early (``limit``) so checking a large table is cheap. Past the bound the join is
-left to Spark's shuffle strategies, with adaptive execution splitting skewed keys.
+early (``limit``) so checking a large table is cheap, and its answer is kept on the
+DataFrame so a table is counted once however many joins use it. A projection or
+filter of a checked table can pass that table as ``bound_by``, since it has no
+more rows. Past the bound the join is left to Spark's shuffle strategies, with
+adaptive execution splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 #: Session setting that overrides :data:`BROADCAST_MAX_ROWS`.
 BROADCAST_MAX_ROWS_CONF = "kitchenledger.broadcast.maxRows"
 
+_CHECKED = "_kitchenledger_row_checks"
+
 
 def broadcast_limit(df: DataFrame) -> int:
     value = df.sparkSession.conf.get(BROADCAST_MAX_ROWS_CONF, None)
@@ -23,11 +28,15 @@ def broadcast_limit(df: DataFrame) -> int:
 
 
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
+    """True when ``df`` has at most ``max_rows`` rows (counted at most once per bound)."""
     bound = broadcast_limit(df) if max_rows is None else max_rows
-    return df.limit(bound + 1).count() <= bound
+    checked = df.__dict__.setdefault(_CHECKED, {})
+    if bound not in checked:
+        checked[bound] = df.limit(bound + 1).count() <= bound
+    return checked[bound]
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` marked for broadcast when it passes the size check, else unchanged."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:
+    """``df`` marked for broadcast when it (or ``bound_by``, a table it was
+    projected or filtered from) passes the size check, else unchanged."""
+    return F.broadcast(df) if fits(bound_by if bound_by is not None else df, max_rows) else df

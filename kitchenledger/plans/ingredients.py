@@ -18,7 +18,7 @@ from kitchenledger.operators.lookup import names_of, small_dictionary
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import ID_LIST_SQL, LINES_CTE, TRIPS_CTE, clean_order_lines, clean_trips
 from kitchenledger.plans.shared import by_order, empty_ids, recipe_ids
-from kitchenledger.sources.tables import RawTables
+from kitchenledger.sources.tables import RawTables, spread
 
 _LINE_KEYS = ["pizza_id", "exclusions", "extras"]
 
@@ -142,7 +142,7 @@ def order_ingredient_lists(
 ) -> DataFrame:
     """Per order and product, recipe toppings sorted after prefixing '2x' to those a line added."""
     distinct_lines = by_order(lines).select("order_id", "pizza_id", "extras").distinct()
-    with_recipe = distinct_lines.join(broadcast_if_small(recipe_ids(pizza_recipes)), "pizza_id")
+    with_recipe = distinct_lines.join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id")
     labels = (
         with_recipe.select("order_id", "pizza_id", F.explode("_rids").alias("topping_id"), id_list("extras").alias("_ext"))
         .join(broadcast_if_small(pizza_toppings), "topping_id")
@@ -187,9 +187,13 @@ def ingredient_tally(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings:
 
 
 def line_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
-    """One label per line: 'Name - Exclude a, b - Extra c', names in list order."""
+    """One label per line: 'Name - Exclude a, b - Extra c', names in list order.
+
+    A map-only job: the product name comes from a broadcast join and the topping
+    names from the dictionary, so lines are never shuffled by key.
+    """
     named = (
-        lines.join(broadcast_if_small(pizza_names), "pizza_id")
+        spread(lines).join(broadcast_if_small(pizza_names), "pizza_id")
         .withColumn("_exc", id_list("exclusions"))
         .withColumn("_ext", id_list("extras"))
     )
@@ -207,10 +211,13 @@ def line_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFr
 def line_ingredient_lists(
     lines: DataFrame, pizza_recipes: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
-    """One list per line: recipe minus exclusions plus extras, by name, 'Nx' above one."""
+    """One list per line: recipe minus exclusions plus extras, by name, 'Nx' above one.
+
+    A map-only job like :func:`line_labels`; the recipe joins by broadcast.
+    """
     named = (
-        lines.join(broadcast_if_small(pizza_names), "pizza_id")
-        .join(broadcast_if_small(recipe_ids(pizza_recipes)), "pizza_id", "left")
+        spread(lines).join(broadcast_if_small(pizza_names), "pizza_id")
+        .join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id", "left")
         .withColumn("_units", line_units(F.col("_rids"), F.col("exclusions"), F.col("extras")))
     )
     named = attach_names(named, pizza_toppings, F.col("_units"))
@@ -240,7 +247,7 @@ def _delivered_lines(lines: DataFrame, trips: DataFrame) -> DataFrame:
 def _units_used(lines: DataFrame, pizza_recipes: DataFrame, keys: list[str]) -> DataFrame:
     """Units per topping id and ``keys``, from lines collapsed to distinct change combinations."""
     combos = lines.groupBy(*keys, *_LINE_KEYS).agg(F.count(F.lit(1)).alias("_n"))
-    with_recipe = combos.join(broadcast_if_small(recipe_ids(pizza_recipes)), "pizza_id", "left")
+    with_recipe = combos.join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id", "left")
     exploded = with_recipe.select(
         *keys, F.explode(line_units(F.col("_rids"), F.col("exclusions"), F.col("extras"))).alias("topping_id"), "_n"
     )

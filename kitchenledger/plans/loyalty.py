@@ -101,7 +101,7 @@ def _member_day_items(
     product is named afterwards, so unknown products drop only after the choice.
     """
     bought = _bought(purchases).alias("b")
-    enrolled = broadcast_if_small(members.where(F.col("join_date").isNotNull())).alias("m")
+    enrolled = broadcast_if_small(members.where(F.col("join_date").isNotNull()), bound_by=members).alias("m")
     on_date = (
         F.col("b.order_date") < F.col("m.join_date") if before else F.col("b.order_date") >= F.col("m.join_date")
     )
@@ -135,7 +135,7 @@ def last_items_before_joining(purchases: DataFrame, members: DataFrame, menu: Da
 def spend_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
     """Dishes and spend per member before joining, once per qualifying members row."""
     bought = _bought(purchases).alias("b")
-    enrolled = broadcast_if_small(members.where(F.col("join_date").isNotNull())).alias("m")
+    enrolled = broadcast_if_small(members.where(F.col("join_date").isNotNull()), bound_by=members).alias("m")
     pairs = bought.join(
         enrolled,
         (F.col("b.customer_id") == F.col("m.customer_id")) & (F.col("b.order_date") < F.col("m.join_date")),
@@ -163,7 +163,7 @@ def loyalty_points(
     """
     points_menu = menu.select("product_id", dish_points(rate, multiplier, bonus_ids).alias("_points"))
     return (
-        purchases.join(broadcast_if_small(points_menu), "product_id")
+        purchases.join(broadcast_if_small(points_menu, bound_by=menu), "product_id")
         .groupBy("customer_id")
         .agg(F.sum("_points").cast("bigint").alias("total_points"))
     )
@@ -187,8 +187,8 @@ def promotion_points(
     """
     cutoff_date = F.lit(cutoff).cast("date")
     bought = _bought(purchases.where(F.col("order_date") <= cutoff_date))
-    paired = bought.join(broadcast_if_small(members.select("customer_id", "join_date")), "customer_id")
-    priced = paired.join(broadcast_if_small(menu.select("product_id", "price")), "product_id")
+    paired = bought.join(broadcast_if_small(members.select("customer_id", "join_date"), bound_by=members), "customer_id")
+    priced = paired.join(broadcast_if_small(menu.select("product_id", "price"), bound_by=menu), "product_id")
     in_promotion = F.col("order_date").between(F.col("join_date"), F.date_add("join_date", promo_days - 1))
     points = F.when(in_promotion, F.col("price") * (rate * multiplier)).otherwise(
         dish_points(rate, multiplier, bonus_ids)
@@ -212,7 +212,7 @@ def customer_loyalty_summary(
     points_menu = menu.select("product_id", "price", dish_points(rate, multiplier, bonus_ids).alias("_points"))
     spend = (
         _bought(purchases)
-        .join(broadcast_if_small(points_menu), "product_id", "left")
+        .join(broadcast_if_small(points_menu, bound_by=menu), "product_id", "left")
         .groupBy("customer_id")
         .agg(
             F.sum(F.col("price") * F.col("_n")).cast("bigint").alias("total_spent"),
@@ -241,7 +241,7 @@ def spend_before_after_joining(purchases: DataFrame, menu: DataFrame, members: D
         .groupBy("customer_id")
         .agg(F.min("join_date").alias("first_join_date"))
     )
-    priced = _bought(purchases).join(broadcast_if_small(menu.select("product_id", "price")), "product_id")
+    priced = _bought(purchases).join(broadcast_if_small(menu.select("product_id", "price"), bound_by=menu), "product_id")
     joined = first_join.join(priced, "customer_id", "left")
     before = F.col("order_date") < F.col("first_join_date")
     after = F.col("order_date") >= F.col("first_join_date")
@@ -272,7 +272,7 @@ def monthly_points_statement(
     """
     points_menu = menu.select("product_id", F.coalesce(dish_points(rate, multiplier, bonus_ids), F.lit(0)).alias("_p"))
     monthly = (
-        purchases.join(broadcast_if_small(points_menu), "product_id")
+        purchases.join(broadcast_if_small(points_menu, bound_by=menu), "product_id")
         .groupBy("customer_id", month_start(F.col("order_date")).alias("month"))
         .agg(F.sum("_p").cast("bigint").alias("points"))
     )

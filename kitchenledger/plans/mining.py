@@ -26,7 +26,7 @@ def order_baskets(customer_orders: DataFrame, pizza_names: DataFrame) -> DataFra
     An order with no known product keeps an empty basket, so it still counts in N.
     Each basket is bounded by the size of the product table.
     """
-    known = broadcast_if_small(pizza_names.select("pizza_id", F.lit(True).alias("_known")))
+    known = broadcast_if_small(pizza_names.select("pizza_id", F.lit(True).alias("_known")), bound_by=pizza_names)
     flagged = customer_orders.select("order_id", "pizza_id").join(known, "pizza_id", "left")
     return flagged.groupBy("order_id").agg(
         F.array_sort(F.collect_set(F.when(F.col("_known"), F.col("pizza_id")))).alias("items")

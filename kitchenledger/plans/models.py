@@ -131,7 +131,7 @@ def cancellation_risk_model(
     Orders are split by time: the last ``holdout_share`` of the period is scored
     as new orders. Returns those orders with the predicted chance and the outcome.
     """
-    feats = order_features(lines, trips)
+    feats = order_features(lines, trips).persist()
     span = feats.agg(F.min("order_time").alias("a"), F.max("order_time").alias("b"))
     cutoff = span.select(
         F.timestamp_seconds(
@@ -206,7 +206,7 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
 
 def customer_features(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Recency (days before the last purchase date seen), visit days and spend per customer."""
-    priced = purchases.join(broadcast_if_small(menu.select("product_id", "price")), "product_id", "left")
+    priced = purchases.join(broadcast_if_small(menu.select("product_id", "price"), bound_by=menu), "product_id", "left")
     per_customer = priced.groupBy("customer_id").agg(
         F.max("order_date").alias("_last"),
         F.count_distinct("order_date").alias("visit_days"),

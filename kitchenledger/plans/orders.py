@@ -191,7 +191,7 @@ def product_pair_counts(customer_orders: DataFrame, pizza_names: DataFrame) -> D
     with map-side partial aggregation, so the shuffle carries at most one row per
     pair and task.
     """
-    known = customer_orders.join(broadcast_if_small(pizza_names.select("pizza_id")), "pizza_id")
+    known = customer_orders.join(broadcast_if_small(pizza_names.select("pizza_id"), bound_by=pizza_names), "pizza_id")
     baskets = known.groupBy("order_id").agg(F.array_sort(F.collect_set("pizza_id")).alias("_items"))
     pairs = F.flatten(
         F.transform(

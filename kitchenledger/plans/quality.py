@@ -55,7 +55,7 @@ def rows_with_unknown_ids(
     values = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
     ids = F.flatten(F.array(*[id_list(c) for c in list_columns]))
     exploded = values.select(*group, "_rows", F.explode(ids).alias(key))
-    unknown = exploded.join(broadcast_if_small(known.select(key)), key, "left_anti")
+    unknown = exploded.join(broadcast_if_small(known.select(key), bound_by=known), key, "left_anti")
     return unknown.select(*group, "_rows").distinct()
 
 
@@ -74,7 +74,7 @@ def validate_delivery_inputs(
     """Counts of delivery rows breaking each of nine rules."""
     lines = clean_order_lines(customer_orders)
     trips = clean_trips(runner_orders)
-    unknown_product = customer_orders.join(broadcast_if_small(pizza_names.select("pizza_id")), "pizza_id", "left_anti")
+    unknown_product = customer_orders.join(broadcast_if_small(pizza_names.select("pizza_id"), bound_by=pizza_names), "pizza_id", "left_anti")
     unknown_line_topping = rows_with_unknown_ids(lines, ["exclusions", "extras"], pizza_toppings, "topping_id")
     unknown_recipe_topping = rows_with_unknown_ids(
         pizza_recipes, ["toppings"], pizza_toppings, "topping_id", keys=("pizza_id",)
@@ -107,7 +107,7 @@ def validate_delivery_inputs(
 def validate_diner_inputs(menu: DataFrame, diner_purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Counts of restaurant rows breaking each of seven rules."""
     odd_customer = F.col("customer_id").rlike(r"^\s|\s$") | (F.col("customer_id") != F.upper("customer_id"))
-    unknown_product = diner_purchases.join(broadcast_if_small(menu.select("product_id")), "product_id", "left_anti")
+    unknown_product = diner_purchases.join(broadcast_if_small(menu.select("product_id"), bound_by=menu), "product_id", "left_anti")
     repeated = members.groupBy(*members.columns).count().agg(duplicate_rows(members).alias("v"))
     many_dates = (
         members.where(F.col("join_date").isNotNull())

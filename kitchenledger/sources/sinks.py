@@ -13,6 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,17 +36,26 @@ def publish_tables(
     tables: Mapping[str, DataFrame],
     ordered: Iterable[str] = (),
     run_id: str | None = None,
+    parallel_writes: int = 4,
 ) -> str:
     """Write every table of one run, then commit the run; returns its id.
 
     Tables named in ``ordered`` are sorted answers: they are written as one file so
-    that reading them back keeps the stated order.
+    that reading them back keeps the stated order. Up to ``parallel_writes`` tables
+    are written at once as concurrent Spark jobs, so small answers share the cluster
+    instead of queueing behind each other.
     """
     run_id = run_id or new_run_id()
     ordered = set(ordered)
-    for name, df in tables.items():
+
+    def write(name: str) -> None:
+        df = tables[name]
         out = df.coalesce(1) if name in ordered else df
         out.write.mode("overwrite").parquet(f"{_run_dir(root, run_id)}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        for future in [pool.submit(write, name) for name in tables]:
+            future.result()
     commit = spark.createDataFrame(
         [(run_id, list(tables))], "run_id string, tables array<string>"
     ).withColumn("committed_at", F.current_timestamp())

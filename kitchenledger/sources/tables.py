@@ -19,6 +19,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input has fewer splits than cores.
+
+    A table stored as one small file is read by one task, which would then do all
+    the per-row work of a map-only job alone. Large tables have many splits and are
+    returned unchanged, so at scale this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema."""
     return spark.read.schema(RAW_TABLES[name]).parquet(table_path(root, name))

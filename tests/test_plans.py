@@ -39,7 +39,7 @@ def test_scan_reads_only_needed_columns(spark):
     )
 
 
-def test_line_labels_do_not_shuffle_lines(spark):
+def test_line_labels_do_not_shuffle_lines_by_key(spark):
     df = ingredients.line_labels_job(spark, data_dir("sf0.001"))
     assert "hashpartitioning" not in _plan(df)
 

@@ -38,6 +38,18 @@ def _bought(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
 
 
+def keep_first_days(df: DataFrame, day: str, latest: bool = False, key: str = "customer_id") -> DataFrame:
+    """Rows on each ``key``'s earliest (or latest) ``day``, ties kept.
+
+    ``df`` must already be reduced to one row per key, day and item, so a window
+    partition holds at most days x items rows however many purchases a key has. The
+    rank-one filter lets Spark keep only each partition's first day before the shuffle.
+    """
+    order = F.col(day).desc() if latest else F.col(day).asc()
+    rank = F.dense_rank().over(Window.partitionBy(key).orderBy(order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
 def dish_points(
     rate: int = POINTS_PER_DOLLAR, multiplier: int = BONUS_MULTIPLIER, bonus_ids: Sequence[int] = BONUS_PRODUCTS
 ) -> Column:
@@ -63,8 +75,7 @@ def customer_visit_days(purchases: DataFrame) -> DataFrame:
 def first_items(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Distinct dish names each customer bought on their first day with a known dish."""
     named = _priced(purchases, menu).select("customer_id", "order_date", "product_name").distinct()
-    first_day = named.groupBy("customer_id").agg(F.min("order_date").alias("order_date"))
-    return named.join(first_day, ["customer_id", "order_date"]).select(
+    return keep_first_days(named, "order_date").select(
         "customer_id", F.col("product_name").alias("first_item_purchased")
     )
 
@@ -99,6 +110,8 @@ def _member_day_items(
     date condition (``order_date < join_date`` when ``before``, else ``>=``). Per
     customer the earliest (or, with ``latest``, the last) paired day is kept, and the
     product is named afterwards, so unknown products drop only after the choice.
+    Pairs are built from purchases collapsed per customer, day and product, so the
+    ranking window is bounded per customer.
     """
     bought = _bought(purchases).alias("b")
     enrolled = broadcast_if_small(members.where(F.col("join_date").isNotNull()), bound_by=members).alias("m")
@@ -108,9 +121,7 @@ def _member_day_items(
     pairs = bought.join(enrolled, (F.col("b.customer_id") == F.col("m.customer_id")) & on_date).select(
         "b.customer_id", "b.order_date", "b.product_id", "b._n"
     )
-    pick = F.max("order_date") if latest else F.min("order_date")
-    chosen_day = pairs.groupBy("customer_id").agg(pick.alias("order_date"))
-    kept = pairs.join(chosen_day, ["customer_id", "order_date"])
+    kept = keep_first_days(pairs, "order_date", latest=latest)
     named = kept.join(broadcast_if_small(menu), "product_id")
     return named.select(
         "customer_id", "product_name", F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_r")

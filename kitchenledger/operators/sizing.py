@@ -1,10 +1,11 @@
 """Size checks in front of broadcast joins.
 
 A side is broadcast only after counting it against a row bound; the count stops
-early (``limit``) so checking a large table is cheap, and its answer is kept on the
-DataFrame so a table is counted once however many joins use it. A projection or
-filter of a checked table can pass that table as ``bound_by``, since it has no
-more rows. Past the bound the join is left to Spark's shuffle strategies, with
+early (``limit``) so checking a large table is cheap. Answers are remembered per
+session, keyed by the plan's semantic hash and the exact list of input files, so a
+table is counted once however many queries join it, and counted again as soon as
+a file is added or replaced. A projection or filter of a checked table can pass
+that table as ``bound_by``, since it has no more rows. Past the bound the join is left to Spark's shuffle strategies, with
 adaptive execution splitting skewed keys.
 """
 
@@ -20,6 +21,7 @@ BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_ROWS_CONF = "kitchenledger.broadcast.maxRows"
 
 _CHECKED = "_kitchenledger_row_checks"
+_SESSION_CHECKS: dict[tuple, bool] = {}
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -32,7 +34,10 @@ def fits(df: DataFrame, max_rows: int | None = None) -> bool:
     bound = broadcast_limit(df) if max_rows is None else max_rows
     checked = df.__dict__.setdefault(_CHECKED, {})
     if bound not in checked:
-        checked[bound] = df.limit(bound + 1).count() <= bound
+        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), bound)
+        if key not in _SESSION_CHECKS:
+            _SESSION_CHECKS[key] = df.limit(bound + 1).count() <= bound
+        checked[bound] = _SESSION_CHECKS[key]
     return checked[bound]
 
 

@@ -5,7 +5,7 @@ Both transforms are per-row projections: no shuffle, no row added or dropped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.cleaning import missing_to_null, parse_measure, parse_pickup, unparseable
@@ -40,16 +40,21 @@ def clean_trips(runner_orders: DataFrame) -> DataFrame:
     )
 
 
+def bad_columns() -> Column:
+    """Names of a raw dispatch record's columns that are present but do not parse."""
+    checks = [
+        F.when(unparseable(c, parse(c)), F.lit(c))
+        for c, parse in (("pickup_time", parse_pickup), ("distance", parse_measure), ("duration", parse_measure))
+    ]
+    return F.filter(F.array(*checks), lambda c: c.isNotNull())
+
+
 def quarantined_trips(runner_orders: DataFrame) -> DataFrame:
     """Raw dispatch records whose pickup, distance or duration is present but unparseable.
 
     ``bad_columns`` names the failing columns; repeats of a bad row each appear.
     """
-    checks = [
-        F.when(unparseable(c, parse(c)), F.lit(c))
-        for c, parse in (("pickup_time", parse_pickup), ("distance", parse_measure), ("duration", parse_measure))
-    ]
-    flagged = runner_orders.withColumn("bad_columns", F.filter(F.array(*checks), lambda c: c.isNotNull()))
+    flagged = runner_orders.withColumn("bad_columns", bad_columns())
     return flagged.where(F.size("bad_columns") > 0)
 
 

@@ -12,35 +12,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.functions.cleaning import id_list
+from kitchenledger.functions.cleaning import id_list, parse_pickup
 from kitchenledger.functions.timeparts import seconds_between
-from kitchenledger.operators.sizing import broadcast_if_small
+from kitchenledger.operators.sizing import broadcast_if_small, fits
 from kitchenledger.plans.cleaning import (
     ID_LIST_SQL,
     LINES_CTE,
     QUARANTINE_WHERE,
     TRIPS_CTE,
+    bad_columns,
     clean_order_lines,
-    clean_trips,
-    quarantined_trips,
 )
-from kitchenledger.plans.shared import order_times
+from kitchenledger.plans.shared import by_order
 from kitchenledger.sources.tables import RawTables
 
 
-def _rule(name: str, table: str, violations: DataFrame) -> DataFrame:
-    """One report row from a one-row frame holding the count in column ``v``."""
-    return violations.select(
-        F.lit(name).alias("rule"), F.lit(table).alias("table_name"), F.coalesce("v", F.lit(0)).cast("bigint").alias("violations")
+def _rules(table: str, totals: DataFrame) -> DataFrame:
+    """Report rows from a one-row frame whose columns are rule counts for ``table``."""
+    long = totals.unpivot([], totals.columns, "rule", "v")
+    return long.select(
+        "rule", F.lit(table).alias("table_name"), F.coalesce("v", F.lit(0)).cast("bigint").alias("violations")
     )
 
 
-def _count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("v"))
-
-
-def _report(rows: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, rows)
+def _report(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rows_with_unknown_ids(
@@ -59,9 +55,27 @@ def rows_with_unknown_ids(
     return unknown.select(*group, "_rows").distinct()
 
 
-def duplicate_rows(df: DataFrame) -> Column:
-    """Aggregate over ``groupBy(all columns).count()`` counting all but one of each group."""
-    return F.sum(F.col("count") - 1)
+def _known_ids_check(df: DataFrame, list_columns: list[str], known: DataFrame, key: str) -> tuple[DataFrame, Column]:
+    """``df`` with what is needed to flag rows naming an id absent from ``known[key]``.
+
+    A ``known`` table that passes the size check becomes one array value shared by
+    every row; the flag is then computed in place. Otherwise the flag comes from a
+    join of the distinct list values (see :func:`rows_with_unknown_ids`).
+    """
+    ids = F.flatten(F.array(*[id_list(c) for c in list_columns]))
+    if fits(known):
+        known_ids = known.agg(F.collect_set(key)).scalar()
+        flagged = df.withColumn("_known_ids", known_ids)
+        return flagged, F.exists(ids, lambda x: ~F.array_contains(F.col("_known_ids"), x))
+    bad_values = rows_with_unknown_ids(df, list_columns, known, key).select(
+        *[F.col(c).alias(f"_bad_{c}") for c in list_columns], F.lit(True).alias("_bad")
+    )
+    cond = None
+    for c in list_columns:
+        part = df[c].eqNullSafe(bad_values[f"_bad_{c}"])
+        cond = part if cond is None else cond & part
+    joined = df.join(F.broadcast(bad_values) if fits(bad_values) else bad_values, cond, "left")
+    return joined, F.coalesce(F.col("_bad"), F.lit(False))
 
 
 def validate_delivery_inputs(
@@ -71,61 +85,95 @@ def validate_delivery_inputs(
     pizza_recipes: DataFrame,
     pizza_toppings: DataFrame,
 ) -> DataFrame:
-    """Counts of delivery rows breaking each of nine rules."""
+    """Counts of delivery rows breaking each of nine rules.
+
+    Each fact table is read once: lines collapse to one summary row per order
+    (with its rule counts and earliest order time) and dispatch records to one row
+    per distinct record with its number of copies; the rules are sums over those.
+    """
     lines = clean_order_lines(customer_orders)
-    trips = clean_trips(runner_orders)
-    unknown_product = customer_orders.join(broadcast_if_small(pizza_names.select("pizza_id"), bound_by=pizza_names), "pizza_id", "left_anti")
-    unknown_line_topping = rows_with_unknown_ids(lines, ["exclusions", "extras"], pizza_toppings, "topping_id")
-    unknown_recipe_topping = rows_with_unknown_ids(
-        pizza_recipes, ["toppings"], pizza_toppings, "topping_id", keys=("pizza_id",)
+    known_products = broadcast_if_small(
+        pizza_names.select("pizza_id", F.lit(True).alias("_known_product")), bound_by=pizza_names
+    )
+    checked, unknown_topping = _known_ids_check(
+        lines.join(known_products, "pizza_id", "left"), ["exclusions", "extras"], pizza_toppings, "topping_id"
     )
-    repeated = runner_orders.groupBy(*runner_orders.columns).count().agg(duplicate_rows(runner_orders).alias("v"))
-    without_lines = runner_orders.join(customer_orders.select("order_id"), "order_id", "left_anti")
-    early = (
-        trips.where(F.col("pickup_time").isNotNull())
-        .join(order_times(customer_orders), "order_id")
-        .where(seconds_between(F.col("_ot"), F.col("pickup_time")) < 0)
+    per_order = by_order(checked).groupBy("order_id").agg(
+        F.min("order_time").alias("_ot"),
+        F.count_if(F.col("_known_product").isNull()).alias("_bad_product"),
+        F.count_if(F.col("customer_id").isNull()).alias("_no_customer"),
+        F.count_if(unknown_topping).alias("_bad_topping"),
     )
-    without_trip = customer_orders.select("order_id").distinct().join(
-        runner_orders.select("order_id"), "order_id", "left_anti"
+    records = by_order(runner_orders).groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    parsed = records.withColumn("_pickup", parse_pickup("pickup_time")).withColumn(
+        "_unparseable", F.size(bad_columns()) > 0
     )
+    with_orders = parsed.join(per_order.select("order_id", "_ot"), "order_id", "left")
+    trip_totals = with_orders.agg(
+        F.sum(F.when(F.col("_unparseable"), F.col("_copies"))).alias("trip_unparseable"),
+        F.sum(F.col("_copies") - 1).alias("trip_repeated"),
+        F.sum(F.when(F.col("_ot").isNull(), F.col("_copies"))).alias("trip_without_lines"),
+        F.sum(F.when(seconds_between(F.col("_ot"), F.col("_pickup")) < 0, F.col("_copies"))).alias("pickup_before_order"),
+    )
+    line_totals = per_order.agg(
+        F.sum("_bad_product").alias("line_unknown_product"),
+        F.sum("_no_customer").alias("line_missing_customer"),
+        F.sum("_bad_topping").alias("line_unknown_topping"),
+    )
+    without_trip = per_order.join(records.select("order_id"), "order_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("order_without_trip")
+    )
+    recipe_totals = rows_with_unknown_ids(
+        pizza_recipes, ["toppings"], pizza_toppings, "topping_id", keys=("pizza_id",)
+    ).agg(F.sum("_rows").alias("recipe_unknown_topping"))
     return _report(
         [
-            _rule("line_unknown_product", "customer_orders", _count(unknown_product)),
-            _rule("line_missing_customer", "customer_orders", _count(customer_orders.where(F.col("customer_id").isNull()))),
-            _rule("line_unknown_topping", "customer_orders", unknown_line_topping.agg(F.sum("_rows").alias("v"))),
-            _rule("recipe_unknown_topping", "pizza_recipes", unknown_recipe_topping.agg(F.sum("_rows").alias("v"))),
-            _rule("trip_unparseable", "runner_orders", _count(quarantined_trips(runner_orders))),
-            _rule("trip_repeated", "runner_orders", repeated),
-            _rule("trip_without_lines", "runner_orders", _count(without_lines)),
-            _rule("pickup_before_order", "runner_orders", _count(early)),
-            _rule("order_without_trip", "customer_orders", _count(without_trip)),
+            _rules("customer_orders", line_totals),
+            _rules("pizza_recipes", recipe_totals),
+            _rules("runner_orders", trip_totals),
+            _rules("customer_orders", without_trip),
         ]
     )
 
 
 def validate_diner_inputs(menu: DataFrame, diner_purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """Counts of restaurant rows breaking each of seven rules."""
+    """Counts of restaurant rows breaking each of seven rules.
+
+    Purchases are read once and reduced to one row per customer id (their rule
+    counts), which also gives the distinct buyers; members reduce to one row per
+    distinct row with its copies.
+    """
     odd_customer = F.col("customer_id").rlike(r"^\s|\s$") | (F.col("customer_id") != F.upper("customer_id"))
-    unknown_product = diner_purchases.join(broadcast_if_small(menu.select("product_id"), bound_by=menu), "product_id", "left_anti")
-    repeated = members.groupBy(*members.columns).count().agg(duplicate_rows(members).alias("v"))
-    many_dates = (
-        members.where(F.col("join_date").isNotNull())
+    known = broadcast_if_small(menu.select("product_id", F.lit(True).alias("_known")), bound_by=menu)
+    buyers = (
+        diner_purchases.join(known, "product_id", "left")
         .groupBy("customer_id")
-        .agg(F.count_distinct("join_date").alias("_d"))
-        .where(F.col("_d") >= 2)
+        .agg(F.count_if(F.col("_known").isNull()).alias("_unknown"), F.count_if(odd_customer).alias("_odd"))
+    )
+    purchase_totals = buyers.agg(
+        F.sum("_unknown").alias("purchase_unknown_product"), F.sum("_odd").alias("purchase_odd_customer")
+    )
+    member_rows = members.groupBy("customer_id", "join_date").agg(F.count(F.lit(1)).alias("_copies"))
+    per_member = member_rows.groupBy("customer_id").agg(
+        F.count("join_date").alias("_dates"),
+        F.sum(F.when(F.col("join_date").isNull(), F.col("_copies"))).alias("_missing"),
+        F.sum(F.col("_copies") - 1).alias("_repeats"),
+    )
+    member_totals = per_member.agg(
+        F.sum("_repeats").alias("member_repeated"),
+        F.count_if(F.col("_dates") >= 2).alias("member_many_dates"),
+        F.sum("_missing").alias("member_missing_date"),
+    )
+    without_purchase = per_member.join(buyers.select("customer_id"), "customer_id", "left_anti").agg(
+        F.count(F.lit(1)).alias("member_without_purchase")
     )
-    buyers = diner_purchases.select("customer_id").distinct()
-    without_purchase = members.select("customer_id").distinct().join(buyers, "customer_id", "left_anti")
+    prices = menu.agg(F.count_if(F.col("price").isNull()).alias("menu_missing_price"))
     return _report(
         [
-            _rule("purchase_unknown_product", "diner_purchases", _count(unknown_product)),
-            _rule("purchase_odd_customer", "diner_purchases", _count(diner_purchases.where(odd_customer))),
-            _rule("menu_missing_price", "menu", _count(menu.where(F.col("price").isNull()))),
-            _rule("member_repeated", "members", repeated),
-            _rule("member_many_dates", "members", _count(many_dates)),
-            _rule("member_missing_date", "members", _count(members.where(F.col("join_date").isNull()))),
-            _rule("member_without_purchase", "members", _count(without_purchase)),
+            _rules("diner_purchases", purchase_totals),
+            _rules("menu", prices),
+            _rules("members", member_totals),
+            _rules("members", without_purchase),
         ]
     )
 

@@ -62,7 +62,7 @@ def loyalty_answers_run(
 ) -> DataFrame:
     """Write every loyalty answer from one snapshot; rows per answer as written."""
     answers = loyalty_answers(_snapshot(purchases), _snapshot(menu), _snapshot(members))
-    run_id = publish_tables(spark, dataset_root, answers, ordered=LOYALTY_SORTED)
+    run_id = publish_tables(spark, dataset_root, answers, ordered=LOYALTY_SORTED, parallel_writes=8)
     return published_counts(spark, dataset_root, run_id, answers, label="answer")
 
 
@@ -132,7 +132,7 @@ def delivery_answers_run(spark: SparkSession, raw: RawTables, dataset_root: str)
         _snapshot(raw.pizza_toppings),
     )
     answer_root = f"{dataset_root.rstrip('/')}/answers"
-    run_id = publish_tables(spark, answer_root, answers, ordered=DELIVERY_SORTED)
+    run_id = publish_tables(spark, answer_root, answers, ordered=DELIVERY_SORTED, parallel_writes=8)
     return published_counts(spark, answer_root, run_id, answers, label="answer")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.cleaning import id_list
 from kitchenledger.functions.timeparts import seconds_between
 from kitchenledger.plans.cleaning import clean_order_lines, clean_trips
-from kitchenledger.plans.shared import by_order, order_times
+from kitchenledger.plans.shared import order_times
 from kitchenledger.sources.tables import RawTables
 
 #: HyperLogLog size (log2 of buckets): about 0.8% standard error once large, while
@@ -43,7 +43,7 @@ def approx_wait_quantiles(
     customer_orders: DataFrame, trips: DataFrame, accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
     """Per courier, the exact count of pickup waits and their approximate median and 90th percentile."""
-    picked = by_order(trips.where(F.col("pickup_time").isNotNull())).select("runner_id", "order_id", "pickup_time").distinct()
+    picked = trips.where(F.col("pickup_time").isNotNull()).select("runner_id", "order_id", "pickup_time").distinct()
     waits = picked.join(order_times(customer_orders), "order_id").withColumn(
         "_m", seconds_between(F.col("_ot"), F.col("pickup_time")) / 60
     )

@@ -87,8 +87,8 @@ def clean_delivery_tables_job(spark: SparkSession, root: str, dataset_root: str
     return clean_delivery_tables(spark, t.customer_orders, t.runner_orders, target)
 
 
-# Reference SQL (DuckDB dialect) for the cleaned tables, used as CTEs by the other
-# delivery queries' reference SQL. DuckDB's regexp_replace without the 'g' flag
+# Specification SQL (DuckDB dialect) for the cleaned tables, used as CTEs by the other
+# delivery queries' specification SQL. DuckDB's regexp_replace without the 'g' flag
 # replaces only the first match, which is the unit rule.
 LINES_CTE = """lines AS (
   SELECT order_id, customer_id, pizza_id,

@@ -19,7 +19,7 @@ from kitchenledger.functions.numeric import (
 )
 from kitchenledger.functions.timeparts import iso_week, seconds_between, week_monday
 from kitchenledger.plans.cleaning import TRIPS_CTE, clean_trips
-from kitchenledger.plans.shared import by_order, order_times
+from kitchenledger.plans.shared import order_times
 from kitchenledger.sources.tables import RawTables
 
 
@@ -38,7 +38,7 @@ def _pickup_line_pairs(customer_orders: DataFrame, trips: DataFrame) -> DataFram
 
     ``_c`` is the number of lines sharing that order time and ``_s`` the wait in seconds.
     """
-    lines = by_order(customer_orders).groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("_c"))
     picked = trips.where(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
     return picked.join(lines, "order_id").withColumn("_s", seconds_between(F.col("order_time"), F.col("pickup_time")))
 
@@ -59,7 +59,7 @@ def pickup_wait(customer_orders: DataFrame, trips: DataFrame) -> DataFrame:
 
 def _order_waits(customer_orders: DataFrame, trips: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct picked-up trips (by ``keys``) of orders with lines, with the wait ``_s``."""
-    picked = by_order(trips.where(F.col("pickup_time").isNotNull())).select(*keys).distinct()
+    picked = trips.where(F.col("pickup_time").isNotNull()).select(*keys).distinct()
     return picked.join(order_times(customer_orders), "order_id").withColumn(
         "_s", seconds_between(F.col("_ot"), F.col("pickup_time"))
     )
@@ -87,7 +87,7 @@ def prep_time_by_order_size(customer_orders: DataFrame, trips: DataFrame) -> Dat
 
 def customer_distance(customer_orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean distance per customer over line-trip pairs, to a whole number (halves to even)."""
-    lines = by_order(customer_orders).groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("_c"))
     per_order = trips.groupBy("order_id").agg(
         F.sum(F.col("distance").cast(DISTANCE_DECIMAL)).alias("_d"), F.count("distance").alias("_nd")
     )
@@ -101,8 +101,8 @@ def customer_distance(customer_orders: DataFrame, trips: DataFrame) -> DataFrame
 
 def customer_distance_per_order(customer_orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean distance per customer with each distinct trip distance of an order counted once."""
-    orders = by_order(customer_orders).select("order_id", "customer_id").distinct()
-    distances = by_order(trips).select("order_id", "distance").distinct()
+    orders = customer_orders.select("order_id", "customer_id").distinct()
+    distances = trips.select("order_id", "distance").distinct()
     per_customer = (
         orders.join(distances, "order_id")
         .groupBy("customer_id")
@@ -198,7 +198,7 @@ def daily_delivery_kpis(customer_orders: DataFrame, trips: DataFrame) -> DataFra
     Lines collapse to one row per order and day, trips to one row per order; the
     two meet in a single order-keyed join.
     """
-    days = by_order(customer_orders).groupBy("order_id", F.to_date("order_time").alias("order_day")).agg(
+    days = customer_orders.groupBy("order_id", F.to_date("order_time").alias("order_day")).agg(
         F.count(F.lit(1)).alias("_lines"), F.min("order_time").alias("_ot")
     )
     flags = trips.groupBy("order_id").agg(
@@ -274,7 +274,7 @@ def daily_delivery_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return daily_delivery_kpis(t.customer_orders, clean_trips(t.runner_orders))
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# Specification SQL (DuckDB dialect) stating what each query returns.
 
 _ROUND_MINUTES = "sign(total) * ((10 * abs(total) + 3 * n) // (6 * n)) / 100"
 

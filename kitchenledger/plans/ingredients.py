@@ -17,7 +17,7 @@ from kitchenledger.functions.cleaning import id_list
 from kitchenledger.operators.lookup import names_of, small_dictionary
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import ID_LIST_SQL, LINES_CTE, TRIPS_CTE, clean_order_lines, clean_trips
-from kitchenledger.plans.shared import by_order, empty_ids, recipe_ids
+from kitchenledger.plans.shared import empty_ids, recipe_ids
 from kitchenledger.sources.tables import RawTables, spread
 
 _LINE_KEYS = ["pizza_id", "exclusions", "extras"]
@@ -105,7 +105,7 @@ def top_exclusions(lines: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     return _keep_max(exclusion_counts(lines, pizza_toppings), "exclusions_added")
 
 
-def _pooled_names(lines_by_order: DataFrame, column: str, pizza_toppings: DataFrame) -> DataFrame:
+def _pooled_names(lines: DataFrame, column: str, pizza_toppings: DataFrame) -> DataFrame:
     """Per order, the names of every id in every line's list, sorted and joined by ','.
 
     Occurrences are first counted per order and topping, so the collected list per
@@ -113,7 +113,7 @@ def _pooled_names(lines_by_order: DataFrame, column: str, pizza_toppings: DataFr
     ``array_repeat`` when the text is built.
     """
     occ = (
-        lines_by_order.select("order_id", F.explode(id_list(column)).alias("topping_id"))
+        lines.select("order_id", F.explode(id_list(column)).alias("topping_id"))
         .groupBy("order_id", "topping_id")
         .agg(F.count(F.lit(1)).alias("_n"))
         .join(broadcast_if_small(pizza_toppings), "topping_id")
@@ -125,10 +125,9 @@ def _pooled_names(lines_by_order: DataFrame, column: str, pizza_toppings: DataFr
 
 def order_change_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Per order and product, the order's pooled changes as ' -Exclude a,b -Extra c'."""
-    lo = by_order(lines)
-    products = lo.join(broadcast_if_small(pizza_names), "pizza_id").select("customer_id", "order_id", "pizza_name").distinct()
-    joined = products.join(_pooled_names(lo, "exclusions", pizza_toppings), "order_id", "left").join(
-        _pooled_names(lo, "extras", pizza_toppings), "order_id", "left"
+    products = lines.join(broadcast_if_small(pizza_names), "pizza_id").select("customer_id", "order_id", "pizza_name").distinct()
+    joined = products.join(_pooled_names(lines, "exclusions", pizza_toppings), "order_id", "left").join(
+        _pooled_names(lines, "extras", pizza_toppings), "order_id", "left"
     )
     description = F.concat(
         F.when(F.col("_exclusions").isNotNull(), F.concat(F.lit(" -Exclude "), "_exclusions")).otherwise(F.lit("")),
@@ -141,7 +140,7 @@ def order_ingredient_lists(
     lines: DataFrame, pizza_recipes: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Per order and product, recipe toppings sorted after prefixing '2x' to those a line added."""
-    distinct_lines = by_order(lines).select("order_id", "pizza_id", "extras").distinct()
+    distinct_lines = lines.select("order_id", "pizza_id", "extras").distinct()
     with_recipe = distinct_lines.join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id")
     labels = (
         with_recipe.select("order_id", "pizza_id", F.explode("_rids").alias("topping_id"), id_list("extras").alias("_ext"))
@@ -344,7 +343,7 @@ def ingredient_demand_by_day_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# Specification SQL (DuckDB dialect) stating what each query returns.
 
 
 def _ids(col: str) -> str:

@@ -379,7 +379,7 @@ def top_product_per_month_job(spark: SparkSession, root: str) -> DataFrame:
     return top_product_per_month(t.diner_purchases, t.menu)
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# Specification SQL (DuckDB dialect) stating what each query returns.
 
 _POINTS_SQL = "m.price * CASE WHEN m.product_id = 1 THEN 20 ELSE 10 END"
 

@@ -99,7 +99,7 @@ def product_association_rules_job(spark: SparkSession, root: str) -> DataFrame:
     return product_association_rules(t.customer_orders, t.pizza_names)
 
 
-# Reference SQL (DuckDB dialect): level-wise search, extending each frequent set by
+# Specification SQL (DuckDB dialect): level-wise search, extending each frequent set by
 # a larger frequent product and keeping the extensions contained in enough orders.
 
 _BASKETS_SQL = """baskets AS (

@@ -23,7 +23,7 @@ from kitchenledger.functions.timeparts import hour_start, seconds_between, weekd
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import TRIPS_CTE, clean_order_lines, clean_trips
 from kitchenledger.plans.couriers import trip_speed
-from kitchenledger.plans.shared import by_order, order_times
+from kitchenledger.plans.shared import order_times
 from kitchenledger.sources.tables import RawTables
 
 #: Origin of the time axis of speed trends.
@@ -91,7 +91,7 @@ def order_features(lines: DataFrame, trips: DataFrame) -> DataFrame:
     only days before its own.
     """
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
-    per_order = by_order(lines).groupBy("order_id").agg(
+    per_order = lines.groupBy("order_id").agg(
         F.min("order_time").alias("order_time"),
         F.min("customer_id").alias("customer_id"),
         F.count(F.lit(1)).alias("lines"),
@@ -277,7 +277,7 @@ def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_segments(t.diner_purchases, t.menu, t.members)
 
 
-# Reference SQL (DuckDB dialect) for the least-squares fits.
+# Specification SQL (DuckDB dialect) for the least-squares fits.
 
 PREP_TIME_MODEL_SQL = f"""WITH {TRIPS_CTE},
 ot AS (SELECT order_id, min(order_time) AS ot, count(*) AS x FROM customer_orders GROUP BY order_id),

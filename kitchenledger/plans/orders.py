@@ -3,7 +3,8 @@
 "Delivered" means a dispatch record with distance above zero. A line pairs with
 every delivered record of its order, so a repeated record counts its lines twice;
 lines are reduced to one row per order (and the needed keys) and trips to one
-count per order before the pairing, so the join is order-to-order.
+count per order before the pairing, so the join is order-to-order and a large
+order reaches it as one row.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from kitchenledger.functions.cleaning import cancelled_flag, normalised_reason
 from kitchenledger.functions.timeparts import weekday_sunday0
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import LINES_CTE, TRIPS_CTE, clean_order_lines, clean_trips
-from kitchenledger.plans.shared import by_order, delivered_records
+from kitchenledger.plans.shared import delivered_records
 from kitchenledger.sources.tables import RawTables
 
 
@@ -40,7 +41,7 @@ def deliveries_per_runner(trips: DataFrame) -> DataFrame:
 
 def delivered_per_product(customer_orders: DataFrame, trips: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered lines per product name, each line once per delivered record of its order."""
-    lines = by_order(customer_orders).groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("_c"))
     per_product = (
         lines.join(delivered_records(trips), "order_id")
         .groupBy("pizza_id")
@@ -65,7 +66,7 @@ def ordered_per_customer_product(customer_orders: DataFrame, pizza_names: DataFr
 
 def largest_delivered_order(customer_orders: DataFrame, trips: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` orders with the most delivered lines; ties go to the smaller order id."""
-    lines = by_order(customer_orders).groupBy("order_id").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_c"))
     pairs = lines.join(delivered_records(trips), "order_id").select(
         "order_id", (F.col("_c") * F.col("_k")).alias("pizza_delivered")
     )
@@ -76,7 +77,7 @@ def _delivered_changes(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Per customer, delivered line pairs split by kind of change."""
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     both = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
-    per_order = by_order(lines).groupBy("order_id", "customer_id").agg(
+    per_order = lines.groupBy("order_id", "customer_id").agg(
         F.count_if(changed).alias("_ch"), F.count_if(~changed).alias("_un"), F.count_if(both).alias("_both")
     )
     return (
@@ -165,7 +166,7 @@ def customer_cancellation_share(customer_orders: DataFrame, trips: DataFrame) ->
     """Per customer: orders, cancelled orders, their share, and whether all were cancelled."""
     cancelled = trips.groupBy("order_id").agg(F.bool_or(cancelled_flag("cancellation")).alias("_cancelled"))
     orders = (
-        by_order(customer_orders.where(F.col("customer_id").isNotNull()))
+        customer_orders.where(F.col("customer_id").isNotNull())
         .select("order_id", "customer_id")
         .distinct()
     )
@@ -277,7 +278,7 @@ def product_pair_counts_job(spark: SparkSession, root: str) -> DataFrame:
     return product_pair_counts(t.customer_orders, t.pizza_names)
 
 
-# Reference SQL (DuckDB dialect) stating what each query returns.
+# Specification SQL (DuckDB dialect) stating what each query returns.
 
 _DELIVERED_PAIRS = f"""WITH {TRIPS_CTE}, {LINES_CTE},
 pairs AS (SELECT l.* FROM lines l JOIN trips t ON l.order_id = t.order_id WHERE t.distance > 0)"""

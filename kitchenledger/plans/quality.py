@@ -23,7 +23,6 @@ from kitchenledger.plans.cleaning import (
     bad_columns,
     clean_order_lines,
 )
-from kitchenledger.plans.shared import by_order
 from kitchenledger.sources.tables import RawTables
 
 
@@ -98,13 +97,13 @@ def validate_delivery_inputs(
     checked, unknown_topping = _known_ids_check(
         lines.join(known_products, "pizza_id", "left"), ["exclusions", "extras"], pizza_toppings, "topping_id"
     )
-    per_order = by_order(checked).groupBy("order_id").agg(
+    per_order = checked.groupBy("order_id").agg(
         F.min("order_time").alias("_ot"),
         F.count_if(F.col("_known_product").isNull()).alias("_bad_product"),
         F.count_if(F.col("customer_id").isNull()).alias("_no_customer"),
         F.count_if(unknown_topping).alias("_bad_topping"),
     )
-    records = by_order(runner_orders).groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    records = runner_orders.groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
     parsed = records.withColumn("_pickup", parse_pickup("pickup_time")).withColumn(
         "_unparseable", F.size(bad_columns()) > 0
     )
@@ -188,7 +187,7 @@ def validate_diner_inputs_job(spark: SparkSession, root: str) -> DataFrame:
     return validate_diner_inputs(t.menu, t.diner_purchases, t.members)
 
 
-# Reference SQL (DuckDB dialect) stating what each report returns.
+# Specification SQL (DuckDB dialect) stating what each report returns.
 
 _EXC = ID_LIST_SQL.format(col="exclusions")
 _EXT = ID_LIST_SQL.format(col="extras")

@@ -1,10 +1,9 @@
 """Steps shared by the delivery analytics.
 
 Order lines have no identity and an order's lines and dispatch records meet only
-through ``order_id``. Line-to-trip questions therefore cluster lines by
-``order_id`` once (:func:`by_order`); every later aggregate keyed by the order
-and any further columns, and the join to per-order trip summaries, reuse that one
-shuffle instead of adding their own.
+through ``order_id``. Line-to-trip questions reduce both sides to per-order
+summaries first; Spark aggregates each map task's rows before the shuffle, so even
+an order holding a large share of all lines reaches the join as a single row.
 """
 
 from __future__ import annotations
@@ -15,11 +14,6 @@ from pyspark.sql import functions as F
 from kitchenledger.functions.cleaning import id_list
 
 
-def by_order(df: DataFrame) -> DataFrame:
-    """Hash-cluster rows by ``order_id`` so order-keyed aggregates and joins share it."""
-    return df.repartition("order_id")
-
-
 def delivered_records(trips: DataFrame) -> DataFrame:
     """Per order, the number of dispatch records with distance above zero (``_k``)."""
     return (
@@ -29,7 +23,7 @@ def delivered_records(trips: DataFrame) -> DataFrame:
 
 def order_times(customer_orders: DataFrame) -> DataFrame:
     """Per order with lines, its earliest ``order_time`` (``_ot``) and line count (``_lines``)."""
-    return by_order(customer_orders).groupBy("order_id").agg(
+    return customer_orders.groupBy("order_id").agg(
         F.min("order_time").alias("_ot"), F.count(F.lit(1)).alias("_lines")
     )
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 #: Settings the analytics are tuned for: adaptive execution re-plans joins and
-#: partition counts at run time and splits skewed shuffle partitions.
+#: partition counts at run time and splits skewed shuffle partitions; streaming state
+#: (de-duplication keys, running totals) lives in RocksDB on local disk rather than on
+#: the JVM heap, so it can grow past executor memory.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -69,6 +72,3 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return "/".join([checkpoint_root(spark), "kitchenledger", *parts, uuid.uuid4().hex])
 
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or os.path.isabs(path)

@@ -206,7 +206,7 @@ def stream_extra_counts_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect): once the whole table has streamed, each result
+# Specification SQL (DuckDB dialect): once the whole table has streamed, each result
 # equals the batch answer.
 
 STREAM_CLEAN_TRIPS_SQL = cleaning.CLEAN_TRIPS_SQL

@@ -1,4 +1,4 @@
-"""Helpers for comparing a Spark result with DuckDB running reference SQL."""
+"""Helpers for comparing a Spark result with DuckDB running specification SQL."""
 
 from __future__ import annotations
 

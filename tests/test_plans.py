@@ -68,3 +68,17 @@ def test_fallback_is_a_shuffle_join(spark):
         spark.conf.unset(BROADCAST_MAX_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "SortMergeJoin" in plan
+
+
+@pytest.mark.parametrize(
+    "name", ["delivered_per_product", "changed_vs_unchanged", "largest_delivered_order", "customer_cancellation_share"]
+)
+def test_lines_are_reduced_before_their_first_shuffle(spark, name):
+    from kitchenledger.plans import orders
+
+    plan = _plan(getattr(orders, name + "_job")(spark, data_dir("sf0.001")))
+    lines = [line for line in plan.split("\n")]
+    scan = next(i for i, line in enumerate(lines) if "customer_orders.parquet" in line)
+    above = [line for line in lines[:scan] if "Exchange" in line or "HashAggregate" in line]
+    # The operator directly above the scan's projection chain is a partial aggregate, not a shuffle.
+    assert above and "partial_" in above[-1] and "Exchange" not in above[-1]

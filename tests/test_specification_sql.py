@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with specification SQL returns the same rows as DuckDB running that SQL."""
 
 import importlib
 
@@ -40,7 +40,7 @@ def _cases():
 
 
 @pytest.mark.parametrize("module_name,name,scale", list(_cases()))
-def test_matches_reference_sql(spark, module_name, name, scale):
+def test_matches_specification_sql(spark, module_name, name, scale):
     module = importlib.import_module(module_name)
     root = data_dir(scale)
     df = getattr(module, name + "_job")(spark, root)

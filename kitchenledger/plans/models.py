@@ -192,7 +192,7 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
     slots = hourly.groupBy(
         weekday_sunday0(F.col("hour_start")).alias("_d"), F.hour("hour_start").alias("_h")
     ).agg(F.sum("pizzas").alias("_slot"))
-    share = slots.withColumn("_share", F.col("_slot") / F.sum("_slot").over(Window.partitionBy()))
+    share = slots.withColumn("_share", F.col("_slot") / slots.agg(F.sum("_slot")).scalar())
     future = (
         hourly.agg(F.sequence(start, start + F.expr("INTERVAL 167 HOURS"), F.expr("INTERVAL 1 HOUR")).alias("_hours"))
         .select(F.explode("_hours").alias("hour_start"))

@@ -40,3 +40,23 @@ def test_sorted_answers_keep_order(spark, tmp_path):
     loyalty_answers_run(spark, t.diner_purchases, t.menu, t.members, root).collect()
     visits = [r.number_of_visit for r in read_published(spark, root, "customer_visit_days").collect()]
     assert visits == sorted(visits, reverse=True)
+
+
+def test_load_fails_on_unreadable_types(spark, tmp_path):
+    from kitchenledger.plans.datasets import load_diner_tables
+
+    src = tmp_path / "bad"
+    # Made-up rows whose product ids are text, which the declared bigint type cannot read.
+    spark.createDataFrame([("C1", "x")], "customer_id string, product_id string").write.parquet(
+        str(src / "diner_purchases.parquet")
+    )
+    spark.createDataFrame([(1, "dish", 3)], "product_id bigint, product_name string, price int").write.parquet(
+        str(src / "menu.parquet")
+    )
+    spark.createDataFrame([("C1", None)], "customer_id string, join_date date").write.parquet(
+        str(src / "members.parquet")
+    )
+    import pytest
+
+    with pytest.raises(Exception):
+        load_diner_tables(spark, str(src), str(tmp_path / "out")).collect()

@@ -49,6 +49,7 @@ def start_clean_trips(spark: SparkSession, source: str, out_root: str, available
 
 
 def stream_clean_trips(spark: SparkSession, source: str, out_root: str) -> DataFrame:
+    """Cleaned dispatch records appended as they arrive, with unparseable ones quarantined; the trips sink once drained."""
     run_to_end(*start_clean_trips(spark, source, out_root))
     return _read_or_empty(spark, _paths(out_root, "trips")[0], TRIPS).select(*TRIP_COLUMNS)
 
@@ -61,6 +62,7 @@ def start_dispatch_dedup(spark: SparkSession, source: str, out_root: str, availa
 
 
 def stream_dispatch_dedup(spark: SparkSession, source: str, out_root: str) -> DataFrame:
+    """Each distinct raw dispatch record once, however far apart its copies arrive."""
     run_to_end(*start_dispatch_dedup(spark, source, out_root))
     return _read_or_empty(spark, _paths(out_root, "dispatch_records")[0], RUNNER_ORDERS)
 
@@ -78,6 +80,7 @@ def start_hourly_line_volume(
 
 
 def stream_hourly_line_volume(spark: SparkSession, source: str, out_root: str) -> DataFrame:
+    """Running line count per clock hour, late lines counted in their own hour."""
     run_to_end(*start_hourly_line_volume(spark, source, out_root))
     return _latest(spark, out_root, "hourly_line_volume", ["hour_start"], ["total_volume"],
                    "hour_start timestamp_ntz, total_volume bigint")
@@ -94,6 +97,7 @@ def start_runner_success(spark: SparkSession, source: str, out_root: str, availa
 
 
 def stream_runner_success(spark: SparkSession, source: str, out_root: str) -> DataFrame:
+    """Courier success rates kept current as dispatch records arrive."""
     run_to_end(*start_runner_success(spark, source, out_root))
     current = _latest(spark, out_root, "runner_success", ["runner_id"], ["succesful_delivery", "total_order"],
                       "runner_id bigint, succesful_delivery bigint, total_order bigint")
@@ -113,6 +117,7 @@ def start_customer_spend(
 
 
 def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, out_root: str) -> DataFrame:
+    """Customer spend kept current as purchases arrive, priced from the fixed menu."""
     run_to_end(*start_customer_spend(spark, source, menu, out_root))
     return _latest(spark, out_root, "customer_spend", ["customer_id"], ["total_spent"],
                    "customer_id string, total_spent bigint")
@@ -132,6 +137,7 @@ def start_points_balance(
 
 
 def stream_points_balance(spark: SparkSession, source: str, menu: DataFrame, out_root: str) -> DataFrame:
+    """Loyalty point balances kept current as purchases arrive."""
     run_to_end(*start_points_balance(spark, source, menu, out_root))
     return _latest(spark, out_root, "points_balance", ["customer_id"], ["total_points"],
                    "customer_id string, total_points bigint")
@@ -151,6 +157,7 @@ def start_extra_counts(
 
 
 def stream_extra_counts(spark: SparkSession, source: str, pizza_toppings: DataFrame, out_root: str) -> DataFrame:
+    """Counts of known toppings added as extras, kept current as order lines arrive."""
     run_to_end(*start_extra_counts(spark, source, pizza_toppings, out_root))
     return _latest(spark, out_root, "extra_counts", ["topping_name"], ["added_extra"],
                    "topping_name string, added_extra bigint")

@@ -162,3 +162,16 @@ def test_results_survive_repartitioning(spark):
     base = rows(ingredients.order_change_labels(lines, t.pizza_names, t.pizza_toppings))
     shuffled = rows(ingredients.order_change_labels(lines.repartition(13), t.pizza_names, t.pizza_toppings))
     assert base == shuffled
+
+
+def test_distinct_customers_zero_when_all_missing(spark):
+    from kitchenledger.plans import approx
+
+    lines = frame(
+        spark,
+        [(1, None, 1, None, None, "2021-01-01 10:00:00"), (2, 5, 1, None, None, "2021-01-02 10:00:00"),
+         (3, 5, 1, None, None, "2021-01-02 11:00:00"), (4, 6, 1, None, None, "2021-01-02 12:00:00")],
+        schemas.CUSTOMER_ORDERS,
+    )
+    got = {r.order_day.isoformat(): r.customers for r in approx.approx_daily_distinct_customers(lines).collect()}
+    assert got == {"2021-01-01": 0, "2021-01-02": 2}

@@ -1,9 +1,9 @@
 """Turning id arrays into names.
 
-When the dimension passes the size check it becomes one map value computed by an
-uncorrelated scalar subquery: Spark evaluates it once and ships it to every task,
-so each row is translated in place with no shuffle of the facts. A dimension past
-the bound is joined instead (see the callers' fallbacks).
+When the dimension passes the dictionary size check it becomes one map value
+computed by an uncorrelated scalar subquery: Spark evaluates it once and ships it
+to every task, so each row is translated in place with no shuffle of the facts. A
+dimension past the bound is joined instead (see the callers' fallbacks).
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kitchenledger.operators.sizing import fits
+from kitchenledger.operators.sizing import dictionary_limit, fits
 
 
 def dictionary(dim: DataFrame, key: str, value: str) -> Column:
@@ -21,8 +21,13 @@ def dictionary(dim: DataFrame, key: str, value: str) -> Column:
 
 
 def small_dictionary(dim: DataFrame, key: str, value: str, max_rows: int | None = None) -> Column | None:
-    """:func:`dictionary` when ``dim`` passes the size check, else ``None``."""
-    return dictionary(dim, key, value) if fits(dim, max_rows) else None
+    """:func:`dictionary` when ``dim`` passes the dictionary size check, else ``None``.
+
+    Lookups in a map value scan its keys, so the bound is the dictionary bound, far
+    below the broadcast bound.
+    """
+    bound = dictionary_limit(dim) if max_rows is None else max_rows
+    return dictionary(dim, key, value) if fits(dim, bound) else None
 
 
 def with_dictionary(df: DataFrame, name: str, mapping: Column) -> DataFrame:

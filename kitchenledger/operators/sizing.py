@@ -20,6 +20,11 @@ BROADCAST_MAX_ROWS = 1_000_000
 #: Session setting that overrides :data:`BROADCAST_MAX_ROWS`.
 BROADCAST_MAX_ROWS_CONF = "kitchenledger.broadcast.maxRows"
 
+#: Entries of a dictionary value shipped inside every row. Map and array lookups
+#: scan their entries, so this bound is far below the broadcast bound.
+DICTIONARY_MAX_ROWS = 10_000
+DICTIONARY_MAX_ROWS_CONF = "kitchenledger.dictionary.maxRows"
+
 _CHECKED = "_kitchenledger_row_checks"
 _SESSION_CHECKS: dict[tuple, bool] = {}
 
@@ -29,6 +34,12 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else BROADCAST_MAX_ROWS
 
 
+def dictionary_limit(df: DataFrame) -> int:
+    """Bound for dictionaries: the dictionary setting, never above the broadcast bound."""
+    value = df.sparkSession.conf.get(DICTIONARY_MAX_ROWS_CONF, None)
+    return min(int(value) if value else DICTIONARY_MAX_ROWS, broadcast_limit(df))
+
+
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (counted at most once per bound)."""
     bound = broadcast_limit(df) if max_rows is None else max_rows

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.cleaning import id_list, parse_pickup
 from kitchenledger.functions.timeparts import seconds_between
-from kitchenledger.operators.sizing import broadcast_if_small, fits
+from kitchenledger.operators.sizing import broadcast_if_small, dictionary_limit, fits
 from kitchenledger.plans.cleaning import (
     ID_LIST_SQL,
     LINES_CTE,
@@ -57,12 +57,12 @@ def rows_with_unknown_ids(
 def _known_ids_check(df: DataFrame, list_columns: list[str], known: DataFrame, key: str) -> tuple[DataFrame, Column]:
     """``df`` with what is needed to flag rows naming an id absent from ``known[key]``.
 
-    A ``known`` table that passes the size check becomes one array value shared by
-    every row; the flag is then computed in place. Otherwise the flag comes from a
+    A ``known`` table that passes the dictionary size check becomes one array value
+    shared by every row; the flag is then computed in place. Otherwise the flag comes from a
     join of the distinct list values (see :func:`rows_with_unknown_ids`).
     """
     ids = F.flatten(F.array(*[id_list(c) for c in list_columns]))
-    if fits(known):
+    if fits(known, dictionary_limit(known)):
         known_ids = known.agg(F.collect_set(key)).scalar()
         flagged = df.withColumn("_known_ids", known_ids)
         return flagged, F.exists(ids, lambda x: ~F.array_contains(F.col("_known_ids"), x))

@@ -82,3 +82,21 @@ def test_lines_are_reduced_before_their_first_shuffle(spark, name):
     above = [line for line in lines[:scan] if "Exchange" in line or "HashAggregate" in line]
     # The operator directly above the scan's projection chain is a (partial) aggregate, not a shuffle.
     assert above and "HashAggregate" in above[-1]
+
+
+@pytest.mark.parametrize(
+    "module_name,name",
+    [("ingredients", "line_labels"), ("ingredients", "line_ingredient_lists"), ("quality", "validate_delivery_inputs")],
+)
+def test_dictionary_fallback_gives_same_rows(spark, module_name, name):
+    from kitchenledger.operators.sizing import DICTIONARY_MAX_ROWS_CONF
+
+    job = getattr(importlib.import_module(f"kitchenledger.plans.{module_name}"), name + "_job")
+    root = data_dir("odd")
+    expected = normalised([tuple(r) for r in job(spark, root).collect()])
+    spark.conf.set(DICTIONARY_MAX_ROWS_CONF, "1")
+    try:
+        got = normalised([tuple(r) for r in job(spark, root).collect()])
+    finally:
+        spark.conf.unset(DICTIONARY_MAX_ROWS_CONF)
+    assert got == expected

@@ -51,7 +51,7 @@ def publish_tables(
     def write(name: str) -> None:
         df = tables[name]
         out = df.coalesce(1) if name in ordered else df
-        out.write.mode("overwrite").parquet(f"{_run_dir(root, run_id)}/{name}")
+        out.write.mode("errorifexists").parquet(f"{_run_dir(root, run_id)}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         for future in [pool.submit(write, name) for name in tables]:
@@ -59,7 +59,7 @@ def publish_tables(
     commit = spark.createDataFrame(
         [(run_id, list(tables))], "run_id string, tables array<string>"
     ).withColumn("committed_at", F.current_timestamp())
-    commit.coalesce(1).write.mode("overwrite").json(f"{root.rstrip('/')}/_commits/{run_id}")
+    commit.coalesce(1).write.mode("errorifexists").json(f"{root.rstrip('/')}/_commits/{run_id}")
     return run_id
 
 

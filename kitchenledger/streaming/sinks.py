@@ -2,15 +2,18 @@
 
 Appended rows go to Spark's file sink, whose commit log makes every micro-batch
 visible exactly once across restarts. Running aggregates run in update mode and
-write each micro-batch's changed rows through ``foreachBatch`` into a folder named
-after the batch id, replacing it if the batch is replayed after a failure; the
-current value of a key is its row from the highest batch id. The checkpoint keeps
-source offsets and aggregation state, so a restart resumes where the last
-committed batch ended.
+write each micro-batch's changed rows through ``foreachBatch``: every attempt at a
+batch writes a new folder and then a commit record naming it, and readers use
+committed attempts only. A batch replayed after a failure computes the same rows
+from the same offsets and state, so any committed attempt of it is correct and
+nothing written earlier is ever deleted. The current value of a key is its row
+from the highest batch id. The checkpoint keeps source offsets and aggregation
+state, so a restart resumes where the last committed batch ended.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,10 +52,14 @@ def append_to_files(
 def upsert_changes(
     df: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Write the rows each micro-batch updates to ``{path}/batch_id={n}``."""
+    """Write the rows each micro-batch updates under ``path``, one committed attempt per batch."""
+    root = path.rstrip("/")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        attempt = "a" + uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
+        commit.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{batch_id}-{attempt}")
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now, interval).start()
@@ -60,7 +67,15 @@ def upsert_changes(
 
 def latest_values(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current row per key of a change folder written by :func:`upsert_changes`."""
-    changes = spark.read.parquet(path)
+    root = path.rstrip("/")
+    committed = (
+        spark.read.schema("batch_id bigint, attempt string")
+        .option("recursiveFileLookup", "true")
+        .json(f"{root}/_commits")
+        .groupBy("batch_id")
+        .agg(F.max("attempt").alias("attempt"))
+    )
+    changes = spark.read.parquet(root).join(committed, ["batch_id", "attempt"], "left_semi")
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

@@ -88,3 +88,23 @@ def orders_success(raw):
     from kitchenledger.plans.couriers import runner_success_rate
 
     return runner_success_rate(clean_trips(raw.runner_orders))
+
+
+def test_changelog_ignores_replays_and_uncommitted_attempts(spark, tmp_path):
+    from kitchenledger.streaming.sinks import latest_values
+
+    root = str(tmp_path / "changes")
+    # Made-up change rows: batch 0 sets k=1 to 5, batch 1 sets it to 7 (written twice, as
+    # a replay would), and an attempt of batch 2 that never committed sets it to 99.
+    def attempt(batch_id, name, value, commit=True):
+        spark.createDataFrame([(1, value)], "k int, v bigint").write.parquet(f"{root}/batch_id={batch_id}/attempt={name}")
+        if commit:
+            spark.createDataFrame([(batch_id, name)], "batch_id bigint, attempt string").write.json(
+                f"{root}/_commits/{batch_id}-{name}"
+            )
+
+    attempt(0, "a1", 5)
+    attempt(1, "a2", 7)
+    attempt(1, "a3", 7)
+    attempt(2, "a4", 99, commit=False)
+    assert [tuple(r) for r in latest_values(spark, root, ["k"], ["v"]).collect()] == [(1, 7)]

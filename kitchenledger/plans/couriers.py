@@ -192,6 +192,27 @@ def runner_weekly_trips(trips: DataFrame) -> DataFrame:
     )
 
 
+def courier_daily_workload(trips: DataFrame) -> DataFrame:
+    """Per courier and pickup day: records picked up, delivered orders, kilometres and minutes on the road.
+
+    Kilometres and minutes are summed exactly over distinct delivered
+    (order, distance, duration) trips, so repeated records count once.
+    """
+    picked = trips.where(F.col("pickup_time").isNotNull()).withColumn("pickup_day", F.to_date("pickup_time"))
+    distinct_trips = picked.groupBy("runner_id", "pickup_day", "order_id", "distance", "duration").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    delivered = F.col("distance") > 0
+    return distinct_trips.groupBy("runner_id", "pickup_day").agg(
+        F.sum("_copies").alias("records"),
+        F.count_distinct(F.when(delivered, F.col("order_id"))).alias("delivered_orders"),
+        F.coalesce(F.sum(F.when(delivered, F.col("distance").cast(DISTANCE_DECIMAL))).cast("double"), F.lit(0.0)).alias("km"),
+        F.coalesce(
+            F.sum(F.when(delivered, F.col("duration").cast(DISTANCE_DECIMAL))).cast("double"), F.lit(0.0)
+        ).alias("minutes_on_road"),
+    )
+
+
 def daily_delivery_kpis(customer_orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Per order day: lines, orders, delivered and cancelled orders, and mean pickup wait.
 
@@ -269,6 +290,10 @@ def runner_weekly_trips_job(spark: SparkSession, root: str) -> DataFrame:
     return runner_weekly_trips(clean_trips(RawTables(spark, root).runner_orders))
 
 
+def courier_daily_workload_job(spark: SparkSession, root: str) -> DataFrame:
+    return courier_daily_workload(clean_trips(RawTables(spark, root).runner_orders))
+
+
 def daily_delivery_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return daily_delivery_kpis(t.customer_orders, clean_trips(t.runner_orders))
@@ -371,3 +396,15 @@ SELECT d.order_day, CAST(sum(d.lines) AS BIGINT) AS lines, count(*) AS orders,
        CASE WHEN count(f.pickup) > 0 THEN
          CAST(sum(date_diff('second', d.ot, f.pickup)) AS BIGINT) / (count(f.pickup) * 60) END AS mean_wait_minutes
 FROM days d LEFT JOIN flags f ON d.order_id = f.order_id GROUP BY d.order_day"""
+
+COURIER_DAILY_WORKLOAD_SQL = f"""WITH {TRIPS_CTE},
+p AS (SELECT *, CAST(pickup_time AS DATE) AS pickup_day FROM trips WHERE pickup_time IS NOT NULL),
+r AS (SELECT runner_id, pickup_day, count(*) AS records FROM p GROUP BY 1, 2),
+d AS (SELECT runner_id, pickup_day, count(DISTINCT order_id) AS delivered_orders,
+             CAST(sum(CAST(distance AS DECIMAL(18, 6))) AS DOUBLE) AS km,
+             CAST(sum(CAST(duration AS DECIMAL(18, 6))) AS DOUBLE) AS minutes_on_road
+      FROM (SELECT DISTINCT runner_id, pickup_day, order_id, distance, duration FROM p WHERE distance > 0)
+      GROUP BY 1, 2)
+SELECT r.runner_id, r.pickup_day, r.records, coalesce(d.delivered_orders, 0) AS delivered_orders,
+       coalesce(d.km, 0.0) AS km, coalesce(d.minutes_on_road, 0.0) AS minutes_on_road
+FROM r LEFT JOIN d ON r.runner_id IS NOT DISTINCT FROM d.runner_id AND r.pickup_day = d.pickup_day"""

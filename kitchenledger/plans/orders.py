@@ -207,6 +207,26 @@ def product_pair_counts(customer_orders: DataFrame, pizza_names: DataFrame) -> D
     )
 
 
+def customer_order_cadence(customer_orders: DataFrame) -> DataFrame:
+    """Per delivery customer: orders, first and last order time, and mean days between orders.
+
+    The mean gap is (last - first) / (orders - 1), so it needs no window over a
+    customer's orders and a customer with a large share of all orders costs one
+    partial aggregate like any other. Orders are counted once each, at their
+    earliest line.
+    """
+    per_order = (
+        customer_orders.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_id")
+        .agg(F.min("order_time").alias("_t"))
+    )
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.min("_t").alias("first_order"), F.max("_t").alias("last_order")
+    )
+    gap = F.timestamp_diff("SECOND", F.col("first_order"), F.col("last_order")) / ((F.col("orders") - 1) * 86400)
+    return per_customer.withColumn("mean_days_between_orders", F.when(F.col("orders") > 1, gap))
+
+
 # Jobs over the raw tables under a root folder.
 
 
@@ -273,6 +293,10 @@ def customer_cancellation_share_job(spark: SparkSession, root: str) -> DataFrame
     return customer_cancellation_share(t.customer_orders, clean_trips(t.runner_orders))
 
 
+def customer_order_cadence_job(spark: SparkSession, root: str) -> DataFrame:
+    return customer_order_cadence(RawTables(spark, root).customer_orders)
+
+
 def product_pair_counts_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return product_pair_counts(t.customer_orders, t.pizza_names)
@@ -358,3 +382,12 @@ WITH items AS (SELECT DISTINCT c.order_id, c.pizza_id FROM customer_orders c
 SELECT a.pizza_id AS pizza_a, b.pizza_id AS pizza_b, count(*) AS orders
 FROM items a JOIN items b ON a.order_id = b.order_id AND a.pizza_id < b.pizza_id
 GROUP BY 1, 2"""
+
+CUSTOMER_ORDER_CADENCE_SQL = """
+WITH o AS (SELECT customer_id, order_id, min(order_time) AS t FROM customer_orders
+           WHERE customer_id IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT customer_id, count(*) AS orders, min(t) AS first_order, max(t) AS last_order FROM o GROUP BY 1)
+SELECT customer_id, orders, first_order, last_order,
+       CASE WHEN orders > 1 THEN date_diff('second', first_order, last_order) / ((orders - 1) * 86400) END
+         AS mean_days_between_orders
+FROM c"""

@@ -31,6 +31,8 @@ QUERIES = [
     ("orders", "largest_delivered_order"),
     ("orders", "customer_cancellation_share"),
     ("orders", "product_pair_counts"),
+    ("orders", "customer_order_cadence"),
+    ("couriers", "courier_daily_workload"),
     ("couriers", "pickup_wait"),
     ("couriers", "prep_time_by_order_size"),
     ("couriers", "customer_distance"),

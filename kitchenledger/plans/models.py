@@ -24,6 +24,7 @@ from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import TRIPS_CTE, clean_order_lines, clean_trips
 from kitchenledger.plans.couriers import trip_speed
 from kitchenledger.plans.shared import order_times
+from kitchenledger.session import checkpoint_root
 from kitchenledger.sources.tables import RawTables
 
 #: Origin of the time axis of speed trends.
@@ -172,34 +173,35 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
     history = customer_orders.select("order_time")
     if as_of is not None:
         history = history.where(F.col("order_time") < F.lit(as_of).cast("timestamp_ntz"))
+    checkpoint_root(customer_orders.sparkSession)
+    # One row per clock hour; materialised once so the trend, the slot shares and
+    # the forecast grid read it instead of re-aggregating the lines.
     hourly = history.groupBy(hour_start(F.col("order_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("pizzas")
-    )
-    start = (
-        F.lit(as_of).cast("timestamp_ntz")
-        if as_of is not None
-        else hourly.agg(F.max("hour_start") + F.expr("INTERVAL 1 HOUR")).scalar()
-    )
-    origin = hourly.agg(F.min("hour_start")).scalar()
+    ).checkpoint()
+    bounds = hourly.agg(F.min("hour_start"), F.max("hour_start"), F.sum("pizzas")).first()
+    origin, last, total = bounds[0], bounds[1], bounds[2]
+    if origin is None:
+        return customer_orders.sparkSession.createDataFrame([], "hour_start timestamp_ntz, forecast_pizzas double")
+    start = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.lit(last) + F.expr("INTERVAL 1 HOUR")
     weeks_back = F.floor(seconds_between(F.col("hour_start"), start) / 604800)
     weekly = (
         hourly.withColumn("_w", -weeks_back - 1)
         .groupBy("_w")
         .agg(F.sum("pizzas").alias("_total"))
-        .where(F.col("_w") >= F.floor(seconds_between(start, origin) / 604800) + 1)
+        .where(F.col("_w") >= F.floor(seconds_between(start, F.lit(origin)) / 604800) + 1)
     )
     projected = weekly.agg(F.regr_intercept("_total", "_w")).scalar()
     slots = hourly.groupBy(
         weekday_sunday0(F.col("hour_start")).alias("_d"), F.hour("hour_start").alias("_h")
-    ).agg(F.sum("pizzas").alias("_slot"))
-    share = slots.withColumn("_share", F.col("_slot") / slots.agg(F.sum("_slot")).scalar())
+    ).agg((F.sum("pizzas") / F.lit(total)).alias("_share"))
     future = (
         hourly.agg(F.sequence(start, start + F.expr("INTERVAL 167 HOURS"), F.expr("INTERVAL 1 HOUR")).alias("_hours"))
         .select(F.explode("_hours").alias("hour_start"))
         .withColumn("_d", weekday_sunday0(F.col("hour_start")))
         .withColumn("_h", F.hour("hour_start"))
     )
-    return future.join(share, ["_d", "_h"], "left").select(
+    return future.join(slots, ["_d", "_h"], "left").select(
         "hour_start", (F.coalesce("_share", F.lit(0.0)) * F.greatest(projected, F.lit(0.0))).alias("forecast_pizzas")
     )
 

@@ -37,14 +37,21 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
-def start_clean_trips(spark: SparkSession, source: str, out_root: str, available_now: bool = True) -> list[StreamingQuery]:
+def start_clean_trips(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
     """Append cleaned records to ``trips`` and unparseable raw records to ``trips_quarantine``."""
-    raw = stream_source(spark, source, RUNNER_ORDERS)
+    raw = stream_source(spark, source, RUNNER_ORDERS, max_files_per_trigger)
     trips, trips_ck = _paths(out_root, "trips")
     bad, bad_ck = _paths(out_root, "trips_quarantine")
     return [
-        append_to_files(clean_trips(raw), trips, trips_ck, available_now),
-        append_to_files(quarantined_trips(raw), bad, bad_ck, available_now),
+        append_to_files(clean_trips(raw), trips, trips_ck, available_now, interval),
+        append_to_files(quarantined_trips(raw), bad, bad_ck, available_now, interval),
     ]
 
 
@@ -54,11 +61,18 @@ def stream_clean_trips(spark: SparkSession, source: str, out_root: str) -> DataF
     return _read_or_empty(spark, _paths(out_root, "trips")[0], TRIPS).select(*TRIP_COLUMNS)
 
 
-def start_dispatch_dedup(spark: SparkSession, source: str, out_root: str, available_now: bool = True) -> list[StreamingQuery]:
+def start_dispatch_dedup(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
     """Pass each distinct raw record once; the state remembers every record seen."""
-    raw = stream_source(spark, source, RUNNER_ORDERS)
+    raw = stream_source(spark, source, RUNNER_ORDERS, max_files_per_trigger)
     path, ck = _paths(out_root, "dispatch_records")
-    return [append_to_files(raw.dropDuplicates(raw.columns), path, ck, available_now)]
+    return [append_to_files(raw.dropDuplicates(raw.columns), path, ck, available_now, interval)]
 
 
 def stream_dispatch_dedup(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -68,15 +82,20 @@ def stream_dispatch_dedup(spark: SparkSession, source: str, out_root: str) -> Da
 
 
 def start_hourly_line_volume(
-    spark: SparkSession, source: str, out_root: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ) -> list[StreamingQuery]:
     """Running line count per clock hour; late lines update their own hour."""
-    lines = stream_source(spark, source, CUSTOMER_ORDERS)
+    lines = stream_source(spark, source, CUSTOMER_ORDERS, max_files_per_trigger)
     counts = lines.groupBy(hour_start(F.col("order_time")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("total_volume")
     )
     path, ck = _paths(out_root, "hourly_line_volume")
-    return [upsert_changes(counts, path, ck, available_now)]
+    return [upsert_changes(counts, path, ck, available_now, interval)]
 
 
 def stream_hourly_line_volume(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -86,14 +105,21 @@ def stream_hourly_line_volume(spark: SparkSession, source: str, out_root: str) -
                    "hour_start timestamp_ntz, total_volume bigint")
 
 
-def start_runner_success(spark: SparkSession, source: str, out_root: str, available_now: bool = True) -> list[StreamingQuery]:
+def start_runner_success(
+    spark: SparkSession,
+    source: str,
+    out_root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
     """Running count of records and of records with a pickup, per courier."""
-    trips = clean_trips(stream_source(spark, source, RUNNER_ORDERS))
+    trips = clean_trips(stream_source(spark, source, RUNNER_ORDERS, max_files_per_trigger))
     counts = trips.groupBy("runner_id").agg(
         F.count("pickup_time").alias("succesful_delivery"), F.count(F.lit(1)).alias("total_order")
     )
     path, ck = _paths(out_root, "runner_success")
-    return [upsert_changes(counts, path, ck, available_now)]
+    return [upsert_changes(counts, path, ck, available_now, interval)]
 
 
 def stream_runner_success(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -105,15 +131,19 @@ def stream_runner_success(spark: SparkSession, source: str, out_root: str) -> Da
 
 
 def start_customer_spend(
-    spark: SparkSession, source: str, menu: DataFrame, out_root: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    menu: DataFrame, out_root: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ) -> list[StreamingQuery]:
     """Running spend per customer, each purchase priced by a join to the fixed menu."""
-    purchases = stream_source(spark, source, DINER_PURCHASES)
+    purchases = stream_source(spark, source, DINER_PURCHASES, max_files_per_trigger)
     spend = purchases.join(F.broadcast(menu.select("product_id", "price")), "product_id").groupBy("customer_id").agg(
         F.sum("price").cast("bigint").alias("total_spent")
     )
     path, ck = _paths(out_root, "customer_spend")
-    return [upsert_changes(spend, path, ck, available_now)]
+    return [upsert_changes(spend, path, ck, available_now, interval)]
 
 
 def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, out_root: str) -> DataFrame:
@@ -124,16 +154,20 @@ def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, out
 
 
 def start_points_balance(
-    spark: SparkSession, source: str, menu: DataFrame, out_root: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    menu: DataFrame, out_root: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ) -> list[StreamingQuery]:
     """Running loyalty points per customer, points computed once per dish on the menu."""
-    purchases = stream_source(spark, source, DINER_PURCHASES)
+    purchases = stream_source(spark, source, DINER_PURCHASES, max_files_per_trigger)
     points_menu = menu.select("product_id", loyalty.dish_points().alias("_points"))
     balance = purchases.join(F.broadcast(points_menu), "product_id").groupBy("customer_id").agg(
         F.sum("_points").cast("bigint").alias("total_points")
     )
     path, ck = _paths(out_root, "points_balance")
-    return [upsert_changes(balance, path, ck, available_now)]
+    return [upsert_changes(balance, path, ck, available_now, interval)]
 
 
 def stream_points_balance(spark: SparkSession, source: str, menu: DataFrame, out_root: str) -> DataFrame:
@@ -144,16 +178,20 @@ def stream_points_balance(spark: SparkSession, source: str, menu: DataFrame, out
 
 
 def start_extra_counts(
-    spark: SparkSession, source: str, pizza_toppings: DataFrame, out_root: str, available_now: bool = True
+    spark: SparkSession,
+    source: str,
+    pizza_toppings: DataFrame, out_root: str, available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
 ) -> list[StreamingQuery]:
     """Running count of each known topping added as an extra."""
-    lines = clean_order_lines(stream_source(spark, source, CUSTOMER_ORDERS))
+    lines = clean_order_lines(stream_source(spark, source, CUSTOMER_ORDERS, max_files_per_trigger))
     extras = lines.select(F.explode(id_list("extras")).alias("topping_id"))
     counts = extras.join(F.broadcast(pizza_toppings), "topping_id").groupBy("topping_name").agg(
         F.count(F.lit(1)).alias("added_extra")
     )
     path, ck = _paths(out_root, "extra_counts")
-    return [upsert_changes(counts, path, ck, available_now)]
+    return [upsert_changes(counts, path, ck, available_now, interval)]
 
 
 def stream_extra_counts(spark: SparkSession, source: str, pizza_toppings: DataFrame, out_root: str) -> DataFrame:

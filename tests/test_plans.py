@@ -100,3 +100,9 @@ def test_dictionary_fallback_gives_same_rows(spark, module_name, name):
     finally:
         spark.conf.unset(DICTIONARY_MAX_ROWS_CONF)
     assert got == expected
+
+
+def test_promotion_cutoff_reaches_the_scan(spark):
+    plan = _plan(loyalty.promotion_points_job(spark, data_dir("sf0.001")))
+    scan = next(line for line in plan.split("\n") if "diner_purchases.parquet" in line)
+    assert "LessThanOrEqual(order_date,2021-01-31)" in scan

@@ -108,3 +108,27 @@ def test_changelog_ignores_replays_and_uncommitted_attempts(spark, tmp_path):
     attempt(1, "a3", 7)
     attempt(2, "a4", 99, commit=False)
     assert [tuple(r) for r in latest_values(spark, root, ["k"], ["v"]).collect()] == [(1, 7)]
+
+
+def test_continuous_mode_stopped_mid_stream_and_restarted(spark, raw, tmp_path):
+    """A processing-time stream, one file per micro-batch, stopped after part of the input."""
+    files = _arrivals(raw.customer_orders, str(tmp_path / "staged"))
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(files[:2], landing)
+    first = jobs.start_extra_counts(
+        spark, landing, raw.pizza_toppings, out, available_now=False, max_files_per_trigger=1, interval="1 second"
+    )
+    for q in first:
+        q.processAllAvailable()
+        q.stop()
+    _land(files[2:], landing)
+    second = jobs.start_extra_counts(
+        spark, landing, raw.pizza_toppings, out, available_now=False, max_files_per_trigger=1, interval="1 second"
+    )
+    for q in second:
+        q.processAllAvailable()
+        q.stop()
+    from kitchenledger.streaming.sinks import latest_values
+
+    result = latest_values(spark, f"{out}/extra_counts", ["topping_name"], ["added_extra"])
+    _same(result, ingredients.extra_counts(clean_order_lines(raw.customer_orders), raw.pizza_toppings))

@@ -73,7 +73,7 @@ def _known_ids_check(df: DataFrame, list_columns: list[str], known: DataFrame, k
     for c in list_columns:
         part = df[c].eqNullSafe(bad_values[f"_bad_{c}"])
         cond = part if cond is None else cond & part
-    joined = df.join(F.broadcast(bad_values) if fits(bad_values) else bad_values, cond, "left")
+    joined = df.join(broadcast_if_small(bad_values), cond, "left")
     return joined, F.coalesce(F.col("_bad"), F.lit(False))
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kitchenledger.functions.cleaning import id_list
 from kitchenledger.functions.timeparts import hour_start
+from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans import cleaning, ingredients, loyalty
 from kitchenledger.plans.cleaning import TRIP_COLUMNS, clean_order_lines, clean_trips, quarantined_trips
 from kitchenledger.schemas import CUSTOMER_ORDERS, DINER_PURCHASES, RUNNER_ORDERS, TRIPS
@@ -139,7 +140,7 @@ def start_customer_spend(
 ) -> list[StreamingQuery]:
     """Running spend per customer, each purchase priced by a join to the fixed menu."""
     purchases = stream_source(spark, source, DINER_PURCHASES, max_files_per_trigger)
-    spend = purchases.join(F.broadcast(menu.select("product_id", "price")), "product_id").groupBy("customer_id").agg(
+    spend = purchases.join(broadcast_if_small(menu.select("product_id", "price"), bound_by=menu), "product_id").groupBy("customer_id").agg(
         F.sum("price").cast("bigint").alias("total_spent")
     )
     path, ck = _paths(out_root, "customer_spend")
@@ -163,7 +164,7 @@ def start_points_balance(
     """Running loyalty points per customer, points computed once per dish on the menu."""
     purchases = stream_source(spark, source, DINER_PURCHASES, max_files_per_trigger)
     points_menu = menu.select("product_id", loyalty.dish_points().alias("_points"))
-    balance = purchases.join(F.broadcast(points_menu), "product_id").groupBy("customer_id").agg(
+    balance = purchases.join(broadcast_if_small(points_menu, bound_by=menu), "product_id").groupBy("customer_id").agg(
         F.sum("_points").cast("bigint").alias("total_points")
     )
     path, ck = _paths(out_root, "points_balance")
@@ -187,7 +188,7 @@ def start_extra_counts(
     """Running count of each known topping added as an extra."""
     lines = clean_order_lines(stream_source(spark, source, CUSTOMER_ORDERS, max_files_per_trigger))
     extras = lines.select(F.explode(id_list("extras")).alias("topping_id"))
-    counts = extras.join(F.broadcast(pizza_toppings), "topping_id").groupBy("topping_name").agg(
+    counts = extras.join(broadcast_if_small(pizza_toppings), "topping_id").groupBy("topping_name").agg(
         F.count(F.lit(1)).alias("added_extra")
     )
     path, ck = _paths(out_root, "extra_counts")

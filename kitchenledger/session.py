@@ -10,8 +10,10 @@ from pyspark.sql import SparkSession
 #: Settings the analytics are tuned for: adaptive execution re-plans joins and
 #: partition counts at run time and splits skewed shuffle partitions; streaming state
 #: (de-duplication keys, running totals) lives in RocksDB on local disk rather than on
-#: the JVM heap, so it can grow past executor memory.
+#: the JVM heap, so it can grow past executor memory; checkpoint files written by an
+#: application are removed by Spark once nothing references them.
 DEFAULT_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",

@@ -134,8 +134,9 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     start = F.col("block") * BLOCK_WORDS
     given = F.least(F.col("first") + F.col("size"), start + F.col("words")) - F.greatest(F.col("first"), start)
     row = ["source_key", "stretch", "place"]
+    # Spark guesses the slots' size from the few rows that they expand from, and would broadcast them.
     taken = (
-        parts.select(*row, "block", "first", "size").join(mix_slots(targets), ["source_key", "block"])
+        parts.select(*row, "block", "first", "size").join(mix_slots(targets).hint("merge"), ["source_key", "block"])
         .groupBy(*row).agg(F.sum(F.greatest(given, F.lit(0))).alias("taken"))
     )
     return (

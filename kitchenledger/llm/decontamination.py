@@ -68,7 +68,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         .join(broadcast_if_small(lookup), "shingle").select("doc_id", "item_id").distinct().checkpoint()
     )
     shared = F.size(F.array_intersect("shingles", "doc_shingles"))
-    suspects = texts.join(found.select("doc_id").distinct(), "doc_id").select("doc_id", shingle_hashes(F.col("text")).alias("doc_shingles"))
+    suspects = texts.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id").select("doc_id", shingle_hashes(F.col("text")).alias("doc_shingles"))
     return (
         suspects.join(found, "doc_id").join(broadcast_if_small(sketches), "item_id")
         .select("doc_id", "item_id", "n_shingles", "needed", shared.alias("n_shared")).where("n_shared >= needed")

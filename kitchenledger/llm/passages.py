@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.repeats import keyed, original_id, repeated_spans, spans_of, with_spans
-from kitchenledger.llm.text import RangeHash, map_texts, read_documents, texts_of, words_of
+from kitchenledger.llm.text import RangeHash, counts_within, map_texts, read_documents, texts_of, words_of
+from kitchenledger.operators.sizing import broadcast_if_small
 
 #: Words of a passage, and of the anchors by which passages are found.
 PASSAGE_WORDS = 50
@@ -112,8 +113,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     A word goes if any ``length`` consecutive words that cover it also occur in a
     document with a smaller id; this is judged on the texts as they are. NULL texts have
-    no words. Rows that share an id do not count as smaller than each other. The text of
-    a document that loses nothing is kept with single spaces, too.
+    no words. Rows that share an id do not count as smaller than each other.
     """
     rows = keyed(docs, id_col, text_col)
     spans = repeated_spans(rows, word_units, match_words, length, min(ANCHOR_WORDS, length))
@@ -121,24 +121,55 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def cut(part: pa.RecordBatch) -> dict[str, object]:
         texts = texts_of(part.column(1))
         words = words_of(texts)
-        keep = np.ones(len(words.starts), dtype=bool)
-        for begin, packed in zip(words.bounds[:-1], part.column(2).to_pylist()):
-            for start, end in spans_of(packed).tolist():
-                keep[begin + start : begin + end] = False
-        removed = np.concatenate([[0], np.cumsum(~keep)])
+        keep = _kept_words(words.bounds, part.column(2))
         raw, kept = texts.data.tobytes(), []
         for i, j in zip(words.bounds[:-1], words.bounds[1:]):
             own = np.flatnonzero(keep[i:j]) + i
             kept.append(b" ".join([raw[a:b] for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())]).decode())
         return {
             "doc_id": part.column(0), "n_words": np.diff(words.bounds).astype(np.int64),
-            "n_removed": removed[words.bounds[1:]] - removed[words.bounds[:-1]], "kept_text": pa.array(kept, pa.string()),
+            "n_removed": counts_within(~keep, words.bounds), "kept_text": pa.array(kept, pa.string()),
         }
 
     cut_rows = map_texts(with_spans(rows, spans), cut, "doc_id long, n_words long, n_removed long, kept_text string")
     return cut_rows.select(original_id(), "n_words", "n_removed", "kept_text")
 
 
+def _kept_words(bounds: np.ndarray, spans: pa.Array) -> np.ndarray:
+    keep = np.ones(int(bounds[-1]), dtype=bool)
+    for begin, packed in zip(bounds[:-1], spans.to_pylist()):
+        for start, end in spans_of(packed).tolist():
+            keep[begin + start : begin + end] = False
+    return keep
+
+
+def cut_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """The texts without the words in their spans; each of these takes the white space after it along."""
+    flat = texts_of(texts)
+    words = words_of(flat)
+    keep, raw, out = _kept_words(words.bounds, spans), flat.data.tobytes(), []
+    for k, (i, j) in enumerate(zip(words.bounds[:-1], words.bounds[1:])):
+        start, end = int(flat.offsets[k]), int(flat.offsets[k + 1])
+        if keep[i:j].all():
+            out.append(texts[k].as_py())
+            continue
+        starts, kept = np.append(words.starts[i:j], end), [raw[start : words.starts[i]]]
+        kept += [raw[starts[w] : starts[w + 1]] for w in np.flatnonzero(keep[i:j])]
+        out.append(b"".join(kept).decode())
+    return pa.array(out, pa.string())
+
+
+def without_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
+    """The documents, all columns kept, with repeated passages cut from ``text``; the rest keeps its layout."""
+    rows = keyed(docs, "doc_id", "text")
+    spans = repeated_spans(rows, word_units, match_words, length, min(ANCHOR_WORDS, length))
+    known = spans.select(original_id(), F.col("tie").alias("__tie"), F.col("spans").alias("__spans"))
+    same = docs["doc_id"].eqNullSafe(known["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == known["__tie"])
+    joined = docs.join(broadcast_if_small(known), same, "left").drop(known["doc_id"])
+    cut = F.arrow_udf(cut_passages, "string")
+    return joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(cut("text", "__spans"))).select(docs.columns)
+
+
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:
     """What every document loses as repeated passages, with a digest of what stays."""
     cut = remove_repeated_passages(read_documents(spark, root))

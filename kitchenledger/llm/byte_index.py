@@ -25,7 +25,7 @@ ANCHOR_BYTES = 20
 
 def _ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of the keys, and each key's place among the distinct ones."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranks = np.empty(len(keys), dtype=np.int64)
     ranks[order] = np.cumsum(np.append(0, keys[order[1:]] != keys[order[:-1]]))
     return order, ranks
@@ -35,31 +35,35 @@ class RunIndex:
     """A run-compressed Burrows-Wheeler index of several byte strings, each owned by a document."""
 
     def __init__(self, strings: list[np.ndarray], ids: np.ndarray, length: int):
-        n, sizes = len(strings), np.array([len(s) for s in strings])
+        sizes = np.array([len(s) for s in strings])
         ends = np.cumsum(sizes + 1) - 1
-        text = np.empty(int(ends[-1]) + 1, dtype=np.int64)
+        text = np.zeros(int(ends[-1]) + 1, dtype=np.int64)  # each string ends in a 0
         inside = np.ones(len(text), dtype=bool)
         inside[ends] = False
-        text[inside] = np.concatenate(strings).astype(np.int64) + n
-        text[ends] = np.arange(n)  # each string ends in a mark of its own, smaller than all bytes
+        text[inside] = np.concatenate(strings).astype(np.int64) + 1
         owner = np.repeat(ids, sizes + 1)
 
-        # Sort all suffixes by their first 1, 2, 4, ... symbols until no two are alike.
-        size, (order, rank), part = 1, _ranks(text), None
+        # Sort all suffixes by their first 7, 14, 28, ... symbols until no two are alike.
+        size, keys = min(7, length), np.zeros(len(text), dtype=np.int64)
+        for k in range(size):
+            keys <<= 9
+            keys[: len(text) - k] += text[k:]
+        (order, rank), part = _ranks(keys), None
         while True:
             if size * 2 > length and part is None:
                 part, part_size = rank, size
             if part is not None and rank[order[-1]] == len(text) - 1:
                 break
             following = np.zeros(len(text), dtype=np.int64)
-            following[:-size] = rank[size:] + 1
+            following[: max(0, len(text) - size)] = rank[size:] + 1
             order, rank = _ranks(rank * (len(text) + 1) + following)
             size *= 2
+        self.end_rows = rank[ends]
 
         before = text[order - 1]
         self.run_rows = np.flatnonzero(np.append(True, before[1:] != before[:-1]))
         leads = np.empty(len(text), dtype=np.int64)
-        leads[np.argsort(before, kind="stable")] = np.arange(len(text))
+        leads[np.argsort(before.astype(np.uint16), kind="stable")] = np.arange(len(text))
         self.run_leads = leads[self.run_rows]
 
         tail = np.minimum(order + length - part_size, len(text) - 1)
@@ -81,7 +85,7 @@ class RunIndex:
         flags = [np.zeros(max(0, s - self.length + 1), dtype=bool) for s in self.sizes]
         flat = np.concatenate(flags) if flags else np.zeros(0, dtype=bool)
         begin = np.cumsum([0, *map(len, flags)])
-        active, rows = np.arange(len(self.sizes)), np.arange(len(self.sizes))  # the row of an end mark is its number
+        active, rows = np.arange(len(self.sizes)), self.end_rows
         for read in range(1, int(self.sizes.max(initial=0)) + 1):
             going = self.sizes[active] >= read
             active, rows = active[going], self.back(rows[going])

@@ -30,10 +30,13 @@ from kitchenledger.llm.text import RangeHash, map_texts, window_hashes, windows_
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.session import checkpoint_root
 
+#: Matchers index the open stretches in smaller shards than those in which entries meet.
+SHARDS_PER_BUCKET = 8
+
 _LOW = np.uint64((1 << 32) - 1)
 _ENTRY = np.dtype([("anchor", "u8"), ("digest", "u8"), ("start", "u4"), ("doc", "u4"), ("strings", "u1")])
 _SPAN = np.dtype([("start", "u4"), ("end", "u4")])
-_OPEN = np.dtype([("anchor", "u8"), ("start", "u4"), ("end", "u4")])
+_OPEN = np.dtype([("anchor", "u8"), ("start", "u4"), ("end", "u4"), ("doc", "u4")])
 _KEY = np.dtype([("doc_id", "i8"), ("tie", "i8")])
 
 #: Units of the texts of a column: their values, and where each text's begin.
@@ -97,12 +100,6 @@ def merge_spans(spans: np.ndarray) -> np.ndarray:
     return out
 
 
-def _by_document(keys: np.ndarray, doc: np.ndarray, *parts: np.ndarray) -> list[list[bytes]]:
-    """For each document number, the bytes of its rows in each of ``parts``; ``doc`` is sorted."""
-    cuts = np.searchsorted(doc, np.arange(len(keys) + 1))
-    return [[p[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])] for p in parts]
-
-
 def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int, anchor: int) -> DataFrame:
     """Per document with repeats its ``doc_id``, ``tie`` and ``spans`` of units (packed start and end).
 
@@ -155,25 +152,43 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
             group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(left))))
             several = np.minimum.reduceat(ids[left], first) < np.maximum.reduceat(ids[left], first)
             left = left[several[group]]
-        return _packed(keys, found, np.flatnonzero(covered), left, length)
+        return _packed(keys, found, np.flatnonzero(covered), left, length, buckets)
+
+    def gather(rows: pa.Table) -> pa.Table:
+        keys, spans, open_, shift = [], [], [], 0
+        for k, s, o in zip(*(rows.column(n).to_pylist() for n in ("keys", "spans", "open"))):
+            k, s, o = np.frombuffer(k, dtype=_KEY), np.frombuffer(s, dtype=_OPEN).copy(), np.frombuffer(o, dtype=_OPEN).copy()
+            s["doc"] += shift
+            o["doc"] += shift
+            shift += len(k)
+            keys.append(k)
+            spans.append(s)
+            open_.append(o)
+        keys, number = np.unique(np.concatenate(keys), return_inverse=True)
+        packed = []
+        for rows_, kind in ((np.concatenate(spans), _SPAN), (np.concatenate(open_), _OPEN)):
+            doc = number[rows_["doc"]]
+            order = np.argsort(doc, kind="stable")
+            out = np.zeros(len(rows_), dtype=kind)
+            for name in kind.names:
+                out[name] = rows_[name][order]
+            cuts = np.searchsorted(doc[order], np.arange(len(keys) + 1))
+            packed.append([out[i:j] for i, j in zip(cuts[:-1], cuts[1:])])
+        return pa.table({
+            "doc_id": keys["doc_id"].copy(), "tie": keys["tie"].copy(),
+            "spans": pa.array([merge_spans(x).tobytes() for x in packed[0]], pa.binary()),
+            "open": pa.array([x.tobytes() for x in packed[1]], pa.binary()),
+        })
 
     entries = map_texts(docs.select("doc_id", "text", "tie"), reduce, "bucket int, entries binary, keys binary")
-    schema = "doc_id long, tie long, spans binary, open binary"
-    met = entries.groupBy("bucket").applyInArrow(meet, schema)
-    by_doc = met.groupBy("doc_id", "tie").agg(F.collect_list("spans").alias("spans"), F.collect_list("open").alias("open"))
-
-    def gather(part: pa.RecordBatch) -> dict[str, object]:
-        spans = [merge_spans(np.frombuffer(b"".join(x), dtype=_SPAN)).tobytes() for x in part.column(2).to_pylist()]
-        return {"doc_id": part.column(0), "tie": part.column(1), "spans": pa.array(spans, pa.binary()),
-                "open": pa.array([b"".join(x) for x in part.column(3).to_pylist()], pa.binary())}
-
-    settled = _map_rows(by_doc, gather, schema).checkpoint()
+    met = entries.groupBy("bucket").applyInArrow(meet, "target int, keys binary, spans binary, open binary")
+    settled = met.groupBy("target").applyInArrow(gather, "doc_id long, tie long, spans binary, open binary").checkpoint()
 
     def fetch(part: pa.RecordBatch) -> dict[str, object]:
         values, bounds = units(part.column(1))
         out: dict[str, list] = {"anchor": [], "start": [], "doc_id": [], "tie": [], "units": []}
         for i, (doc, tie, wanted) in enumerate(zip(part.column(0).to_pylist(), part.column(2).to_pylist(), part.column(3).to_pylist())):
-            for a, start, end in np.frombuffer(wanted, dtype=_OPEN).tolist():
+            for a, start, end, _ in np.frombuffer(wanted, dtype=_OPEN).tolist():
                 row = (a - (1 << 64) if a >> 63 else a, start, doc, tie, values[bounds[i] + start : bounds[i] + end].tobytes())
                 for name, value in zip(out, row):
                     out[name].append(value)
@@ -183,11 +198,15 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     def resolve(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("anchor", "ascending"), ("doc_id", "ascending")])
         kind = np.uint8 if units(pa.array(["x"]))[0].dtype == np.uint8 else np.uint64
-        held = [np.frombuffer(x, dtype=kind) for x in rows.column("units").to_pylist()]
-        flags = matcher(rows.column("anchor").to_numpy(), rows.column("doc_id").to_numpy(), held, length)
+        anchors, ids = rows.column("anchor").to_numpy(), rows.column("doc_id").to_numpy()
+        # A document may repeat a stretch within itself; each is looked up once.
+        number: dict[tuple, int] = {}
+        which = [number.setdefault(x, len(number)) for x in zip(anchors.tolist(), ids.tolist(), rows.column("units").to_pylist())]
+        first = np.unique(which, return_index=True)[1]
+        flags = matcher(anchors[first], ids[first], [np.frombuffer(x[2], dtype=kind) for x in number], length)
         spans = []
-        for start, flag in zip(rows.column("start").to_pylist(), flags):
-            at = np.flatnonzero(flag)
+        for start, i in zip(rows.column("start").to_pylist(), which):
+            at = np.flatnonzero(flags[i])
             own = np.zeros(len(at), dtype=_SPAN)
             own["start"], own["end"] = start + at, start + at + length
             spans.append(merge_spans(own).tobytes())
@@ -199,8 +218,8 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
         docs.join(asked, ["doc_id", "tie"]).select("doc_id", "text", "tie", "open"), fetch,
         "anchor long, start long, doc_id long, tie long, units binary",
     )
-    shard = F.pmod(F.col("anchor"), F.lit(buckets))
-    resolved = fetched.distinct().groupBy(shard.alias("shard")).applyInArrow(resolve, "doc_id long, tie long, spans binary")
+    shard = F.pmod(F.col("anchor"), F.lit(buckets * SHARDS_PER_BUCKET))
+    resolved = fetched.groupBy(shard.alias("shard")).applyInArrow(resolve, "doc_id long, tie long, spans binary")
     every = settled.select("doc_id", "tie", "spans").unionByName(resolved).where(F.length("spans") > 0)
     every = every.groupBy("doc_id", "tie").agg(F.collect_list("spans").alias("spans"), F.lit(None).cast("array<binary>").alias("open"))
 
@@ -211,20 +230,25 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     return _map_rows(every, join_up, "doc_id long, tie long, spans binary").checkpoint()
 
 
-def _packed(keys: np.ndarray, found: np.ndarray, covered: np.ndarray, left: np.ndarray, length: int) -> pa.Table:
-    """A row for each document with its covered spans and its open contexts."""
-    covered, left = (rows[np.argsort(found["doc"][rows], kind="stable")] for rows in (covered, left))
-    spans, open_ = np.zeros(len(covered), dtype=_SPAN), np.zeros(len(left), dtype=_OPEN)
-    for out, rows in ((spans, covered), (open_, left)):
-        out["start"] = found["start"][rows]
-        out["end"] = found["start"][rows] + found["strings"][rows] - 1 + length
-    open_["anchor"] = found["anchor"][left]
-    (packed,), (asked,) = _by_document(keys, found["doc"][covered], spans), _by_document(keys, found["doc"][left], open_)
-    table = pa.table({
-        "doc_id": keys["doc_id"].copy(), "tie": keys["tie"].copy(),
-        "spans": pa.array(packed, pa.binary()), "open": pa.array(asked, pa.binary()),
-    })
-    return table.filter(pa.array([bool(a or b) for a, b in zip(packed, asked)], pa.bool_()))
+def _packed(keys: np.ndarray, found: np.ndarray, covered: np.ndarray, left: np.ndarray, length: int, targets: int) -> pa.Table:
+    """Covered spans and open contexts with the documents they belong to, a row for each target of documents."""
+    target = (keys["tie"].view(np.uint64) % np.uint64(targets)).astype(np.int32)
+    out: dict[str, list] = {"target": [], "keys": [], "spans": [], "open": []}
+    sides = []
+    for rows in (covered, left):
+        rows = rows[np.argsort(target[found["doc"][rows]], kind="stable")]
+        side = np.zeros(len(rows), dtype=_OPEN)
+        side["anchor"], side["start"], side["doc"] = found["anchor"][rows], found["start"][rows], found["doc"][rows]
+        side["end"] = side["start"] + found["strings"][rows] - 1 + length
+        sides.append((side, np.searchsorted(target[side["doc"]], np.arange(targets + 1))))
+    for t in range(targets):
+        own = [side[cuts[t] : cuts[t + 1]].copy() for side, cuts in sides]
+        used, doc = np.unique(np.concatenate([x["doc"] for x in own]), return_inverse=True)
+        if len(used):
+            own[0]["doc"], own[1]["doc"] = doc[: len(own[0])], doc[len(own[0]) :]
+            for name, value in zip(out, (t, keys[used].tobytes(), own[0].tobytes(), own[1].tobytes())):
+                out[name].append(value)
+    return pa.table({n: pa.array(v, pa.int32() if n == "target" else pa.binary()) for n, v in out.items()})
 
 
 def _map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]], schema: str) -> DataFrame:

@@ -160,7 +160,7 @@ def _inputs(hits: np.ndarray) -> np.ndarray:
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None:
-    """Fit on the sample of labelled texts outside the test fold; ``None`` without toxic ones."""
+    """Fit on the sample of labelled texts outside the test fold; ``None`` unless both kinds are there."""
     sample = training_sample(docs, labels, "toxic", FOLDS, TEST_FOLD, PER_CLASS).select("doc_id", "text", "label")
 
     def tally(part: pa.RecordBatch) -> dict[str, object]:
@@ -197,6 +197,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None:
         return {"label": part.column(2), "used": pa.array(used, pa.list_(pa.int64())), "patterns": pa.array(patterns, pa.list_(pa.float64()))}
 
     rows = map_texts(sample, spot, "label int, used array<long>, patterns array<double>").collect()
+    if not rows:
+        return None
     toxic = np.array([r.label for r in rows])
     present = np.zeros((len(rows), len(terms)), dtype=bool)
     for i, r in enumerate(rows):

@@ -1,12 +1,12 @@
 """Size checks in front of broadcast joins.
 
-A side is broadcast only after counting it against a row bound; the count stops
-early (``limit``) so checking a large table is cheap. Answers are remembered per
-session, keyed by the plan's semantic hash and the exact list of input files, so a
-table is counted once however many queries join it, and counted again as soon as
-a file is added or replaced. A projection or filter of a checked table can pass
-that table as ``bound_by``, since it has no more rows. Past the bound the join is left to Spark's shuffle strategies, with
-adaptive execution splitting skewed keys.
+A side is broadcast only after counting it against a row bound. The count is a plain
+aggregate, so every partition sends one number, and a Parquet table is counted from its
+footers. The count is remembered with the DataFrame that was counted, never by file path,
+so a table that is rewritten in place is counted anew when it is read again. A projection
+or filter of a checked table can pass that table as ``bound_by``, since it has no more
+rows. Past the bound the join is left to Spark's shuffle strategies, with adaptive
+execution splitting skewed keys.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ BROADCAST_MAX_ROWS_CONF = "kitchenledger.broadcast.maxRows"
 DICTIONARY_MAX_ROWS = 10_000
 DICTIONARY_MAX_ROWS_CONF = "kitchenledger.dictionary.maxRows"
 
-_CHECKED = "_kitchenledger_row_checks"
-_SESSION_CHECKS: dict[tuple, bool] = {}
+_COUNTED = "_kitchenledger_row_count"
 
 
 def broadcast_limit(df: DataFrame) -> int:
@@ -41,15 +40,11 @@ def dictionary_limit(df: DataFrame) -> int:
 
 
 def fits(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counted at most once per bound)."""
+    """True when ``df`` has at most ``max_rows`` rows (counted at most once)."""
     bound = broadcast_limit(df) if max_rows is None else max_rows
-    checked = df.__dict__.setdefault(_CHECKED, {})
-    if bound not in checked:
-        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(df.inputFiles())), bound)
-        if key not in _SESSION_CHECKS:
-            _SESSION_CHECKS[key] = df.limit(bound + 1).count() <= bound
-        checked[bound] = _SESSION_CHECKS[key]
-    return checked[bound]
+    if _COUNTED not in df.__dict__:
+        df.__dict__[_COUNTED] = df.count()
+    return df.__dict__[_COUNTED] <= bound
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None, bound_by: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,8 @@ partitions: the cost stays one pass with a small shuffle however large the input
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,6 @@ POPULAR_SHARE = 0.02
 #: Estimates are kept from this share of the total, between the must-report and must-not-report
 #: shares; the sketch error (about 3.5 / tracked items of the total) is far below the margin.
 POPULAR_CUTOFF = 0.0175
-POPULAR_MAX_ITEMS = 100
 
 
 def approx_daily_distinct_customers(customer_orders: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
@@ -69,10 +70,12 @@ def approx_popular_extras(
     lines: DataFrame, tracked_items: int = TRACKED_ITEMS, cutoff: float = POPULAR_CUTOFF
 ) -> DataFrame:
     """Extra toppings whose estimated share of all extras reaches the cutoff, with estimates."""
+    # No more toppings than 1 / cutoff can reach it; twice as many leave room for the sketch's error.
+    reported = math.ceil(2 / cutoff)
     occurrences = lines.select(F.explode(id_list("extras")).alias("topping_id"))
     sketch = occurrences.agg(
         F.count(F.lit(1)).alias("_total"),
-        F.expr(f"approx_top_k(topping_id, {POPULAR_MAX_ITEMS}, {int(tracked_items)})").alias("_top"),
+        F.expr(f"approx_top_k(topping_id, {reported}, {max(int(tracked_items), 4 * reported)})").alias("_top"),
     )
     items = sketch.select("_total", F.explode("_top").alias("_t"))
     return items.where(F.col("_t.count") >= F.col("_total") * cutoff).select(

@@ -127,7 +127,7 @@ def delivery_speed(trips: DataFrame) -> DataFrame:
         trips.where(F.col("duration").isNotNull())
         .groupBy("runner_id", "order_id", "distance")
         .agg(F.avg(trip_speed()).alias("avg_speed"))
-        .orderBy(F.asc_nulls_last("distance"))
+        .orderBy(F.asc_nulls_last("distance"), "order_id", "runner_id")
     )
 
 

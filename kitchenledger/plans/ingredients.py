@@ -158,7 +158,7 @@ def order_ingredient_lists(
     )
     return (
         per_product.join(broadcast_if_small(pizza_names), "pizza_id")
-        .select("order_id", F.concat("pizza_name", F.lit(": "), "_text").alias("order_description"))
+        .select("order_id", F.concat(F.coalesce("pizza_name", F.lit("")), F.lit(": "), "_text").alias("order_description"))
         .orderBy("order_id")
     )
 
@@ -390,7 +390,7 @@ lab AS (SELECT DISTINCT d.order_id, d.pizza_id,
                     ELSE t.topping_name END AS label
         FROM d JOIN rec ON d.pizza_id = rec.pizza_id JOIN pizza_toppings t ON rec.topping_id = t.topping_id),
 agg AS (SELECT order_id, pizza_id, string_agg(label, ', ' ORDER BY label) AS txt FROM lab GROUP BY 1, 2)
-SELECT a.order_id, n.pizza_name || ': ' || a.txt AS order_description
+SELECT a.order_id, coalesce(n.pizza_name, '') || ': ' || a.txt AS order_description
 FROM agg a JOIN pizza_names n ON a.pizza_id = n.pizza_id ORDER BY a.order_id"""
 
 INGREDIENT_TALLY_SQL = f"""WITH {LINES_CTE},

@@ -64,11 +64,11 @@ def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def customer_visit_days(purchases: DataFrame) -> DataFrame:
-    """Distinct purchase days per customer, most first."""
+    """Distinct purchase days per customer, most first; the id parts the many customers with equal counts."""
     return (
         purchases.groupBy("customer_id")
         .agg(F.count_distinct("order_date").alias("number_of_visit"))
-        .orderBy(F.desc("number_of_visit"))
+        .orderBy(F.desc("number_of_visit"), "customer_id")
     )
 
 

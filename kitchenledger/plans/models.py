@@ -183,15 +183,19 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
     origin, last, total = bounds[0], bounds[1], bounds[2]
     if origin is None:
         return customer_orders.sparkSession.createDataFrame([], "hour_start timestamp_ntz, forecast_pizzas double")
-    start = F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.lit(last) + F.expr("INTERVAL 1 HOUR")
+    # As text, since a literal date and time would be read in the time zone of this process.
+    zoneless = lambda moment: F.lit(str(moment)).cast("timestamp_ntz")
+    start = zoneless(as_of) if as_of is not None else zoneless(last) + F.expr("INTERVAL 1 HOUR")
     weeks_back = F.floor(seconds_between(F.col("hour_start"), start) / 604800)
     weekly = (
         hourly.withColumn("_w", -weeks_back - 1)
         .groupBy("_w")
         .agg(F.sum("pizzas").alias("_total"))
-        .where(F.col("_w") >= F.floor(seconds_between(start, F.lit(origin)) / 604800) + 1)
+        .where(F.col("_w") >= F.floor(seconds_between(start, zoneless(origin)) / 604800) + 1)
     )
-    projected = weekly.agg(F.regr_intercept("_total", "_w")).scalar()
+    # Without two whole weeks there is no trend, and the mean week so far stands in for it.
+    weeks = ((last - origin).total_seconds() + 3600) / 604800
+    projected = F.coalesce(weekly.agg(F.regr_intercept("_total", "_w")).scalar(), F.lit(total / max(1.0, weeks)))
     slots = hourly.groupBy(
         weekday_sunday0(F.col("hour_start")).alias("_d"), F.hour("hour_start").alias("_h")
     ).agg((F.sum("pizzas") / F.lit(total)).alias("_share"))

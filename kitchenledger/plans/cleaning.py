@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.cleaning import missing_to_null, parse_measure, parse_pickup, unparseable
-from kitchenledger.sources.sinks import publish_tables, published_counts
+from kitchenledger.session import dataset_path
+from kitchenledger.sources.sinks import publish_tables, published_counts, read_published
 from kitchenledger.sources.tables import RawTables
 
 LINE_COLUMNS = ["order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time"]
@@ -72,19 +73,22 @@ def clean_delivery_tables(
 
 
 def clean_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_order_lines(RawTables(spark, root).customer_orders)
+    """Write the cleaned lines, replacing those of the last run, and return them as written."""
+    target = dataset_path(spark, "order-lines", root)
+    run_id = publish_tables(spark, target, {"lines": clean_order_lines(RawTables(spark, root).customer_orders)})
+    return read_published(spark, target, "lines", run_id)
 
 
 def clean_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return clean_trips(RawTables(spark, root).runner_orders)
+    """Write the trips and their quarantine together, replacing those of the last run; the trips as written."""
+    target, records = dataset_path(spark, "trips", root), RawTables(spark, root).runner_orders
+    run_id = publish_tables(spark, target, {"trips": clean_trips(records), "trips_quarantine": quarantined_trips(records)})
+    return read_published(spark, target, "trips", run_id)
 
 
-def clean_delivery_tables_job(spark: SparkSession, root: str, dataset_root: str | None = None) -> DataFrame:
-    from kitchenledger.session import scratch_path
-
+def clean_delivery_tables_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    target = dataset_root or scratch_path(spark, "delivery-clean")
-    return clean_delivery_tables(spark, t.customer_orders, t.runner_orders, target)
+    return clean_delivery_tables(spark, t.customer_orders, t.runner_orders, dataset_path(spark, "delivery-clean", root))
 
 
 # Specification SQL (DuckDB dialect) for the cleaned tables, used as CTEs by the other

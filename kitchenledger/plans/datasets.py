@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.schemas import DELIVERY_TABLES, DINER_TABLES
-from kitchenledger.session import scratch_path
+from kitchenledger.session import dataset_path
 from kitchenledger.sources.sinks import publish_tables, published_counts
 from kitchenledger.sources.tables import read_table
 
@@ -34,11 +34,11 @@ def load_delivery_tables(spark: SparkSession, source_root: str, dataset_root: st
 
 
 def load_diner_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_diner_tables(spark, root, scratch_path(spark, "diner-dataset"))
+    return load_diner_tables(spark, root, dataset_path(spark, "diner-dataset", root))
 
 
 def load_delivery_tables_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_delivery_tables(spark, root, scratch_path(spark, "delivery-dataset"))
+    return load_delivery_tables(spark, root, dataset_path(spark, "delivery-dataset", root))
 
 
 def _count_sql(names: list[str]) -> str:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.operators.sizing import broadcast_if_small
+from kitchenledger.session import checkpoint_root
 from kitchenledger.sources.tables import RawTables
 
 MIN_SUPPORT_PERCENT = 1
@@ -39,7 +40,8 @@ def _min_count(n: int, percent: int) -> int:
 
 def _mine(customer_orders: DataFrame, pizza_names: DataFrame, min_support_percent: int) -> tuple[DataFrame, int]:
     """Frequent sets with their order counts, and N, the number of orders."""
-    baskets = order_baskets(customer_orders, pizza_names)
+    checkpoint_root(customer_orders.sparkSession)
+    baskets = order_baskets(customer_orders, pizza_names).checkpoint()
     n = baskets.count()
     if n == 0:
         empty = customer_orders.sparkSession.createDataFrame([], "items array<bigint>, orders bigint")
@@ -48,7 +50,7 @@ def _mine(customer_orders: DataFrame, pizza_names: DataFrame, min_support_percen
     model = FPGrowth(itemsCol="items", minSupport=max(min_count - 0.5, 0.5) / n, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets.where(F.col("freq") >= min_count).select(
         F.array_sort("items").cast("array<bigint>").alias("items"), F.col("freq").alias("orders")
-    )
+    ).checkpoint()
     return sets, n
 
 

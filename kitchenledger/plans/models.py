@@ -85,7 +85,7 @@ def runner_speed_trend(trips: DataFrame, origin: str = TREND_ORIGIN, min_points:
 
 
 def order_features(lines: DataFrame, trips: DataFrame) -> DataFrame:
-    """Per dispatched order: time, size, changes, the customer's earlier history and the outcome.
+    """Per order: time, size, changes, the customer's earlier history and the outcome, NULL before dispatch.
 
     History is counted per customer and day and accumulated with a window over
     days, so one busy account spreads over at most one row per day; an order sees
@@ -99,7 +99,7 @@ def order_features(lines: DataFrame, trips: DataFrame) -> DataFrame:
         F.count_if(changed).alias("changed_lines"),
     )
     outcome = trips.groupBy("order_id").agg(F.bool_or(cancelled_flag("cancellation")).alias("cancelled"))
-    orders = per_order.join(outcome, "order_id").withColumn("order_day", F.to_date("order_time"))
+    orders = per_order.join(outcome, "order_id", "left").withColumn("order_day", F.to_date("order_time"))
     daily = orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "order_day").agg(
         F.count(F.lit(1)).alias("_o"), F.count_if("cancelled").alias("_c")
     )
@@ -130,9 +130,11 @@ def cancellation_risk_model(
     """Logistic model of cancellation trained on earlier orders, scoring the latest ones.
 
     Orders are split by time: the last ``holdout_share`` of the period is scored
-    as new orders. Returns those orders with the predicted chance and the outcome.
+    as new orders, and so is any order not yet dispatched. Returns those orders with
+    the predicted chance and the outcome, NULL if there is none yet.
     """
-    feats = order_features(lines, trips).persist()
+    checkpoint_root(lines.sparkSession)
+    feats = order_features(lines, trips).checkpoint()
     span = feats.agg(F.min("order_time").alias("a"), F.max("order_time").alias("b"))
     cutoff = span.select(
         F.timestamp_seconds(
@@ -141,8 +143,8 @@ def cancellation_risk_model(
             * (1 - holdout_share)
         ).cast("timestamp_ntz")
     ).scalar()
-    train = feats.where(F.col("order_time") < cutoff)
-    score = feats.where(F.col("order_time") >= cutoff)
+    train = feats.where((F.col("order_time") < cutoff) & F.col("label").isNotNull())
+    score = feats.where((F.col("order_time") >= cutoff) | F.col("label").isNull())
     pipeline = Pipeline(
         stages=[
             OneHotEncoder(inputCols=["hour", "weekday"], outputCols=["hour_vec", "weekday_vec"], handleInvalid="keep"),
@@ -237,12 +239,13 @@ def customer_segments(
     Lloyd iterations refine the centres from a k-means|| start; features are
     standardised so no single scale dominates.
     """
+    checkpoint_root(purchases.sparkSession)
     feats = customer_features(purchases, menu, members).select(
         "*",
         F.log1p("recency_days").alias("_r"),
         F.log1p("visit_days").alias("_f"),
         F.log1p("total_spent").alias("_m"),
-    )
+    ).checkpoint()
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["_r", "_f", "_m"], outputCol="_raw"),

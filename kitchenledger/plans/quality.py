@@ -23,6 +23,8 @@ from kitchenledger.plans.cleaning import (
     bad_columns,
     clean_order_lines,
 )
+from kitchenledger.session import checkpoint_root, dataset_path
+from kitchenledger.sources.sinks import publish_tables, read_published
 from kitchenledger.sources.tables import RawTables
 
 
@@ -90,6 +92,7 @@ def validate_delivery_inputs(
     (with its rule counts and earliest order time) and dispatch records to one row
     per distinct record with its number of copies; the rules are sums over those.
     """
+    checkpoint_root(customer_orders.sparkSession)
     lines = clean_order_lines(customer_orders)
     known_products = broadcast_if_small(
         pizza_names.select("pizza_id", F.lit(True).alias("_known_product")), bound_by=pizza_names
@@ -102,8 +105,8 @@ def validate_delivery_inputs(
         F.count_if(F.col("_known_product").isNull()).alias("_bad_product"),
         F.count_if(F.col("customer_id").isNull()).alias("_no_customer"),
         F.count_if(unknown_topping).alias("_bad_topping"),
-    )
-    records = runner_orders.groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    ).checkpoint()
+    records = runner_orders.groupBy(*runner_orders.columns).agg(F.count(F.lit(1)).alias("_copies")).checkpoint()
     parsed = records.withColumn("_pickup", parse_pickup("pickup_time")).withColumn(
         "_unparseable", F.size(bad_columns()) > 0
     )
@@ -177,14 +180,22 @@ def validate_diner_inputs(menu: DataFrame, diner_purchases: DataFrame, members:
     )
 
 
+def _published_report(spark: SparkSession, target: str, report: DataFrame) -> DataFrame:
+    """Write the report in place of the last one; the report as written."""
+    run_id = publish_tables(spark, target, {"report": report})
+    return read_published(spark, target, "report", run_id)
+
+
 def validate_delivery_inputs_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    return validate_delivery_inputs(t.customer_orders, t.runner_orders, t.pizza_names, t.pizza_recipes, t.pizza_toppings)
+    report = validate_delivery_inputs(t.customer_orders, t.runner_orders, t.pizza_names, t.pizza_recipes, t.pizza_toppings)
+    return _published_report(spark, dataset_path(spark, "delivery-report", root), report)
 
 
 def validate_diner_inputs_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    return validate_diner_inputs(t.menu, t.diner_purchases, t.members)
+    report = validate_diner_inputs(t.menu, t.diner_purchases, t.members)
+    return _published_report(spark, dataset_path(spark, "diner-report", root), report)
 
 
 # Specification SQL (DuckDB dialect) stating what each report returns.

@@ -1,11 +1,10 @@
 """Answering every question of a domain in one run.
 
-Inputs are snapshotted first with ``checkpoint()`` into the shared checkpoint
-folder, so all answers see the same rows even if the sources change while the run
-is going, and the answers' lineage starts at the snapshot. Every answer is then
+Inputs are first copied to Parquet files in the shared folder, so all answers see the
+same rows even if the sources change while the run is going, and each still reads only
+the columns it needs. Every answer is then
 written as a table and committed together: a rerun replaces all of them, a stopped
-run leaves nothing visible. Sorted answers are written as single files, which keeps
-their order when read back.
+run leaves nothing visible. Sorted answers keep their order when read back.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.plans import couriers, ingredients, loyalty, orders
 from kitchenledger.plans.cleaning import clean_delivery_tables
-from kitchenledger.session import checkpoint_root, scratch_path
+from kitchenledger.session import dataset_path, scratch_path
 from kitchenledger.sources.sinks import latest_run, publish_tables, published_counts, read_published
 from kitchenledger.sources.tables import RawTables
 
@@ -36,8 +35,9 @@ DELIVERY_SORTED = (
 
 
 def _snapshot(df: DataFrame) -> DataFrame:
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "snapshots")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def loyalty_answers(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
@@ -138,11 +138,11 @@ def delivery_answers_run(spark: SparkSession, raw: RawTables, dataset_root: str)
 
 def loyalty_answers_run_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
-    return loyalty_answers_run(spark, t.diner_purchases, t.menu, t.members, scratch_path(spark, "loyalty-answers"))
+    return loyalty_answers_run(spark, t.diner_purchases, t.menu, t.members, dataset_path(spark, "loyalty-answers", root))
 
 
 def delivery_answers_run_job(spark: SparkSession, root: str) -> DataFrame:
-    return delivery_answers_run(spark, RawTables(spark, root), scratch_path(spark, "delivery-answers"))
+    return delivery_answers_run(spark, RawTables(spark, root), dataset_path(spark, "delivery-answers", root))
 
 
 def _answer_counts_sql(names: list[str], module_sql: dict[str, str]) -> str:

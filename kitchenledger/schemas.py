@@ -47,6 +47,15 @@ PIZZA_NAMES = _schema(("pizza_id", LongType()), ("pizza_name", StringType()))
 PIZZA_RECIPES = _schema(("pizza_id", LongType()), ("toppings", StringType()))
 PIZZA_TOPPINGS = _schema(("topping_id", LongType()), ("topping_name", StringType()))
 
+DINER_REFUNDS = _schema(
+    ("refund_id", LongType()), ("customer_id", StringType()), ("refund_date", DateType()), ("amount", IntegerType())
+)
+RUNNER_SHIFTS = _schema(
+    ("runner_id", LongType()), ("login_time", TimestampNTZType()), ("logout_time", TimestampNTZType())
+)
+ORDER_QUOTES = _schema(("order_id", LongType()), ("quoted_minutes", IntegerType()), ("payment_method", StringType()))
+ORDER_DROPOFFS = _schema(("order_id", LongType()), ("delivered_at", TimestampNTZType()))
+
 #: Cleaned dispatch records: measurements parsed, pickup text read as a timestamp.
 TRIPS = _schema(
     ("order_id", LongType()),
@@ -66,4 +75,11 @@ DELIVERY_TABLES = {
     "pizza_recipes": PIZZA_RECIPES,
     "pizza_toppings": PIZZA_TOPPINGS,
 }
-RAW_TABLES = {**DINER_TABLES, **DELIVERY_TABLES}
+#: Records of refunds, shifts, quotes and drop-offs, which only the reports on them read.
+SERVICE_TABLES = {
+    "diner_refunds": DINER_REFUNDS,
+    "runner_shifts": RUNNER_SHIFTS,
+    "order_quotes": ORDER_QUOTES,
+    "order_dropoffs": ORDER_DROPOFFS,
+}
+RAW_TABLES = {**DINER_TABLES, **DELIVERY_TABLES, **SERVICE_TABLES}

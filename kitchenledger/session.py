@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zlib
 
 from pyspark.sql import SparkSession
 
@@ -70,6 +71,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+#: Session setting naming the shared folder under which jobs keep their tables.
+DATASET_ROOT_CONF = "kitchenledger.dataset.root"
+
+
+def dataset_path(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which a job keeps the tables it makes from the raw tables under ``source``.
+
+    It is the same in every run, so a rerun replaces what the run before it wrote and a
+    stream resumes. Without the setting ``kitchenledger.dataset.root`` it lies under the
+    shared checkpoint folder.
+    """
+    base = spark.conf.get(DATASET_ROOT_CONF, None) or f"{checkpoint_root(spark)}/kitchenledger/datasets"
+    return f"{base.rstrip('/')}/{name}/{zlib.crc32(source.rstrip('/').encode()):08x}"
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path under the shared folder for one run of a job."""
     return "/".join([checkpoint_root(spark), "kitchenledger", *parts, uuid.uuid4().hex])

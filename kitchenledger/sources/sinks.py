@@ -5,7 +5,8 @@ A dataset root holds numbered runs. Each run writes its tables under
 ``{root}/_commits/{run_id}``; the commit is itself a tiny Spark write, which is
 visible only once complete. Readers take the newest committed run, so a job stopped
 half way leaves nothing visible and a rerun replaces every table together, never
-doubling one. Superseded runs stay on disk until an operator removes them.
+doubling one. Superseded runs stay on disk, since a query may still be reading them,
+until an operator removes them.
 """
 
 from __future__ import annotations
@@ -18,6 +19,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Column that numbers the rows of a sorted answer on disk; reading sorts by it and drops it.
+ROW_ORDER = "_row_order"
+
 _COMMIT_SCHEMA = "run_id string, tables array<string>, committed_at timestamp"
 
 
@@ -40,8 +44,8 @@ def publish_tables(
 ) -> str:
     """Write every table of one run, then commit the run; returns its id.
 
-    Tables named in ``ordered`` are sorted answers: they are written as one file so
-    that reading them back keeps the stated order. Up to ``parallel_writes`` tables
+    Tables named in ``ordered`` are sorted answers: each task writes one range of the
+    order, and the rows are numbered so that reading them back restores it. Up to ``parallel_writes`` tables
     are written at once as concurrent Spark jobs, so small answers share the cluster
     instead of queueing behind each other.
     """
@@ -50,7 +54,7 @@ def publish_tables(
 
     def write(name: str) -> None:
         df = tables[name]
-        out = df.coalesce(1) if name in ordered else df
+        out = df.withColumn(ROW_ORDER, F.monotonically_increasing_id()) if name in ordered else df
         out.write.mode("errorifexists").parquet(f"{_run_dir(root, run_id)}/{name}")
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
@@ -80,11 +84,12 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 
 
 def read_published(spark: SparkSession, root: str, name: str, run_id: str | None = None) -> DataFrame:
-    """One table of a committed run (the newest by default)."""
+    """One table of a committed run (the newest by default), sorted if it was published so."""
     run_id = run_id or latest_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed run under {root}")
-    return spark.read.parquet(f"{_run_dir(root, run_id)}/{name}")
+    table = spark.read.parquet(f"{_run_dir(root, run_id)}/{name}")
+    return table.orderBy(ROW_ORDER).drop(ROW_ORDER) if ROW_ORDER in table.columns else table
 
 
 def published_counts(

@@ -19,19 +19,23 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+#: Inputs of more splits than this (8 GB at Spark's default split size) are never shuffled to spread them.
+SPREAD_MAX_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
+    """Spread the rows of a small input over all cores when it has fewer splits than cores.
 
     A table stored as one small file is read by one task, which would then do all
-    the per-row work of a map-only job alone. Large tables have many splits and are
-    returned unchanged, so at scale this adds no shuffle.
+    the per-row work of a map-only job alone. An input of many splits is returned
+    unchanged however many cores there are, so at scale this adds no shuffle.
     """
     try:
         cores = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
     except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits < min(cores, SPREAD_MAX_SPLITS) else df
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:

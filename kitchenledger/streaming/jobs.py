@@ -19,7 +19,7 @@ from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans import cleaning, ingredients, loyalty
 from kitchenledger.plans.cleaning import TRIP_COLUMNS, clean_order_lines, clean_trips, quarantined_trips
 from kitchenledger.schemas import CUSTOMER_ORDERS, DINER_PURCHASES, RUNNER_ORDERS, TRIPS
-from kitchenledger.session import scratch_path
+from kitchenledger.session import dataset_path
 from kitchenledger.sources.tables import read_table, table_path
 from kitchenledger.streaming.sinks import append_to_files, latest_values, run_to_end, stream_source, upsert_changes
 
@@ -212,34 +212,34 @@ def _latest(spark: SparkSession, out_root: str, name: str, keys, values, schema:
         raise
 
 
-# Jobs streaming the raw tables under a root folder into a fresh output folder.
+# Jobs streaming the raw tables under a root folder; each resumes from its own output folder.
 
 
 def stream_clean_trips_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_clean_trips(spark, table_path(root, "runner_orders"), scratch_path(spark, "stream-clean-trips"))
+    return stream_clean_trips(spark, table_path(root, "runner_orders"), dataset_path(spark, "stream-clean-trips", root))
 
 
 def stream_dispatch_dedup_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_dispatch_dedup(spark, table_path(root, "runner_orders"), scratch_path(spark, "stream-dedup"))
+    return stream_dispatch_dedup(spark, table_path(root, "runner_orders"), dataset_path(spark, "stream-dedup", root))
 
 
 def stream_hourly_line_volume_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_hourly_line_volume(spark, table_path(root, "customer_orders"), scratch_path(spark, "stream-hourly"))
+    return stream_hourly_line_volume(spark, table_path(root, "customer_orders"), dataset_path(spark, "stream-hourly", root))
 
 
 def stream_runner_success_job(spark: SparkSession, root: str) -> DataFrame:
-    return stream_runner_success(spark, table_path(root, "runner_orders"), scratch_path(spark, "stream-success"))
+    return stream_runner_success(spark, table_path(root, "runner_orders"), dataset_path(spark, "stream-success", root))
 
 
 def stream_customer_spend_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_customer_spend(
-        spark, table_path(root, "diner_purchases"), read_table(spark, root, "menu"), scratch_path(spark, "stream-spend")
+        spark, table_path(root, "diner_purchases"), read_table(spark, root, "menu"), dataset_path(spark, "stream-spend", root)
     )
 
 
 def stream_points_balance_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_points_balance(
-        spark, table_path(root, "diner_purchases"), read_table(spark, root, "menu"), scratch_path(spark, "stream-points")
+        spark, table_path(root, "diner_purchases"), read_table(spark, root, "menu"), dataset_path(spark, "stream-points", root)
     )
 
 
@@ -248,7 +248,7 @@ def stream_extra_counts_job(spark: SparkSession, root: str) -> DataFrame:
         spark,
         table_path(root, "customer_orders"),
         read_table(spark, root, "pizza_toppings"),
-        scratch_path(spark, "stream-extras"),
+        dataset_path(spark, "stream-extras", root),
     )
 
 

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from kitchenledger.session import DEFAULT_CONF
+
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+
 
 def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows of the Parquet files arriving under ``path``.
@@ -29,6 +33,8 @@ def stream_source(spark: SparkSession, path: str, schema: StructType, max_files_
     written as a one-letter glob class so that a single file is accepted too (a
     plain file path is rejected as a partition base path).
     """
+    # State such as the records seen outgrows memory, so it is kept on disk in any session.
+    spark.conf.set(STATE_STORE_CONF, DEFAULT_CONF[STATE_STORE_CONF])
     pattern = path.rstrip("/")
     pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     reader = spark.readStream.schema(schema)

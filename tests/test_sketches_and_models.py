@@ -123,10 +123,25 @@ def test_cancellation_model_is_calibrated_on_held_out_orders(spark):
     stats = scored.agg(F.avg("cancel_probability"), F.avg(F.col("cancelled").cast("double")), F.count("*")).first()
     assert stats[2] > 1000
     assert abs(stats[0] - stats[1]) < 0.03
-    auc = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="label").evaluate(
-        scored.withColumn("label", F.col("cancelled").cast("double"))
+    undispatched = t.customer_orders.select("order_id").distinct().join(t.runner_orders, "order_id", "left_anti")
+    waiting = scored.where("cancelled IS NULL AND cancel_probability BETWEEN 0 AND 1").select("order_id")
+    assert undispatched.count() > 0
+    assert waiting.exceptAll(undispatched).count() == 0 and undispatched.exceptAll(waiting).count() == 0
+
+
+def test_cancellation_model_learns_a_pattern(spark):
+    # Made-up orders: those placed at 23:00 are cancelled, but for one in ten, and no others.
+    orders = spark.range(3000).select(
+        F.col("id").alias("order_id"), F.col("id").alias("customer_id"), F.lit(1).cast("long").alias("pizza_id"),
+        F.lit(None).cast("string").alias("exclusions"), F.lit(None).cast("string").alias("extras"),
+        F.expr("TIMESTAMP_NTZ'2024-01-01 20:00:00' + make_dt_interval(CAST(id DIV 4 AS INT), CAST(id % 4 AS INT))").alias("order_time"),
     )
-    assert auc > 0.4
+    trips = orders.select(
+        "order_id", F.when((F.col("order_id") % 4 == 3) & (F.col("order_id") % 10 != 1), "Customer Cancellation").alias("cancellation")
+    )
+    scored = models.cancellation_risk_model(orders, trips).withColumn("label", F.col("cancelled").cast("double"))
+    auc = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="label").evaluate(scored)
+    assert auc > 0.9
 
 
 def test_demand_forecast_on_a_held_out_week(spark):

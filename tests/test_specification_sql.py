@@ -17,6 +17,8 @@ MODULES = [
     "kitchenledger.plans.mining",
     "kitchenledger.plans.models",
     "kitchenledger.plans.runs",
+    "kitchenledger.plans.customers",
+    "kitchenledger.plans.service",
     "kitchenledger.streaming.jobs",
 ]
 #: Whole-domain runs repeat the other queries; they are checked on one data size.

@@ -33,6 +33,9 @@ from kitchenledger.session import checkpoint_root
 #: Matchers index the open stretches in smaller shards than those in which entries meet.
 SHARDS_PER_BUCKET = 8
 
+#: Packed bytes that may be sent to every task; a long text can have very many spans.
+BROADCAST_MAX_BYTES = 128 << 20
+
 _LOW = np.uint64((1 << 32) - 1)
 _ENTRY = np.dtype([("anchor", "u8"), ("digest", "u8"), ("start", "u4"), ("doc", "u4"), ("strings", "u1")])
 _SPAN = np.dtype([("start", "u4"), ("end", "u4")])
@@ -45,6 +48,12 @@ Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Matcher = Callable[[np.ndarray, np.ndarray, list[np.ndarray], int], list[np.ndarray]]
 
 
+def _broadcast_if_light(df: DataFrame, packed: str) -> DataFrame:
+    """``df`` marked for broadcast when both its rows and the bytes of ``packed`` are few."""
+    size = df.agg(F.sum(F.length(packed))).first()[0] or 0
+    return broadcast_if_small(df) if size <= BROADCAST_MAX_BYTES else df
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The least of each ``width`` neighbouring values."""
     size = 1
@@ -213,7 +222,7 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
         out = pa.table({"doc_id": rows.column("doc_id"), "tie": rows.column("tie"), "spans": pa.array(spans, pa.binary())})
         return out.filter(pa.array([len(x) > 0 for x in spans]))
 
-    asked = broadcast_if_small(settled.where(F.length("open") > 0).select("doc_id", "tie", "open"))
+    asked = _broadcast_if_light(settled.where(F.length("open") > 0).select("doc_id", "tie", "open"), "open")
     fetched = map_texts(
         docs.join(asked, ["doc_id", "tie"]).select("doc_id", "text", "tie", "open"), fetch,
         "anchor long, start long, doc_id long, tie long, units binary",
@@ -262,7 +271,7 @@ def _map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, object]],
 
 def with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """All documents with their repeated spans, NULL for none."""
-    return docs.join(broadcast_if_small(spans), ["doc_id", "tie"], "left").select("doc_id", "text", "spans")
+    return docs.join(_broadcast_if_light(spans, "spans"), ["doc_id", "tie"], "left").select("doc_id", "text", "spans")
 
 
 def spans_of(packed: bytes | None) -> np.ndarray:

@@ -145,13 +145,14 @@ def validate_diner_inputs(menu: DataFrame, diner_purchases: DataFrame, members:
     counts), which also gives the distinct buyers; members reduce to one row per
     distinct row with its copies.
     """
+    checkpoint_root(diner_purchases.sparkSession)
     odd_customer = F.col("customer_id").rlike(r"^\s|\s$") | (F.col("customer_id") != F.upper("customer_id"))
     known = broadcast_if_small(menu.select("product_id", F.lit(True).alias("_known")), bound_by=menu)
     buyers = (
         diner_purchases.join(known, "product_id", "left")
         .groupBy("customer_id")
         .agg(F.count_if(F.col("_known").isNull()).alias("_unknown"), F.count_if(odd_customer).alias("_odd"))
-    )
+    ).checkpoint()
     purchase_totals = buyers.agg(
         F.sum("_unknown").alias("purchase_unknown_product"), F.sum("_odd").alias("purchase_odd_customer")
     )

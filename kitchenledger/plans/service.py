@@ -66,6 +66,15 @@ def quote_outcomes(journeys: DataFrame) -> DataFrame:
     )
 
 
+def late_deliveries(times: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Orders that took longer from ``order_time`` to ``delivered_at`` than quoted, and by how many minutes."""
+    quoted = quotes.groupBy("order_id").agg(F.min("quoted_minutes").alias("quoted_minutes"))
+    late = _minutes("order_time", "delivered_at") - F.col("quoted_minutes")
+    return times.join(quoted, "order_id").withColumn("minutes_late", late).where("minutes_late > 0").select(
+        "order_id", "order_time", "delivered_at", "quoted_minutes", "minutes_late"
+    )
+
+
 def _shift_spans(shifts: DataFrame) -> DataFrame:
     return shifts.select("runner_id", _micros("login_time").alias("_from"), _micros("logout_time").alias("_to"))
 

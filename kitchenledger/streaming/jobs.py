@@ -16,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from kitchenledger.functions.cleaning import id_list
 from kitchenledger.functions.timeparts import hour_start
 from kitchenledger.operators.sizing import broadcast_if_small
-from kitchenledger.plans import cleaning, ingredients, loyalty
+from kitchenledger.plans import cleaning, ingredients, loyalty, service
 from kitchenledger.plans.cleaning import TRIP_COLUMNS, clean_order_lines, clean_trips, quarantined_trips
-from kitchenledger.schemas import CUSTOMER_ORDERS, DINER_PURCHASES, RUNNER_ORDERS, TRIPS
+from kitchenledger.schemas import CUSTOMER_ORDERS, DINER_PURCHASES, ORDER_DROPOFFS, RUNNER_ORDERS, TRIPS
 from kitchenledger.session import dataset_path
 from kitchenledger.sources.tables import read_table, table_path
 from kitchenledger.streaming.sinks import append_to_files, latest_values, run_to_end, stream_source, upsert_changes
@@ -202,6 +202,39 @@ def stream_extra_counts(spark: SparkSession, source: str, pizza_toppings: DataFr
                    "topping_name string, added_extra bigint")
 
 
+def start_order_times(
+    spark: SparkSession,
+    orders_source: str,
+    dropoffs_source: str,
+    out_root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
+    """Each order's earliest order and drop-off time so far.
+
+    Both streams feed one aggregate instead of being joined, so an order's rows may
+    arrive in any order and any time apart, and its state stays a single row.
+    """
+    lines = stream_source(spark, orders_source, CUSTOMER_ORDERS, max_files_per_trigger).select("order_id", "order_time")
+    dropoffs = stream_source(spark, dropoffs_source, ORDER_DROPOFFS, max_files_per_trigger).select("order_id", "delivered_at")
+    times = lines.unionByName(dropoffs, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("order_time").alias("order_time"), F.min("delivered_at").alias("delivered_at")
+    )
+    path, ck = _paths(out_root, "order_times")
+    return [upsert_changes(times, path, ck, available_now, interval)]
+
+
+def stream_late_deliveries(
+    spark: SparkSession, orders_source: str, dropoffs_source: str, order_quotes: DataFrame, out_root: str
+) -> DataFrame:
+    """Orders delivered later than quoted, corrected as earlier times arrive."""
+    run_to_end(*start_order_times(spark, orders_source, dropoffs_source, out_root))
+    times = _latest(spark, out_root, "order_times", ["order_id"], ["order_time", "delivered_at"],
+                    "order_id bigint, order_time timestamp_ntz, delivered_at timestamp_ntz")
+    return service.late_deliveries(times, order_quotes)
+
+
 def _latest(spark: SparkSession, out_root: str, name: str, keys, values, schema: str) -> DataFrame:
     path = _paths(out_root, name)[0]
     try:
@@ -252,6 +285,16 @@ def stream_extra_counts_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_late_deliveries(
+        spark,
+        table_path(root, "customer_orders"),
+        table_path(root, "order_dropoffs"),
+        read_table(spark, root, "order_quotes"),
+        dataset_path(spark, "stream-late", root),
+    )
+
+
 # Specification SQL (DuckDB dialect): once the whole table has streamed, each result
 # equals the batch answer.
 
@@ -266,4 +309,6 @@ FROM trips GROUP BY runner_id"""
 STREAM_CUSTOMER_SPEND_SQL = loyalty.CUSTOMER_SPEND_SQL
 STREAM_POINTS_BALANCE_SQL = loyalty.LOYALTY_POINTS_SQL
 STREAM_EXTRA_COUNTS_SQL = ingredients.EXTRA_COUNTS_SQL
-
+STREAM_LATE_DELIVERIES_SQL = f"""
+SELECT order_id, order_time, delivered_at, quoted_minutes, door_to_door_minutes - quoted_minutes AS minutes_late
+FROM ({service.ORDER_JOURNEYS_SQL}) WHERE late"""

@@ -1,10 +1,12 @@
 """Streaming jobs fed file by file, stopped and restarted, end equal to the batch answers."""
 
+import datetime as dt
 import glob
 import os
 import shutil
 
 import pytest
+from pyspark.sql import functions as F
 
 from kitchenledger.plans import ingredients, loyalty, orders
 from kitchenledger.plans.cleaning import clean_order_lines, clean_trips
@@ -60,7 +62,6 @@ def test_hourly_volume_counts_late_lines(spark, raw, tmp_path):
         tmp_path, raw.customer_orders, lambda src, out: jobs.stream_hourly_line_volume(spark, src, out)
     )
     assert result.agg({"total_volume": "sum"}).first()[0] == orders.items_ordered(raw.customer_orders).first()[0]
-    from pyspark.sql import functions as F
     from kitchenledger.functions.timeparts import hour_start
 
     expected = raw.customer_orders.groupBy(hour_start(F.col("order_time")).alias("hour_start")).count()
@@ -90,6 +91,26 @@ def orders_success(raw):
     return runner_success_rate(clean_trips(raw.runner_orders))
 
 
+def test_late_deliveries_are_corrected_as_rows_arrive(spark, tmp_path):
+    # Made-up orders: 1 looks late until an earlier drop-off arrives, 2 is dropped off before its
+    # order arrives, 3 turns late with an earlier order time, 4 has no quote.
+    orders_in, dropoffs_in, out = (str(tmp_path / n) for n in ("orders", "dropoffs", "out"))
+    quotes = spark.createDataFrame([(1, 30), (2, 30), (3, 30), (4, None)], "order_id long, quoted_minutes int")
+
+    def arrive(orders, dropoffs):
+        moment = lambda rows: [(i, dt.datetime(2024, 5, 1, 12, m)) for i, m in rows]
+        lines = spark.createDataFrame(moment(orders), "order_id long, order_time timestamp_ntz")
+        for name, field in (("customer_id", "long"), ("pizza_id", "long"), ("exclusions", "string"), ("extras", "string")):
+            lines = lines.withColumn(name, F.lit(None).cast(field))
+        lines.write.mode("append").parquet(orders_in)
+        spark.createDataFrame(moment(dropoffs), "order_id long, delivered_at timestamp_ntz").write.mode("append").parquet(dropoffs_in)
+        late = jobs.stream_late_deliveries(spark, orders_in, dropoffs_in, quotes, out)
+        return sorted((r.order_id, r.minutes_late) for r in late.collect())
+
+    assert arrive([(1, 0), (3, 20), (4, 0)], [(1, 40), (2, 50), (3, 45), (4, 59)]) == [(1, 10.0)]
+    assert arrive([(2, 5), (2, 9), (3, 10)], [(1, 30), (1, 40)]) == [(2, 15.0), (3, 5.0)]
+
+
 def test_changelog_ignores_replays_and_uncommitted_attempts(spark, tmp_path):
     from kitchenledger.streaming.sinks import latest_values
 

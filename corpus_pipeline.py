@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, root)``: ``docs`` is what the stage before kept,
 with the columns of ``documents``, and ``root`` the folder of tables that holds the labels
-and the benchmark. All but the last return documents again; the last returns the mix.
+and the benchmark. All but the last return documents again; the last writes the mix
+and returns what it takes of each document.
 """
 
 from __future__ import annotations
@@ -53,8 +54,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """How much of each remaining document goes into the training mix."""
-    return mix_sources(docs)
+    """Write the training mix to the shared folder; how much of each remaining document goes into it."""
+    return mix_sources(docs, path=scratch_path(spark, "corpus", "mix"))
 
 
 STAGES = [

@@ -3,9 +3,9 @@
 Each source's documents are laid end to end and cut into blocks. A source's target
 says how many block slots it fills in the mix; the slots are thrown into output shards
 at random, so every shard draws its source counts multinomially while the totals stay
-on target. A pseudorandom permutation of the source's block numbers says which block
-fills a slot, and slots and blocks then meet by number. A source that is wanted more
-than once over is gone through again only after all its blocks were used.
+on target. A pseudorandom permutation of the source's block numbers says which slot a
+block fills, so each document finds the slots of its words by itself. A source that is
+wanted more than once over is gone through again only after all its blocks were used.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.text import WORD, read_documents
-from kitchenledger.operators.sizing import broadcast_if_small
-from kitchenledger.session import checkpoint_root
+from kitchenledger.session import scratch_path
 
 #: Weights of the sources in the order of their names, repeating; NULL comes last.
 WEIGHTS = (3, 1, 2)
@@ -28,8 +27,8 @@ SHARD_BLOCKS = 4096
 
 #: A source's documents are laid end to end in so many independent stretches.
 STRETCHES = 1024
-#: Slots that one row expands to at a time.
-_SPAN = 10_000
+#: A word with the white space before it.
+_SPACED_WORD = r"[\x20\x09-\x0D]*+" + WORD
 #: A prime larger than any number of blocks is coprime to it, so multiplying by it permutes them.
 _PRIME = 2305843009213693951
 
@@ -67,80 +66,117 @@ def _permuted(number: Column, count: Column, shift: Column) -> Column:
     return F.pmod(wide, count.cast("decimal(18,0)")).cast("long")
 
 
-def mix_slots(targets: DataFrame, seed: int = 11) -> DataFrame:
-    """The mix as slots: ``shard``, ``source_key``, the ``block`` that fills the slot, and the ``words`` it takes of it."""
+def _source_key(source: Column) -> Column:
+    """The source as a join key that is never NULL."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def _slots(seed: int) -> Column:
+    """The slots that a row's ``block`` fills, one for each time that it is used: ``shard``, ``slot``, and the ``words`` taken of it."""
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    rounds = targets.where("source_size > 0").select(
-        "source_key", blocks.alias("blocks"), "target", "source_size", F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1))).alias("round")
-    )
-    # What a round takes: the whole source, or what the rounds before it left of the target.
-    wanted = F.round(F.least(F.col("source_size").cast("double"), F.col("target") - F.col("round") * F.col("source_size"))).cast("long")
-    rounds = rounds.withColumn("wanted", wanted).where("wanted > 0")
-    slots = F.least(F.col("blocks"), F.ceil(F.col("wanted") / BLOCK_WORDS))
-    spans = rounds.withColumn("slots", F.when(F.col("wanted") >= F.col("source_size"), F.col("blocks")).otherwise(slots)).withColumn(
-        "span", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / _SPAN)))
-    )
-    last = F.least(F.col("slots"), (F.col("span") + 1) * _SPAN) - 1
-    each = spans.repartition("source_key", "round", "span").withColumn("slot", F.explode(F.sequence(F.col("span") * _SPAN, last)))
-    shards = F.greatest(F.lit(1).cast("long"), F.ceil(F.col("all_slots") / SHARD_BLOCKS))
-    total = spans.where("span = 0").agg(F.coalesce(F.sum("slots"), F.lit(0)).alias("all_slots"))
-    whole = F.col("wanted") >= F.col("source_size")
     # The last block may be short. It is used last, so that a round takes exactly what it should.
-    full = F.greatest(F.lit(1).cast("long"), F.col("blocks") - 1)
-    block = _permuted(F.col("slot"), full, F.xxhash64("source_key", "round", F.lit(seed)))
-    return each.withColumn("all_slots", total.scalar()).select(
-        F.pmod(F.xxhash64("source_key", "round", "slot", F.lit(seed)), shards).alias("shard"),
-        "source_key",
-        F.when(F.col("slot") == F.col("blocks") - 1, F.col("slot")).otherwise(block).alias("block"),
-        F.when(whole, BLOCK_WORDS).otherwise(F.least(F.lit(BLOCK_WORDS), F.col("wanted") - F.col("slot") * BLOCK_WORDS)).alias("words"),
-    )
+    full = F.greatest(F.lit(1).cast("long"), blocks - 1)
 
+    def fill(turn: int) -> Column:
+        # What a round takes: the whole source, or what the rounds before it left of the target.
+        wanted = F.round(F.least(F.col("source_size").cast("double"), F.col("target") - turn * F.col("source_size"))).cast("long")
+        key = [F.col("source_key"), F.lit(turn)]
+        place = F.when(F.col("block") == blocks - 1, F.col("block")).otherwise(_permuted(F.col("block"), full, F.xxhash64(*key, F.lit(seed))))
+        number = F.xxhash64(*key, place, F.lit(seed))
+        words = F.least(F.lit(BLOCK_WORDS).cast("long"), wanted - place * BLOCK_WORDS)
+        words = F.when(wanted >= F.col("source_size"), F.lit(BLOCK_WORDS).cast("long")).otherwise(words)
+        return F.struct(F.pmod(number, F.col("shards")).alias("shard"), number.alias("slot"), words.alias("words"))
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """How many words of each document the mix takes, repeats counted.
+    return F.filter(F.array(*map(fill, range(MAX_REPEATS))), lambda slot: slot["words"] > 0)
 
-    NULL texts have size 0 and give nothing; repeated rows are separate documents. An
-    empty table gives an empty result. The sizes are saved once in the shared folder, as
-    both the targets and the blocks need them.
-    """
-    checkpoint_root(docs.sparkSession)
+
+def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
+    """The documents with their number of words, and the stretch of their source in which they lie."""
     sized = docs.select(
         F.col(id_col).alias("doc_id"),
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(text_col).alias("tie"),
+        F.col(text_col).cast("string").alias("text"),
     )
-    sized = sized.withColumn("source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")))
-    sized = sized.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(STRETCHES))).checkpoint()
+    return sized.withColumn("source_key", _source_key(F.col("source"))).withColumn("stretch", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(STRETCHES)))
+
+
+def _placed(sized: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The documents with ``first``, the place of their first word among all words of their source."""
+    in_stretch = Window.partitionBy("source_key", "stretch").orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("size").over(in_stretch), F.lit(0))
+    return sized.withColumn("before", before).join(stretches, ["source_key", "stretch"]).withColumn("first", F.col("begin") + F.col("before"))
 
+
+def _stretches(sized: DataFrame) -> DataFrame:
+    """Where each stretch begins in its source, with the source's size and target and the number of output shards."""
     stretches = sized.groupBy("source", "source_key", "stretch").agg(F.sum("size").alias("stretch_size"))
     earlier = Window.partitionBy("source_key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    begins = stretches.withColumn("begin", F.coalesce(F.sum("stretch_size").over(earlier), F.lit(0)))
-    totals = stretches.groupBy("source", "source_key").agg(F.sum("stretch_size").alias("source_size"))
-    targets = source_targets(totals.select("source", "source_size")).withColumn(
-        "source_key", F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    ).drop("source").checkpoint()
-
-    in_stretch = Window.partitionBy("source_key", "stretch").orderBy("doc_id", "tie")
-    placed = (
-        sized.withColumn("place", F.row_number().over(in_stretch))
-        .withColumn("before", F.coalesce(F.sum("size").over(in_stretch.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-        .join(begins.select("source_key", "stretch", "begin"), ["source_key", "stretch"])
-        .withColumn("first", F.col("begin") + F.col("before"))
+    begins = stretches.select("source_key", "stretch", F.coalesce(F.sum("stretch_size").over(earlier), F.lit(0)).alias("begin"))
+    targets = source_targets(stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size"))).checkpoint()
+    shards = F.greatest(F.lit(1).cast("long"), F.ceil(F.sum("target") / (BLOCK_WORDS * SHARD_BLOCKS)))
+    total = targets.agg(F.coalesce(shards, F.lit(1)).alias("shards"))
+    keyed = targets.select(_source_key(F.col("source")).alias("source_key"), "source_size", "target")
+    return begins.join(keyed, "source_key").withColumn("shards", total.scalar()).checkpoint()
+
+
+def _blocks(placed: DataFrame, seed: int) -> DataFrame:
+    """The mix, one row for each part of a document in a slot."""
+    end = F.col("first") + F.col("size")
+    numbers = F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
+
+    def part(block: Column, words: Column) -> Column:
+        start = F.greatest(F.col("first"), block * BLOCK_WORDS) - F.col("first")
+        stop = F.least(end, (block + 1) * BLOCK_WORDS) - F.col("first")
+        text = F.array_join(F.transform(F.sequence(start, stop - 1), lambda i: F.get(words, i.cast("int"))), "")
+        return F.struct(block.alias("block"), start.alias("first_word"), (stop - start).alias("part_words"), text.alias("part"))
+
+    # The one-element array binds the words to a name, so that they are split once.
+    split = F.array(F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)))
+    parts = F.get(F.transform(split, lambda words: F.transform(numbers, lambda block: part(block, words))), F.lit(0))
+    source = ["source", "source_key", "source_size", "target", "shards", "doc_id", "first"]
+    used = placed.where("size > 0").select(*source, F.inline(parts)).select("*", F.inline(_slots(seed)))
+    # A slot may take only the beginning of its block.
+    given = F.least(F.col("part_words"), F.col("words") - (F.col("first") + F.col("first_word") - F.col("block") * BLOCK_WORDS))
+    cut = F.array_join(F.slice(F.regexp_extract_all("part", F.lit(_SPACED_WORD), F.lit(0)), F.lit(1), F.col("n_words").cast("int")), "")
+    return used.withColumn("n_words", given).where("n_words > 0").select(
+        "shard", "slot", "source", "doc_id", F.col("first").alias("doc_start"), "first_word", "n_words",
+        F.when(F.col("n_words") < F.col("part_words"), cut).otherwise(F.col("part")).alias("text"),
     )
-    covered = F.sequence(F.floor(F.col("first") / BLOCK_WORDS), F.floor((F.col("first") + F.col("size") - 1) / BLOCK_WORDS))
-    parts = placed.where("size > 0").withColumn("block", F.explode(covered))
-    # A document gives a slot those of its words that lie within the slot's part of the block.
-    start = F.col("block") * BLOCK_WORDS
-    given = F.least(F.col("first") + F.col("size"), start + F.col("words")) - F.greatest(F.col("first"), start)
-    row = ["source_key", "stretch", "place"]
-    # Spark guesses the slots' size from the few rows that they expand from, and would broadcast them.
+
+
+def mix_sources(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", path: str | None = None, seed: int = 11
+) -> DataFrame:
+    """Write the mix and return how many words of each document it takes, repeats counted.
+
+    It goes to the new folder ``path``, by default one under ``kitchenledger/mix`` in the shared folder.
+
+    The mix has a row for each part of a document in a slot: ``shard``, ``slot`` (a random
+    number), ``source``, ``doc_id``, ``doc_start`` (the document's place in its source, in
+    words), ``first_word`` and ``n_words`` of the part, and its ``text`` with the white
+    space before each word. Files are in order of shard, slot and place, so a slot's block
+    is its rows' texts in order.
+
+    NULL texts have size 0 and give nothing; repeated rows are separate documents. An
+    empty table gives an empty result.
+    """
+    spark = docs.sparkSession
+    path = path or scratch_path(spark, "mix")
+    texts = _sized(docs, id_col, text_col, source_col)
+    sized = texts.drop("text").checkpoint()
+    stretches = _stretches(sized)
+    order = ["shard", "slot", "source", "doc_start"]
+    _blocks(_placed(texts, stretches), seed).repartitionByRange("shard", "slot").sortWithinPartitions(*order).write.parquet(path)
+
     taken = (
-        parts.select(*row, "block", "first", "size").join(mix_slots(targets).hint("merge"), ["source_key", "block"])
-        .groupBy(*row).agg(F.sum(F.greatest(given, F.lit(0))).alias("taken"))
+        spark.read.parquet(path).groupBy(_source_key(F.col("source")).alias("source_key"), F.col("doc_start").alias("first"))
+        .agg(F.sum("n_words").alias("taken")).withColumn("has_words", F.lit(True))
     )
+    # A document without words begins where the next one does.
     return (
-        placed.select(*row, "doc_id", "size").join(taken, row, "left").join(broadcast_if_small(targets), "source_key")
+        _placed(sized, stretches).withColumn("has_words", F.col("size") > 0).join(taken, ["source_key", "first", "has_words"], "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 

@@ -77,6 +77,22 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
+def test_mix_holds_the_text_of_its_blocks(spark, tmp_path):
+    docs = [(i, "\n".join(sentence(random.Random(i), 7) for _ in range(1 + i * 9 % 250))) for i in range(40)]
+    taken = {r.doc_id: r.taken for r in mix_sources(documents(spark, docs), path=str(tmp_path / "mix")).collect()}
+    parts, slots, held = spark.read.parquet(str(tmp_path / "mix")).collect(), {}, dict(docs)
+    for p in parts:
+        slots.setdefault((p.shard, p.slot, p.source), []).append(p)
+        assert words(p.text) == words(held[p.doc_id])[p.first_word : p.first_word + p.n_words] and p.text in held[p.doc_id]
+    assert {i: sum(p.n_words for p in parts if p.doc_id == i) for i in held} == taken
+    sizes = [sum(p.n_words for p in own) for own in slots.values()]
+    # Each source ends its rounds with at most one short block each.
+    assert max(sizes) == 512 and sum(n < 512 for n in sizes) <= 2 * len({p.source for p in parts})
+    for own in slots.values():
+        own.sort(key=lambda p: p.doc_start)
+        assert all(a.doc_start + a.first_word + a.n_words == b.doc_start + b.first_word for a, b in zip(own, own[1:]))
+
+
 def test_leaks_match_brute_force(spark):
     rng, docs = random.Random(8), texts()
     items = [(1, " ".join(words(docs[25][1])[25:45])), (2, "Short one"), (3, None), (4, sentence(rng, 30)), (5, docs[3][1])]

@@ -13,6 +13,11 @@ covers it also occurs in a document with a smaller id. The search has three step
 3. For those alone the units themselves are sent, by anchor, to a ``matcher``, which
    indexes them and says which strings occur in smaller documents.
 
+An anchor that is open in very many contexts, such as a line that a third of all
+documents share, would fill one index with a stretch of each. The strings around such an
+anchor are told apart by their hashes instead: the smallest document of each is found by
+an aggregate, which no single task has to hold.
+
 Entries of equal contexts are combined before they are sent, so a passage that very many
 documents share arrives once from each part of the input.
 """
@@ -33,6 +38,9 @@ from kitchenledger.session import checkpoint_root
 #: Matchers index the open stretches in smaller shards than those in which entries meet.
 SHARDS_PER_BUCKET = 8
 
+#: Open contexts of one anchor that a matcher indexes at most.
+MAX_STRETCHES = 1000
+
 #: Packed bytes that may be sent to every task; a long text can have very many spans.
 BROADCAST_MAX_BYTES = 128 << 20
 
@@ -161,21 +169,22 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
             group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(left))))
             several = np.minimum.reduceat(ids[left], first) < np.maximum.reduceat(ids[left], first)
             left = left[several[group]]
-        return _packed(keys, found, np.flatnonzero(covered), left, length, buckets)
+        _, group, count = np.unique(found["anchor"][left], return_inverse=True, return_counts=True)
+        many = count[group] > MAX_STRETCHES
+        return _packed(keys, found, (np.flatnonzero(covered), left[~many], left[many]), length, buckets)
 
     def gather(rows: pa.Table) -> pa.Table:
-        keys, spans, open_, shift = [], [], [], 0
-        for k, s, o in zip(*(rows.column(n).to_pylist() for n in ("keys", "spans", "open"))):
-            k, s, o = np.frombuffer(k, dtype=_KEY), np.frombuffer(s, dtype=_OPEN).copy(), np.frombuffer(o, dtype=_OPEN).copy()
-            s["doc"] += shift
-            o["doc"] += shift
+        keys, sides, shift = [], ([], [], []), 0
+        for k, *packed in zip(*(rows.column(n).to_pylist() for n in ("keys", "spans", "open", "crowded"))):
+            k = np.frombuffer(k, dtype=_KEY)
+            for side, x in zip(sides, packed):
+                side.append(np.frombuffer(x, dtype=_OPEN).copy())
+                side[-1]["doc"] += shift
             shift += len(k)
             keys.append(k)
-            spans.append(s)
-            open_.append(o)
         keys, number = np.unique(np.concatenate(keys), return_inverse=True)
         packed = []
-        for rows_, kind in ((np.concatenate(spans), _SPAN), (np.concatenate(open_), _OPEN)):
+        for rows_, kind in zip(map(np.concatenate, sides), (_SPAN, _OPEN, _OPEN)):
             doc = number[rows_["doc"]]
             order = np.argsort(doc, kind="stable")
             out = np.zeros(len(rows_), dtype=kind)
@@ -187,11 +196,12 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
             "doc_id": keys["doc_id"].copy(), "tie": keys["tie"].copy(),
             "spans": pa.array([merge_spans(x).tobytes() for x in packed[0]], pa.binary()),
             "open": pa.array([x.tobytes() for x in packed[1]], pa.binary()),
+            "crowded": pa.array([x.tobytes() for x in packed[2]], pa.binary()),
         })
 
     entries = map_texts(docs.select("doc_id", "text", "tie"), reduce, "bucket int, entries binary, keys binary")
-    met = entries.groupBy("bucket").applyInArrow(meet, "target int, keys binary, spans binary, open binary")
-    settled = met.groupBy("target").applyInArrow(gather, "doc_id long, tie long, spans binary, open binary").checkpoint()
+    met = entries.groupBy("bucket").applyInArrow(meet, "target int, keys binary, spans binary, open binary, crowded binary")
+    settled = met.groupBy("target").applyInArrow(gather, "doc_id long, tie long, spans binary, open binary, crowded binary").checkpoint()
 
     def fetch(part: pa.RecordBatch) -> dict[str, object]:
         values, bounds = units(part.column(1))
@@ -229,7 +239,11 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     )
     shard = F.pmod(F.col("anchor"), F.lit(buckets * SHARDS_PER_BUCKET))
     resolved = fetched.groupBy(shard.alias("shard")).applyInArrow(resolve, "doc_id long, tie long, spans binary")
-    every = settled.select("doc_id", "tie", "spans").unionByName(resolved).where(F.length("spans") > 0)
+    every = settled.select("doc_id", "tie", "spans").unionByName(resolved)
+    crowded = settled.where(F.length("crowded") > 0).select("doc_id", "tie", "crowded")
+    if not crowded.isEmpty():
+        every = every.unionByName(_repeated_by_hash(docs, crowded, units, length))
+    every = every.where(F.length("spans") > 0)
     every = every.groupBy("doc_id", "tie").agg(F.collect_list("spans").alias("spans"), F.lit(None).cast("array<binary>").alias("open"))
 
     def join_up(part: pa.RecordBatch) -> dict[str, object]:
@@ -239,12 +253,40 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     return _map_rows(every, join_up, "doc_id long, tie long, spans binary").checkpoint()
 
 
-def _packed(keys: np.ndarray, found: np.ndarray, covered: np.ndarray, left: np.ndarray, length: int, targets: int) -> pa.Table:
-    """Covered spans and open contexts with the documents they belong to, a row for each target of documents."""
+def _repeated_by_hash(docs: DataFrame, crowded: DataFrame, units: Units, length: int) -> DataFrame:
+    """The strings within the ``crowded`` contexts that smaller documents have there too, each as a span."""
+
+    def strings(part: pa.RecordBatch) -> dict[str, object]:
+        values, bounds = units(part.column(1))
+        row, start = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
+        for i, packed in enumerate(part.column(3).to_pylist()):
+            for _, begin, end, _ in np.frombuffer(packed, dtype=_OPEN).tolist():
+                start.append(np.arange(begin, end - length + 1))
+                row.append(np.full(len(start[-1]), i))
+        row, start = np.concatenate(row), np.concatenate(start)
+        at = bounds[row] + start
+        hashes = RangeHash(values, seed=2)(at, at + length).view(np.int64)
+        return {"string": hashes, "doc_id": part.column(0).take(pa.array(row)), "tie": part.column(2).take(pa.array(row)), "start": start}
+
+    def as_spans(part: pa.RecordBatch) -> dict[str, object]:
+        spans = np.zeros(len(part), dtype=_SPAN)
+        spans["start"] = part.column(2).to_numpy()
+        spans["end"] = spans["start"] + length
+        return {"doc_id": part.column(0), "tie": part.column(1), "spans": pa.array([x.tobytes() for x in spans], pa.binary())}
+
+    asked = docs.join(_broadcast_if_light(crowded, "crowded"), ["doc_id", "tie"]).select("doc_id", "text", "tie", "crowded")
+    found = map_texts(asked, strings, "string long, doc_id long, tie long, start long").checkpoint()
+    least = found.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")).where("least < greatest").checkpoint()
+    again = found.join(broadcast_if_small(least), "string").where("doc_id > least").select("doc_id", "tie", "start")
+    return _map_rows(again, as_spans, "doc_id long, tie long, spans binary")
+
+
+def _packed(keys: np.ndarray, found: np.ndarray, kinds: tuple[np.ndarray, ...], length: int, targets: int) -> pa.Table:
+    """Covered, open and crowded contexts with the documents they belong to, a row for each target of documents."""
     target = (keys["tie"].view(np.uint64) % np.uint64(targets)).astype(np.int32)
-    out: dict[str, list] = {"target": [], "keys": [], "spans": [], "open": []}
+    out: dict[str, list] = {"target": [], "keys": [], "spans": [], "open": [], "crowded": []}
     sides = []
-    for rows in (covered, left):
+    for rows in kinds:
         rows = rows[np.argsort(target[found["doc"][rows]], kind="stable")]
         side = np.zeros(len(rows), dtype=_OPEN)
         side["anchor"], side["start"], side["doc"] = found["anchor"][rows], found["start"][rows], found["doc"][rows]
@@ -254,8 +296,9 @@ def _packed(keys: np.ndarray, found: np.ndarray, covered: np.ndarray, left: np.n
         own = [side[cuts[t] : cuts[t + 1]].copy() for side, cuts in sides]
         used, doc = np.unique(np.concatenate([x["doc"] for x in own]), return_inverse=True)
         if len(used):
-            own[0]["doc"], own[1]["doc"] = doc[: len(own[0])], doc[len(own[0]) :]
-            for name, value in zip(out, (t, keys[used].tobytes(), own[0].tobytes(), own[1].tobytes())):
+            for side, numbers in zip(own, np.split(doc, np.cumsum([len(x) for x in own])[:-1])):
+                side["doc"] = numbers
+            for name, value in zip(out, (t, keys[used].tobytes(), *(x.tobytes() for x in own))):
                 out[name].append(value)
     return pa.table({n: pa.array(v, pa.int32() if n == "target" else pa.binary()) for n, v in out.items()})
 

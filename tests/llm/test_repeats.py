@@ -1,15 +1,17 @@
 """Repeated passages, repeated byte strings and similar documents against brute force."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
 
-from kitchenledger.llm.byte_index import match_bytes, remove_repeated_strings
+from kitchenledger.llm.byte_index import byte_units, match_bytes, remove_repeated_strings
 from kitchenledger.llm.components import connected_components
 from kitchenledger.llm.jaccard import similar_documents
-from kitchenledger.llm.passages import SuffixAutomaton, match_words, remove_repeated_passages, without_repeated_passages
-from tests.llm.corpus import documents, texts, words
+from kitchenledger.llm.passages import SuffixAutomaton, match_words, remove_repeated_passages, without_repeated_passages, word_units
+from kitchenledger.llm.repeats import keyed, repeated_spans, spans_of
+from tests.llm.corpus import documents, sentence, texts, words
 
 LAST = (1 << 63) - 1
 
@@ -50,6 +52,23 @@ def test_byte_strings_match_brute_force(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("units,matcher,length", [(word_units, match_words, 50), (byte_units, match_bytes, 50)])
+def test_matcher_is_spared_what_very_many_documents_share(spark, units, matcher, length):
+    rng = random.Random(9)
+    passage = sentence(rng, 60)
+    rows = [(i, f"{sentence(rng, 20)} {passage if i % 9 else passage[:200]} {sentence(rng, 20)}") for i in range(1500)]
+
+    def bounded(anchors, ids, held, size):
+        assert np.unique(anchors, return_counts=True)[1].max() <= 1000
+        return matcher(anchors, ids, held, size)
+
+    found = repeated_spans(keyed(documents(spark, rows), "doc_id", "text"), units, bounded, length, 20).collect()
+    got = {r.doc_id: spans_of(r.spans).tolist() for r in found}
+    split = words if units is word_units else str.encode
+    for (i, _), flags in zip(rows, covered([(i, split(t)) for i, t in rows], length)):
+        assert [k for k, x in enumerate(flags) if x] == [k for a, b in got.get(i, []) for k in range(a, b)]
+
+
 def test_cut_texts_keep_their_layout_and_columns(spark):
     docs = documents(spark)
     out = without_repeated_passages(docs)

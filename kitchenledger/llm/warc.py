@@ -1,18 +1,20 @@
 """Web archives: writing pages as WARC records, and reading archives that may be damaged.
 
-Records go through Spark's text writer: a record ends with two line breaks, which is the
-writer's line separator, so the files are plain WARC, land in any store that Spark can
-write to, and appear only once a task has committed. Of pages with the same payload one
+Records go through Spark's text writer, so the files land in any store that Spark can
+write to, and appear only once a task has committed. Each record is a gzip member of its
+own, so that damage to one leaves the others readable. The writer's line separator is an
+empty member, which adds nothing to what the file unpacks to. Of pages with the same payload one
 is stored in full and the others as revisits that refer to it.
 
 The reader checks every record. Where a check fails it looks for the next gzip member or
 version line that begins a valid record, goes on from there, and reports the bytes in
-between as a gap.
+between as a gap. Of a damaged gzip member, the records before the damage count.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import zlib
@@ -34,6 +36,9 @@ FILE_RECORDS = 1000
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 _MEMBER = b"\x1f\x8b\x08"
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+#: Packed bytes of a damaged member that are unpacked at a time.
+_STEP = 4096
 
 
 class Record(NamedTuple):
@@ -43,7 +48,7 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes from ``offset`` on that belong to no valid record."""
+    """Bytes from ``offset`` on that belong to no valid record, or to a damaged gzip member."""
 
     offset: int
     length: int
@@ -111,11 +116,43 @@ def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     return (content, len(data) - len(inflate.unused_data)) if inflate.eof else None
 
 
+def _unpacked(data: bytes, at: int) -> tuple[bytes, bool]:
+    """What the damaged member at ``at`` unpacks to, and whether it ends in an error rather than too early."""
+    inflate, out = zlib.decompressobj(zlib.MAX_WBITS | 16), []
+    for i in range(at, len(data), _STEP):
+        before = inflate.copy()
+        try:
+            out.append(inflate.decompress(data[i : i + _STEP]))
+        except zlib.error:
+            try:
+                for k in range(i, i + _STEP):
+                    out.append(before.decompress(data[k : k + 1]))
+            except zlib.error:
+                pass
+            return b"".join(out), True
+    return b"".join(out), False
+
+
+def _saved(data: bytes, at: int) -> list[Record]:
+    """The records of a damaged member before the one that the damage is in.
+
+    A digest covers a record's block alone. If all records look right and the member's
+    checksum does not hold, any of their headers may be wrong, and none counts.
+    """
+    content, error = _unpacked(data, at)
+    records: list[Record] = []
+    for item in read_plain(content):
+        if isinstance(item, Gap):
+            return records
+        records.append(item._replace(offset=at))
+    return [] if error else records[:-1]
+
+
 def read_archive(data: bytes) -> Iterator[Record | Gap]:
     """Records and gaps of an archive file, plain or of gzip members; offsets count bytes of the file.
 
     Records within one member share its offset. A damaged member is a gap up to the next
-    one that can be read.
+    one that can be read, and follows the records that were saved from it.
     """
     if not data.startswith(_MEMBER) and _VERSION.search(data):
         yield from read_plain(data)
@@ -130,6 +167,7 @@ def read_archive(data: bytes) -> Iterator[Record | Gap]:
             continue
         lost = at
         while not found and at < len(data):
+            yield from _saved(data, at)
             at = data.find(_MEMBER, at + 1)
             at = len(data) if at < 0 else at
             found = _member(data, at) if at < len(data) else None
@@ -154,10 +192,13 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REV
     def to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_arrays([pa.array([_page_record(**row)])], ["value"])
+                record = gzip.compress(_page_record(**row).encode("utf-8") + _END, mtime=0)
+                yield pa.RecordBatch.from_arrays([pa.array([record], pa.binary())], ["value"])
 
-    records = known.select("page_id", "url", "html", "sha1", "original").mapInArrow(to_records, "value string")
-    records.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", file_records).option("compression", "gzip").text(path)
+    records = known.select("page_id", "url", "html", "sha1", "original").mapInArrow(to_records, "value binary")
+    # As a string the bytes are written as they are; in Latin-1 so is the separator.
+    writer = records.select(F.col("value").cast("string")).write.option("maxRecordsPerFile", file_records).option("compression", "none")
+    writer.option("encoding", "ISO-8859-1").option("lineSep", _EMPTY_MEMBER.decode("latin-1")).text(path)
 
 
 def _page_record(page_id: int | None, url: str | None, html: str, sha1: str, original: int | None) -> str:

@@ -133,3 +133,26 @@ def test_reader_salvages_damaged_archives(packed):
     assert [(g.offset, g.length) for g in gaps] == [
         (start, 4), (start + 4 + len(parts[1]), len(parts[2])), (len(data) - len(parts[4]) + 9, len(parts[4]) - 9)]
     assert list(warc.read_archive(b"")) == []
+
+
+def test_damage_to_a_written_archive_loses_one_record(spark, tmp_path):
+    rng = random.Random(4)
+    pages = spark.createDataFrame([(k, "u", sentence(rng, 50)) for k in range(20)], "page_id long, url string, html string")
+    warc.write_archives(pages.coalesce(1), str(tmp_path / "a"))
+    for file in (tmp_path / "a").glob("part-*"):
+        data = bytearray(file.read_bytes())
+        whole = list(warc.read_archive(bytes(data)))
+        # The damage is made up for the test.
+        data[whole[len(whole) // 2].offset + 100] ^= 0xFF
+        left = [x for x in warc.read_archive(bytes(data)) if isinstance(x, warc.Record)]
+        assert all(isinstance(x, warc.Record) for x in whole) and len(left) == len(whole) - 1
+
+
+def test_reader_saves_records_before_the_damage_in_a_member():
+    # The damage is made up for the test.
+    rng = random.Random(4)
+    packed = gzip.compress(b"".join((warc._page_record(k, "u", sentence(rng, 200), "00" * 20, None) + "\r\n\r\n").encode() for k in range(40)))
+    items = list(warc.read_archive(packed[: len(packed) // 2]))
+    saved = [x.headers["warc-record-id"] for x in items if isinstance(x, warc.Record)]
+    assert len(saved) >= 18 and saved == [f"<urn:page:{k}>" for k in range(len(saved))]
+    assert items[-1] == warc.Gap(0, len(packed) // 2, "damaged member")

@@ -37,6 +37,8 @@ _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
 _MEMBER = b"\x1f\x8b\x08"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
+_DIGEST = re.compile(r"[A-Za-z0-9][A-Za-z0-9/_-]*:[!-~]+")
+_ALGORITHMS = {"md5", "sha1", "sha224", "sha256", "sha384", "sha512"}
 #: Packed bytes of a damaged member that are unpacked at a time.
 _STEP = 4096
 
@@ -59,6 +61,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def digest_holds(stated: str, block: bytes) -> bool:
+    """Whether a labelled digest is that of ``block``; one by an unknown algorithm is only checked for its form."""
+    label, _, value = stated.partition(":")
+    name = label.strip().lower().replace("-", "")
+    if name not in _ALGORITHMS:
+        return bool(_DIGEST.fullmatch(stated))
+    digest, value = hashlib.new(name, block).digest(), value.strip().rstrip("=")
+    encoded = [base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()]
+    return value.upper() in encoded or value == base64.b64encode(digest).decode().rstrip("=")
+
+
 def parse_record(data: bytes, at: int) -> tuple[Record, int] | str:
     """The record that begins at ``at`` and where it ends, or what is wrong with it."""
     version = _VERSION.match(data, at)
@@ -82,7 +95,7 @@ def parse_record(data: bytes, at: int) -> tuple[Record, int] | str:
         return "block does not end where it should"
     block = data[start:stop]
     digest = headers.get("warc-block-digest")
-    if digest and digest != "sha1:" + payload_digest(block):
+    if digest and not digest_holds(digest, block):
         return "digest does not match"
     return Record(at, headers, block), stop + len(_END)
 

@@ -1,6 +1,8 @@
 """Token counts, quality rules, models, mixing, benchmark leaks and archives on made-up rows."""
 
+import base64
 import gzip
+import hashlib
 import os
 import random
 
@@ -156,3 +158,15 @@ def test_reader_saves_records_before_the_damage_in_a_member():
     saved = [x.headers["warc-record-id"] for x in items if isinstance(x, warc.Record)]
     assert len(saved) >= 18 and saved == [f"<urn:page:{k}>" for k in range(len(saved))]
     assert items[-1] == warc.Gap(0, len(packed) // 2, "damaged member")
+
+
+@pytest.mark.parametrize("label,name", [("sha1", "sha1"), ("SHA-256", "sha256"), ("md5", "md5")])
+def test_reader_knows_other_digests(label, name):
+    block = b"some text"
+    digest = hashlib.new(name, block).digest()
+    record = lambda stated: f"WARC/1.0\r\nWARC-Block-Digest: {stated}\r\nContent-Length: 9\r\n\r\nsome text\r\n\r\n".encode()
+    b32 = base64.b32encode(digest).decode()
+    for value in (digest.hex(), digest.hex().upper(), b32, b32.lower(), base64.b64encode(digest).decode()):
+        assert [x.block for x in warc.read_archive(record(f"{label}:{value}"))] == [block]
+    assert isinstance(next(warc.read_archive(record(f"{label}:{digest[::-1].hex()}"))), warc.Gap)
+    assert [x.block for x in warc.read_archive(record("blake9:abc"))] == [block]

@@ -40,9 +40,13 @@ def in_band(n_bytes: int, ratio: float, bands: tuple = BANDS) -> bool:
 
 
 def ratios(text: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int = CHUNK_BYTES) -> tuple[float, list[float]]:
-    """The ratio of the whole text, and of each full chunk of a text longer than one."""
+    """The ratio of the whole text, and of each chunk of a text longer than one.
+
+    The last chunk is the text's last ``chunk_bytes``, so it may overlap the one before.
+    """
     whole = len(text) / len(compressor.compress(text))
-    chunks = [text[i : i + chunk_bytes] for i in range(0, len(text) - chunk_bytes + 1, chunk_bytes)] if len(text) > chunk_bytes else []
+    last = len(text) - chunk_bytes
+    chunks = [text[i : i + chunk_bytes] for i in [*range(0, last, chunk_bytes), last]] if last > 0 else []
     return whole, [len(c) / len(compressor.compress(c)) for c in chunks]
 
 
@@ -51,7 +55,7 @@ def compression_rules(
 ) -> DataFrame:
     """Per document its word and line statistics, its ratios, and whether it is kept.
 
-    ``worst_chunk_ratio`` is the chunk ratio farthest from 2, NULL without a full chunk.
+    ``worst_chunk_ratio`` is the chunk ratio farthest from 2, NULL for a text no longer than a chunk.
     A NULL or empty text has no words and fails. Repeated rows each get their own row.
     Nothing is shuffled.
     """

@@ -42,6 +42,15 @@ def test_compression_rules(spark):
     assert got[5].n_words == got[6].n_words == 0 and got[5].base_failed
 
 
+def test_compression_rules_judge_the_end_of_a_text(spark):
+    # The encoded part is made up for the test.
+    rng = random.Random(5)
+    prose = sentence(rng, 1200)[:4200]
+    noise = " ".join("".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/") for _ in range(60)) for _ in range(60))
+    rows = [(1, f"{prose} {noise}"), (2, f"{noise} {prose}"), (3, f"{prose} {sentence(rng, 500)}")]
+    assert {r.doc_id: r.kept for r in compression_rules(documents(spark, rows)).collect()} == {1: False, 2: False, 3: True}
+
+
 def test_models_learn_held_out_labels(spark):
     # Made up for the test: bad texts are littered with symbols, toxic ones use invented insults.
     rng, rows, labels = random.Random(6), [], []

@@ -3,8 +3,7 @@
 An item counts as leaked into a document that holds at least three quarters of its
 five-word shingles. A short item hardly changes the MinHash of a long document, so
 similarity is of no use here; containment is searched from the item's side instead.
-Items are partitioned by size, and each keeps its smallest shingle hashes: one more than
-it may lack. A document that holds enough of an item then holds at least one of those, so
+Each item keeps its smallest shingle hashes: one more than it may lack. A document that holds enough of an item then holds at least one of those, so
 looking them up finds every case. The pairs found are verified on all shingles.
 """
 
@@ -37,17 +36,12 @@ def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
 
 def item_sketches(items: DataFrame) -> DataFrame:
-    """Per item its distinct shingles, their number, how many must be shared, its size partition and its sketch.
-
-    Within a partition (sizes from one power of two to the next) sketches have nearly
-    the same length, a quarter of the size.
-    """
+    """Per item its distinct shingles, their number, how many must be shared, and its sketch, a quarter of them."""
     size = F.size("shingles")
     return (
         items.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("text")))).alias("shingles"))
         .withColumn("n_shingles", size).where("n_shingles > 0")
         .withColumn("needed", F.ceil(F.col("n_shingles") * MIN_PERCENT / 100).cast("int"))
-        .withColumn("size_class", F.floor(F.log2("n_shingles")).cast("int"))
         .withColumn("sketch", F.slice("shingles", F.lit(1), F.col("n_shingles") - F.col("needed") + 1))
     )
 
@@ -62,7 +56,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketches = item_sketches(items).checkpoint()
-    lookup = sketches.select("size_class", "item_id", F.explode("sketch").alias("shingle"))
+    lookup = sketches.select("item_id", F.explode("sketch").alias("shingle"))
     found = (
         texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
         .join(broadcast_if_small(lookup), "shingle").select("doc_id", "item_id").distinct().checkpoint()

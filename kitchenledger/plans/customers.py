@@ -1,4 +1,4 @@
-"""Restaurant customers over time: who returns, what they buy next, refunds and merged codes."""
+"""Restaurant customers over time: who returns, what they buy next, refunds, merged codes and forgotten customers."""
 
 from __future__ import annotations
 
@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from kitchenledger.functions.timeparts import month_start
 from kitchenledger.operators.sizing import broadcast_if_small
-from kitchenledger.session import dataset_path
+from kitchenledger.session import checkpoint_root, dataset_path
 from kitchenledger.sources.sinks import publish_tables, read_published
 from kitchenledger.sources.tables import RawTables
 
 #: Dishes suggested to each customer.
 SUGGESTIONS = 3
 
+#: Days within which the tills take refunds.
+REFUND_DAYS = 7
+
+#: Customers without any activity for more days than this are forgotten.
+DORMANT_DAYS = 180
+
+#: The code of anonymous till sales.
+ANONYMOUS = "WALK-IN"
+
 
 def customer_retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Of the customers who first bought in a month, how many bought in each later month."""
@@ -136,6 +145,74 @@ def merge_customer_codes(spark: SparkSession, purchases: DataFrame, members: Dat
     return read_published(spark, dataset_root, "customers", run_id)
 
 
+def traced_refunds(refunds: DataFrame, purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Each refund with the number of purchases it can belong to, and their dish if it is only one.
+
+    Purchases are counted per customer, day, dish and amount that the tills may give back (the
+    price, or half of it rounded up). Refunds look these up for each day on which the purchase may lie,
+    so even anonymous sales, which are very many, are found by day and amount.
+    """
+    half = F.ceil(F.col("price") / 2).cast("int")
+    given_back = F.explode(F.array_distinct(F.array("price", half))).alias("amount")
+    priced = menu.where("price IS NOT NULL").select("product_id", given_back)
+    bought = (
+        purchases.groupBy("customer_id", "order_date", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+        .join(broadcast_if_small(priced, bound_by=menu), "product_id")
+    )
+    days = F.explode(F.transform(F.sequence(F.lit(0), F.lit(REFUND_DAYS)), lambda n: F.date_sub("refund_date", n))).alias("order_date")
+    dish = F.when(F.min("product_id") == F.max("product_id"), F.min("product_id")).alias("product_id")
+    return (
+        refunds.distinct().select("*", days).join(bought, ["customer_id", "order_date", "amount"], "left")
+        .groupBy("refund_id", "customer_id", "refund_date", "amount")
+        .agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("purchases"), dish)
+    )
+
+
+def trace_refunds(spark: SparkSession, refunds: DataFrame, purchases: DataFrame, menu: DataFrame, dataset_root: str) -> DataFrame:
+    """Write all traced refunds, and once more those that no purchase explains; the former as written."""
+    checkpoint_root(spark)
+    traced = traced_refunds(refunds, purchases, menu).checkpoint()
+    run_id = publish_tables(spark, dataset_root, {"refunds": traced, "unexplained_refunds": traced.where("purchases = 0")})
+    return read_published(spark, dataset_root, "refunds", run_id)
+
+
+def dormant_customers(purchases: DataFrame, refunds: DataFrame, members: DataFrame, days: int = DORMANT_DAYS) -> DataFrame:
+    """Merged codes of customers whose last activity is more than ``days`` before the last purchase of all."""
+    dated = lambda table, date: table.groupBy("customer_id").agg(F.max(date).alias("_last"))
+    seen = dated(purchases, "order_date").unionByName(dated(refunds, "refund_date")).unionByName(dated(members, "join_date"))
+    latest = purchases.agg(F.date_sub(F.max("order_date"), days)).scalar()
+    return (
+        seen.groupBy(merged_code("customer_id").alias("_code")).agg(F.max("_last").alias("_last"))
+        .where((F.col("_last") < latest) & (F.col("_code") != ANONYMOUS)).select("_code")
+    )
+
+
+def forget_dormant_customers(
+    spark: SparkSession, purchases: DataFrame, refunds: DataFrame, members: DataFrame, dataset_root: str, days: int = DORMANT_DAYS
+) -> DataFrame:
+    """Write the tables without the identity of dormant customers; the purchases as written.
+
+    Their purchases and refunds become anonymous and their enrolments go. All three tables are
+    published together, so readers never see a customer forgotten in one and known in another.
+    """
+    checkpoint_root(spark)
+    dormant = dormant_customers(purchases, refunds, members, days).checkpoint()
+    forgotten = broadcast_if_small(dormant.withColumn("_forgotten", F.lit(True)), bound_by=dormant)
+
+    def anonymous(table: DataFrame) -> DataFrame:
+        code = F.when(F.col("_forgotten"), F.lit(ANONYMOUS)).otherwise(F.col("customer_id")).alias("customer_id")
+        marked = table.join(forgotten, merged_code("customer_id") == F.col("_code"), "left")
+        return marked.select(*(code if c == "customer_id" else c for c in table.columns))
+
+    tables = {
+        "diner_purchases": anonymous(purchases),
+        "diner_refunds": anonymous(refunds),
+        "members": members.join(forgotten, merged_code("customer_id") == F.col("_code"), "left_anti"),
+    }
+    run_id = publish_tables(spark, dataset_root, tables)
+    return read_published(spark, dataset_root, "diner_purchases", run_id)
+
+
 def customer_retention_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
     return customer_retention_cohorts(RawTables(spark, root).diner_purchases)
 
@@ -165,6 +242,16 @@ def merge_customer_codes_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_customer_codes(spark, t.diner_purchases, t.members, dataset_path(spark, "customer-register", root))
 
 
+def trace_refunds_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return trace_refunds(spark, t.diner_refunds, t.diner_purchases, t.menu, dataset_path(spark, "traced-refunds", root))
+
+
+def forget_dormant_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return forget_dormant_customers(spark, t.diner_purchases, t.diner_refunds, t.members, dataset_path(spark, "remembered-customers", root))
+
+
 # Specification SQL (DuckDB dialect) stating what each query returns.
 
 CUSTOMER_RETENTION_COHORTS_SQL = """
@@ -209,3 +296,21 @@ WITH c AS (SELECT customer_id, 1 AS n, NULL AS joined FROM diner_purchases
 SELECT upper(trim(customer_id, E' \t\r\n')) AS customer_id, count(DISTINCT c.customer_id) AS spellings,
        sum(n) AS purchases, min(joined) AS first_join_date
 FROM c GROUP BY upper(trim(c.customer_id, E' \t\r\n'))"""
+
+TRACE_REFUNDS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM diner_refunds),
+p AS (SELECT customer_id, order_date, product_id, price FROM diner_purchases JOIN menu USING (product_id) WHERE price IS NOT NULL)
+SELECT refund_id, r.customer_id, refund_date, amount, count(p.product_id) AS purchases,
+       CASE WHEN min(p.product_id) = max(p.product_id) THEN min(p.product_id) END AS product_id
+FROM r LEFT JOIN p ON p.customer_id = r.customer_id AND order_date BETWEEN refund_date - {REFUND_DAYS} AND refund_date
+                  AND amount IN (price, (price + 1) // 2)
+GROUP BY ALL"""
+
+FORGET_DORMANT_CUSTOMERS_SQL = rf"""
+WITH a AS (SELECT customer_id, order_date AS seen FROM diner_purchases UNION ALL SELECT customer_id, refund_date FROM diner_refunds
+           UNION ALL SELECT customer_id, join_date FROM members),
+d AS (SELECT upper(trim(customer_id, E' \t\r\n')) AS code FROM a GROUP BY 1
+      HAVING max(seen) < (SELECT max(order_date) FROM diner_purchases) - {DORMANT_DAYS})
+SELECT CASE WHEN upper(trim(customer_id, E' \t\r\n')) IN (SELECT code FROM d WHERE code <> '{ANONYMOUS}') THEN '{ANONYMOUS}'
+            ELSE customer_id END AS customer_id, order_date, product_id
+FROM diner_purchases"""

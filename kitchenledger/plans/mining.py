@@ -1,4 +1,4 @@
-"""Frequent product sets and association rules over orders.
+"""Frequent product sets and association rules over orders, and dishes bought one after another.
 
 Each order is one transaction whose items are its distinct known products. The
 sets are mined with Spark ML's parallel FP-growth, which grows conditional trees
@@ -9,7 +9,7 @@ exactly in integers; rules are derived from the frequent sets with joins.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +20,9 @@ from kitchenledger.sources.tables import RawTables
 MIN_SUPPORT_PERCENT = 1
 MIN_CONFIDENCE = 0.3
 
+#: Part of all restaurant customers that must have a sequence of dishes.
+SEQUENCE_PERCENT = 10
+
 
 def order_baskets(customer_orders: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """One row per order: ``items``, its distinct products found in the product table.
@@ -91,6 +94,32 @@ def product_association_rules(
     )
 
 
+def dish_sequences(purchases: DataFrame, menu: DataFrame, min_support_percent: int = SEQUENCE_PERCENT) -> DataFrame:
+    """Every sequence of dishes that enough customers bought, each on a later day than the one before.
+
+    A customer is reduced to the distinct dishes of each day, at most the menu times the
+    calendar even for anonymous sales. Spark ML's PrefixSpan grows the frequent sequences
+    without listing candidates; of what it finds, those with one dish per step are kept.
+    """
+    checkpoint_root(purchases.sparkSession)
+    known = purchases.join(broadcast_if_small(menu.select("product_id"), bound_by=menu), "product_id")
+    days = known.groupBy("customer_id", "order_date").agg(F.collect_set("product_id").alias("dishes"))
+    visits = F.array_sort(F.collect_list(F.struct("order_date", "dishes"))).alias("_days")
+    histories = days.groupBy("customer_id").agg(visits).select(F.col("_days.dishes").alias("sequence")).checkpoint()
+    n = histories.count()
+    if n == 0:
+        return purchases.sparkSession.createDataFrame([], "dishes array<bigint>, customers bigint, share double")
+    least = (_min_count(n, min_support_percent) - 0.5) / n
+    found = PrefixSpan(minSupport=least, maxPatternLength=(1 << 31) - 1).findFrequentSequentialPatterns(histories)
+    single = found.where((F.size("sequence") > 1) & F.forall("sequence", lambda step: F.size(step) == 1))
+    return single.select(F.flatten("sequence").alias("dishes"), F.col("freq").alias("customers"), (F.col("freq") / F.lit(n)).alias("share"))
+
+
+def dish_sequences_job(spark: SparkSession, root: str) -> DataFrame:
+    t = RawTables(spark, root)
+    return dish_sequences(t.diner_purchases, t.menu)
+
+
 def frequent_product_sets_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return frequent_product_sets(t.customer_orders, t.pizza_names)

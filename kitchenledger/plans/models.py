@@ -188,12 +188,13 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
     # As text, since a literal date and time would be read in the time zone of this process.
     zoneless = lambda moment: F.lit(str(moment)).cast("timestamp_ntz")
     start = zoneless(as_of) if as_of is not None else zoneless(last) + F.expr("INTERVAL 1 HOUR")
-    weeks_back = F.floor(seconds_between(F.col("hour_start"), start) / 604800)
+    # The newest week is the 168 hours before the start; only whole weeks count.
+    weeks_back = F.floor((seconds_between(F.col("hour_start"), start) - 1) / 604800)
     weekly = (
         hourly.withColumn("_w", -weeks_back - 1)
         .groupBy("_w")
         .agg(F.sum("pizzas").alias("_total"))
-        .where(F.col("_w") >= F.floor(seconds_between(start, zoneless(origin)) / 604800) + 1)
+        .where(F.col("_w") >= -F.floor(seconds_between(zoneless(origin), start) / 604800))
     )
     # Without two whole weeks there is no trend, and the mean week so far stands in for it.
     weeks = ((last - origin).total_seconds() + 3600) / 604800
@@ -212,6 +213,30 @@ def hourly_demand_forecast(customer_orders: DataFrame, as_of: str | dt.datetime
     )
 
 
+def time_to_next_order(customer_orders: DataFrame) -> DataFrame:
+    """Share of delivery customers who reordered within so many days of their first order.
+
+    The Kaplan-Meier estimate: customers with a single order count as long as they
+    could have reordered. Orders are counted per customer and day first, so the window holds
+    at most a row a day of any customer.
+    """
+    orders = customer_orders.groupBy("order_id").agg(F.to_date(F.min("order_time")).alias("_day"), F.min("customer_id").alias("customer_id"))
+    days = orders.where("customer_id IS NOT NULL").groupBy("customer_id", "_day").agg(F.count(F.lit(1)).alias("_orders"))
+    history = Window.partitionBy("customer_id").orderBy("_day")
+    first = days.select(
+        "_day", F.when(F.col("_orders") > 1, F.col("_day")).otherwise(F.lead("_day").over(history)).alias("_next"),
+        F.row_number().over(history).alias("_place"),
+    ).where("_place = 1")
+    end = days.agg(F.max("_day")).scalar()
+    waits = first.groupBy(F.datediff(F.coalesce("_next", end), "_day").alias("days")).agg(
+        F.count(F.lit(1)).alias("_customers"), F.count("_next").alias("reordered")
+    )
+    # From here on there is at most one row for each day of the calendar.
+    at_risk = F.sum("_customers").over(Window.orderBy(F.desc("days")))
+    still = F.product(1 - F.col("reordered") / F.col("at_risk")).over(Window.orderBy("days"))
+    return waits.withColumn("at_risk", at_risk).where("reordered > 0").select("days", "at_risk", "reordered", (1 - still).alias("reordered_share"))
+
+
 def customer_features(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Recency (days before the last purchase date seen), visit days and spend per customer."""
     priced = purchases.join(broadcast_if_small(menu.select("product_id", "price"), bound_by=menu), "product_id", "left")
@@ -281,12 +306,16 @@ def hourly_demand_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return hourly_demand_forecast(RawTables(spark, root).customer_orders)
 
 
+def time_to_next_order_job(spark: SparkSession, root: str) -> DataFrame:
+    return time_to_next_order(RawTables(spark, root).customer_orders)
+
+
 def customer_segments_job(spark: SparkSession, root: str) -> DataFrame:
     t = RawTables(spark, root)
     return customer_segments(t.diner_purchases, t.menu, t.members)
 
 
-# Specification SQL (DuckDB dialect) for the least-squares fits.
+# Specification SQL (DuckDB dialect) for the least-squares fits and reorder shares.
 
 PREP_TIME_MODEL_SQL = f"""WITH {TRIPS_CTE},
 ot AS (SELECT order_id, min(order_time) AS ot, count(*) AS x FROM customer_orders GROUP BY order_id),
@@ -308,3 +337,12 @@ obs AS (SELECT runner_id, date_diff('second', TIMESTAMP '{TREND_ORIGIN}', pickup
               WHERE runner_id IS NOT NULL AND pickup_time IS NOT NULL AND distance > 0 AND duration > 0))
 SELECT runner_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept, regr_count(y, x) AS n
 FROM obs GROUP BY runner_id HAVING regr_count(y, x) >= {MIN_TREND_POINTS}"""
+
+TIME_TO_NEXT_ORDER_SQL = """
+WITH o AS (SELECT order_id, CAST(min(order_time) AS DATE) AS day, min(customer_id) AS customer_id FROM customer_orders GROUP BY 1),
+k AS (SELECT * FROM o WHERE customer_id IS NOT NULL),
+v AS (SELECT day, lead(day) OVER w AS again, row_number() OVER w AS place FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY day)),
+c AS (SELECT coalesce(again, (SELECT max(day) FROM k)) - day AS days, again IS NOT NULL AS came FROM v WHERE place = 1),
+r AS (SELECT days, sum(count(*)) OVER (ORDER BY days DESC) AS at_risk, count_if(came) AS reordered FROM c GROUP BY 1)
+SELECT CAST(days AS INTEGER) AS days, at_risk, reordered, 1 - product(1 - reordered / at_risk) OVER (ORDER BY days) AS reordered_share
+FROM r WHERE reordered > 0"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kitchenledger.functions.cleaning import id_list
+from kitchenledger.functions.cleaning import cancelled_flag, id_list
 from kitchenledger.functions.timeparts import hour_start
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans import cleaning, ingredients, loyalty, service
@@ -235,6 +235,44 @@ def stream_late_deliveries(
     return service.late_deliveries(times, order_quotes)
 
 
+def start_order_states(
+    spark: SparkSession,
+    orders_source: str,
+    dispatch_source: str,
+    dropoffs_source: str,
+    out_root: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    interval: str = "1 minute",
+) -> list[StreamingQuery]:
+    """What is known of each order so far: when it was placed, and whether it was picked up, delivered or cancelled.
+
+    All three streams feed one aggregate, so it makes no difference which of an order's rows
+    comes first or how late the others are; repeated rows change nothing.
+    """
+    source = lambda path, schema: stream_source(spark, path, schema, max_files_per_trigger)
+    lines = source(orders_source, CUSTOMER_ORDERS).select("order_id", "order_time")
+    records = clean_trips(source(dispatch_source, RUNNER_ORDERS)).select(
+        "order_id", F.col("pickup_time").isNotNull().alias("picked_up"), cancelled_flag("cancellation").alias("cancelled")
+    )
+    dropoffs = source(dropoffs_source, ORDER_DROPOFFS).select("order_id", F.lit(True).alias("delivered"))
+    events = lines.unionByName(records, allowMissingColumns=True).unionByName(dropoffs, allowMissingColumns=True)
+    ever = [F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in ("picked_up", "delivered", "cancelled")]
+    states = events.groupBy("order_id").agg(F.min("order_time").alias("order_time"), F.max("order_time").alias("last_time"), *ever)
+    path, ck = _paths(out_root, "order_states")
+    return [upsert_changes(states, path, ck, available_now, interval)]
+
+
+def stream_overdue_orders(
+    spark: SparkSession, orders_source: str, dispatch_source: str, dropoffs_source: str, order_quotes: DataFrame, out_root: str
+) -> DataFrame:
+    """Orders that should have arrived by now but are neither delivered nor cancelled; now is the latest order's time."""
+    run_to_end(*start_order_states(spark, orders_source, dispatch_source, dropoffs_source, out_root))
+    values = {"order_time": "timestamp_ntz", "last_time": "timestamp_ntz", "picked_up": "boolean", "delivered": "boolean", "cancelled": "boolean"}
+    schema = ", ".join(["order_id bigint", *(f"{name} {kind}" for name, kind in values.items())])
+    return service.overdue_orders(_latest(spark, out_root, "order_states", ["order_id"], list(values), schema), order_quotes)
+
+
 def _latest(spark: SparkSession, out_root: str, name: str, keys, values, schema: str) -> DataFrame:
     path = _paths(out_root, name)[0]
     try:
@@ -295,6 +333,15 @@ def stream_late_deliveries_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_overdue_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return stream_overdue_orders(
+        spark,
+        *(table_path(root, name) for name in ("customer_orders", "runner_orders", "order_dropoffs")),
+        read_table(spark, root, "order_quotes"),
+        dataset_path(spark, "stream-overdue", root),
+    )
+
+
 # Specification SQL (DuckDB dialect): once the whole table has streamed, each result
 # equals the batch answer.
 
@@ -312,3 +359,4 @@ STREAM_EXTRA_COUNTS_SQL = ingredients.EXTRA_COUNTS_SQL
 STREAM_LATE_DELIVERIES_SQL = f"""
 SELECT order_id, order_time, delivered_at, quoted_minutes, door_to_door_minutes - quoted_minutes AS minutes_late
 FROM ({service.ORDER_JOURNEYS_SQL}) WHERE late"""
+STREAM_OVERDUE_ORDERS_SQL = service.OVERDUE_ORDERS_SQL

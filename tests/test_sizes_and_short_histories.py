@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from kitchenledger.operators.sizing import fits
 from kitchenledger.plans.approx import approx_popular_extras
 from kitchenledger.plans.models import hourly_demand_forecast
@@ -38,3 +40,11 @@ def test_forecast_from_twelve_days_in_another_time_zone(spark):
 def test_a_small_cutoff_reports_every_topping(spark):
     rows = [(k, 1, 1, None, str(k % 250), dt.datetime(2021, 1, 1)) for k in range(2500)]
     assert approx_popular_extras(spark.createDataFrame(rows, LINES), cutoff=0.003).count() == 250
+
+
+@pytest.mark.parametrize("weeks", [2, 3, 4, 8])
+def test_constant_demand_is_forecast_exactly(spark, weeks):
+    begin = dt.datetime(2021, 3, 1, 18)
+    rows = [(h, 1, 1, None, None, begin + dt.timedelta(hours=h)) for h in range(168 * weeks) for _ in range(2)]
+    got = [r.forecast_pizzas for r in hourly_demand_forecast(spark.createDataFrame(rows, LINES)).collect()]
+    assert got == pytest.approx([2.0] * 168)

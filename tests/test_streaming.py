@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kitchenledger.plans import ingredients, loyalty, orders
 from kitchenledger.plans.cleaning import clean_order_lines, clean_trips
+from kitchenledger.schemas import CUSTOMER_ORDERS, ORDER_DROPOFFS, RUNNER_ORDERS
 from kitchenledger.sources.tables import RawTables
 from kitchenledger.streaming import jobs
 from tests.compare import data_dir, normalised
@@ -111,6 +112,27 @@ def test_late_deliveries_are_corrected_as_rows_arrive(spark, tmp_path):
     assert arrive([(2, 5), (2, 9), (3, 10)], [(1, 30), (1, 40)]) == [(2, 15.0), (3, 5.0)]
 
 
+def test_overdue_orders_come_and_go_as_rows_arrive(spark, tmp_path):
+    # Made-up orders: 1 becomes overdue and is then delivered, 2 is cancelled before it arrives, 3 stays
+    # overdue and is picked up later, 4 has no quote, 5 to 7 only move the clock on.
+    folders = [str(tmp_path / n) for n in ("orders", "dispatch", "dropoffs")]
+    quotes = spark.createDataFrame([(1, 30), (2, 30), (3, 30), (4, None), (5, 90), (6, 90), (7, 90)], "order_id long, quoted_minutes int")
+    schemas = CUSTOMER_ORDERS, RUNNER_ORDERS, ORDER_DROPOFFS
+
+    def arrive(orders, dispatches, dropoffs):
+        placed = [(i, 1, 1, None, None, dt.datetime(2024, 5, 1, 12, m)) for i, m in orders]
+        records = [(i, 1, pickup, None, None, reason) for i, pickup, reason in dispatches]
+        for folder, rows, schema in zip(folders, (placed, records, [(i, None) for i in dropoffs]), schemas):
+            spark.createDataFrame(rows, schema).write.mode("append").parquet(folder)
+        late = jobs.stream_overdue_orders(spark, *folders, quotes, str(tmp_path / "out"))
+        return sorted((r.order_id, r.due_at.minute, r.picked_up) for r in late.collect())
+
+    assert arrive([(1, 0), (3, 10), (4, 0), (5, 30)], [(2, "null", "Customer Cancellation")], []) == []
+    assert arrive([(2, 0), (6, 45), (1, 0)], [(3, None, "Reassigned")], []) == [(1, 30, False), (3, 40, False)]
+    assert arrive([(7, 50)], [(3, "2024-05-01 12:49:00", "")], [1, 1]) == [(3, 40, True)]
+    assert arrive([], [], []) == [(3, 40, True)]
+
+
 def test_changelog_ignores_replays_and_uncommitted_attempts(spark, tmp_path):
     from kitchenledger.streaming.sinks import latest_values
 

@@ -1,19 +1,22 @@
 """Mixing sources to target weights, in blocks of a fixed number of words.
 
-Each source's documents are laid end to end and cut into blocks. A source's target
-says how many block slots it fills in the mix; the slots are thrown into output shards
-at random, so every shard draws its source counts multinomially while the totals stay
-on target. A pseudorandom permutation of the source's block numbers says which slot a
-block fills, so each document finds the slots of its words by itself. A source that is
-wanted more than once over is gone through again only after all its blocks were used.
+Documents are dealt to output shards at random, so every shard draws its source counts
+multinomially while the totals stay on target. Within a shard, each source's documents are
+laid end to end and cut into blocks, and its share of the source's target says how many block slots
+it fills. A pseudorandom permutation of the block numbers says which slot a block fills. A
+source that is wanted more than once over is gone through again only after all its
+blocks were used. The text is shuffled once, to the shard that it is written to.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.text import WORD, read_documents
+from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.session import scratch_path
 
 #: Weights of the sources in the order of their names, repeating; NULL comes last.
@@ -23,10 +26,9 @@ MIX_SHARE = 1.5
 MAX_REPEATS = 2
 
 BLOCK_WORDS = 512
-SHARD_BLOCKS = 4096
+#: Blocks in an output shard, about.
+SHARD_BLOCKS = 1024
 
-#: A source's documents are laid end to end in so many independent stretches.
-STRETCHES = 1024
 #: A word with the white space before it.
 _SPACED_WORD = r"[\x20\x09-\x0D]*+" + WORD
 #: A prime larger than any number of blocks is coprime to it, so multiplying by it permutes them.
@@ -72,53 +74,48 @@ def _source_key(source: Column) -> Column:
 
 
 def _slots(seed: int) -> Column:
-    """The slots that a row's ``block`` fills, one for each time that it is used: ``shard``, ``slot``, and the ``words`` taken of it."""
-    blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    """The slots that a row's ``block`` fills, one for each time that it is used: a random number ``slot``, and the ``words`` taken of it."""
+    blocks = F.ceil(F.col("held") / BLOCK_WORDS)
     # The last block may be short. It is used last, so that a round takes exactly what it should.
     full = F.greatest(F.lit(1).cast("long"), blocks - 1)
 
     def fill(turn: int) -> Column:
-        # What a round takes: the whole source, or what the rounds before it left of the target.
-        wanted = F.round(F.least(F.col("source_size").cast("double"), F.col("target") - turn * F.col("source_size"))).cast("long")
-        key = [F.col("source_key"), F.lit(turn)]
+        # What a round takes: all that the shard holds of the source, or what the rounds before it left to take.
+        wanted = F.least(F.col("held"), F.col("wanted") - turn * F.col("held"))
+        key = [F.col("shard"), F.col("source_key"), F.lit(turn)]
         place = F.when(F.col("block") == blocks - 1, F.col("block")).otherwise(_permuted(F.col("block"), full, F.xxhash64(*key, F.lit(seed))))
-        number = F.xxhash64(*key, place, F.lit(seed))
         words = F.least(F.lit(BLOCK_WORDS).cast("long"), wanted - place * BLOCK_WORDS)
-        words = F.when(wanted >= F.col("source_size"), F.lit(BLOCK_WORDS).cast("long")).otherwise(words)
-        return F.struct(F.pmod(number, F.col("shards")).alias("shard"), number.alias("slot"), words.alias("words"))
+        words = F.when(wanted >= F.col("held"), F.lit(BLOCK_WORDS).cast("long")).otherwise(words)
+        return F.struct(F.xxhash64(*key, place, F.lit(seed)).alias("slot"), words.alias("words"))
 
     return F.filter(F.array(*map(fill, range(MAX_REPEATS))), lambda slot: slot["words"] > 0)
 
 
 def _sized(docs: DataFrame, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """The documents with their number of words, and the stretch of their source in which they lie."""
-    sized = docs.select(
+    """The documents with their number of words."""
+    return docs.select(
         F.col(id_col).alias("doc_id"),
         F.col(source_col).cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(text_col).alias("tie"),
         F.col(text_col).cast("string").alias("text"),
-    )
-    return sized.withColumn("source_key", _source_key(F.col("source"))).withColumn("stretch", F.pmod(F.xxhash64("doc_id", "tie"), F.lit(STRETCHES)))
-
+    ).withColumn("source_key", _source_key(F.col("source")))
 
-def _placed(sized: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The documents with ``first``, the place of their first word among all words of their source."""
-    in_stretch = Window.partitionBy("source_key", "stretch").orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("size").over(in_stretch), F.lit(0))
-    return sized.withColumn("before", before).join(stretches, ["source_key", "stretch"]).withColumn("first", F.col("begin") + F.col("before"))
 
+def _placed(sized: DataFrame, targets: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The documents in their shards, with ``first``, the place of their first word among those of their source.
 
-def _stretches(sized: DataFrame) -> DataFrame:
-    """Where each stretch begins in its source, with the source's size and target and the number of output shards."""
-    stretches = sized.groupBy("source", "source_key", "stretch").agg(F.sum("size").alias("stretch_size"))
-    earlier = Window.partitionBy("source_key").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    begins = stretches.select("source_key", "stretch", F.coalesce(F.sum("stretch_size").over(earlier), F.lit(0)).alias("begin"))
-    targets = source_targets(stretches.groupBy("source").agg(F.sum("stretch_size").alias("source_size"))).checkpoint()
-    shards = F.greatest(F.lit(1).cast("long"), F.ceil(F.sum("target") / (BLOCK_WORDS * SHARD_BLOCKS)))
-    total = targets.agg(F.coalesce(shards, F.lit(1)).alias("shards"))
-    keyed = targets.select(_source_key(F.col("source")).alias("source_key"), "source_size", "target")
-    return begins.join(keyed, "source_key").withColumn("shards", total.scalar()).checkpoint()
+    ``held`` is how many words of the source the shard has, and ``wanted`` how many it takes.
+    """
+    known = targets.select(_source_key(F.col("source")).alias("source_key"), "source_size", "target")
+    shard = F.pmod(F.xxhash64("doc_id", "tie", F.lit(seed)), F.lit(shards))
+    dealt = sized.join(broadcast_if_small(known), "source_key").withColumn("shard", shard).repartition("shard")
+    own = Window.partitionBy("shard", "source_key")
+    before = F.sum("size").over(own.orderBy("doc_id", "tie").rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        dealt.withColumn("first", F.coalesce(before, F.lit(0))).withColumn("held", F.sum("size").over(own))
+        .withColumn("wanted", F.round(F.col("held") * F.col("target") / F.col("source_size")).cast("long"))
+    )
 
 
 def _blocks(placed: DataFrame, seed: int) -> DataFrame:
@@ -135,7 +132,7 @@ def _blocks(placed: DataFrame, seed: int) -> DataFrame:
     # The one-element array binds the words to a name, so that they are split once.
     split = F.array(F.regexp_extract_all("text", F.lit(_SPACED_WORD), F.lit(0)))
     parts = F.get(F.transform(split, lambda words: F.transform(numbers, lambda block: part(block, words))), F.lit(0))
-    source = ["source", "source_key", "source_size", "target", "shards", "doc_id", "first"]
+    source = ["shard", "source", "source_key", "held", "wanted", "doc_id", "first"]
     used = placed.where("size > 0").select(*source, F.inline(parts)).select("*", F.inline(_slots(seed)))
     # A slot may take only the beginning of its block.
     given = F.least(F.col("part_words"), F.col("words") - (F.col("first") + F.col("first_word") - F.col("block") * BLOCK_WORDS))
@@ -154,10 +151,10 @@ def mix_sources(
     It goes to the new folder ``path``, by default one under ``kitchenledger/mix`` in the shared folder.
 
     The mix has a row for each part of a document in a slot: ``shard``, ``slot`` (a random
-    number), ``source``, ``doc_id``, ``doc_start`` (the document's place in its source, in
-    words), ``first_word`` and ``n_words`` of the part, and its ``text`` with the white
-    space before each word. Files are in order of shard, slot and place, so a slot's block
-    is its rows' texts in order.
+    number), ``source``, ``doc_id``, ``doc_start`` (the document's place in its source's part of the
+    shard, in words), ``first_word`` and ``n_words`` of the part, and its ``text`` with the white
+    space before each word. A shard lies in one file, in order of slot and place, so a slot's
+    block is its rows' texts in order.
 
     NULL texts have size 0 and give nothing; repeated rows are separate documents. An
     empty table gives an empty result.
@@ -166,17 +163,19 @@ def mix_sources(
     path = path or scratch_path(spark, "mix")
     texts = _sized(docs, id_col, text_col, source_col)
     sized = texts.drop("text").checkpoint()
-    stretches = _stretches(sized)
-    order = ["shard", "slot", "source", "doc_start"]
-    _blocks(_placed(texts, stretches), seed).repartitionByRange("shard", "slot").sortWithinPartitions(*order).write.parquet(path)
+    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))).checkpoint()
+    words = targets.agg(F.sum("target")).first()[0] or 0
+    shards = max(1, math.ceil(words / (BLOCK_WORDS * SHARD_BLOCKS)))
+    _blocks(_placed(texts, targets, shards, seed), seed).sortWithinPartitions("shard", "slot", "source", "doc_start").write.parquet(path)
 
+    place = ["shard", "source_key", "first", "has_words"]
     taken = (
-        spark.read.parquet(path).groupBy(_source_key(F.col("source")).alias("source_key"), F.col("doc_start").alias("first"))
+        spark.read.parquet(path).groupBy("shard", _source_key(F.col("source")).alias("source_key"), F.col("doc_start").alias("first"))
         .agg(F.sum("n_words").alias("taken")).withColumn("has_words", F.lit(True))
     )
     # A document without words begins where the next one does.
     return (
-        _placed(sized, stretches).withColumn("has_words", F.col("size") > 0).join(taken, ["source_key", "first", "has_words"], "left")
+        _placed(sized, targets, shards, seed).withColumn("has_words", F.col("size") > 0).join(taken, place, "left")
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
     )
 

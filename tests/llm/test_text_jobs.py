@@ -9,7 +9,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from kitchenledger.llm import warc
+from kitchenledger.llm import mixing, warc
 from kitchenledger.llm.compression import compression_rules
 from kitchenledger.llm.decontamination import find_leaks
 from kitchenledger.llm.mixing import mix_sources, source_targets
@@ -88,17 +88,26 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mix_sources(documents(spark, [])).count() == 0
 
 
-def test_mix_holds_the_text_of_its_blocks(spark, tmp_path):
+@pytest.mark.parametrize("shard_blocks", [1024, 5])
+def test_mix_holds_the_text_of_its_blocks(spark, tmp_path, monkeypatch, shard_blocks):
+    monkeypatch.setattr(mixing, "SHARD_BLOCKS", shard_blocks)
     docs = [(i, "\n".join(sentence(random.Random(i), 7) for _ in range(1 + i * 9 % 250))) for i in range(40)]
-    taken = {r.doc_id: r.taken for r in mix_sources(documents(spark, docs), path=str(tmp_path / "mix")).collect()}
+    rows = mix_sources(documents(spark, docs), path=str(tmp_path / "mix")).collect()
+    taken = {r.doc_id: r.taken for r in rows}
     parts, slots, held = spark.read.parquet(str(tmp_path / "mix")).collect(), {}, dict(docs)
     for p in parts:
         slots.setdefault((p.shard, p.slot, p.source), []).append(p)
         assert words(p.text) == words(held[p.doc_id])[p.first_word : p.first_word + p.n_words] and p.text in held[p.doc_id]
     assert {i: sum(p.n_words for p in parts if p.doc_id == i) for i in held} == taken
     sizes = [sum(p.n_words for p in own) for own in slots.values()]
-    # Each source ends its rounds with at most one short block each.
-    assert max(sizes) == 512 and sum(n < 512 for n in sizes) <= 2 * len({p.source for p in parts})
+    # In a shard, each source ends its rounds with at most one short block each.
+    held = {(p.shard, p.source) for p in parts}
+    assert max(sizes) == 512 and sum(n < 512 for n in sizes) <= 2 * len(held)
+    shards = len({shard for shard, _ in held})
+    assert shards == 1 if shard_blocks == 1024 else shards > 10
+    for total, target in {(r.source_size, r.target) for r in rows}:
+        assert sum(r.taken for r in rows if (r.source_size, r.target) == (total, target)) == pytest.approx(target, abs=1 + shards / 2)
+    assert all(r.taken <= 2 * r.size for r in rows)
     for own in slots.values():
         own.sort(key=lambda p: p.doc_start)
         assert all(a.doc_start + a.first_word + a.n_words == b.doc_start + b.first_word for a, b in zip(own, own[1:]))

@@ -13,10 +13,14 @@ covers it also occurs in a document with a smaller id. The search has three step
 3. For those alone the units themselves are sent, by anchor, to a ``matcher``, which
    indexes them and says which strings occur in smaller documents.
 
-An anchor that is open in very many contexts, such as a line that a third of all
-documents share, would fill one index with a stretch of each. The strings around such an
-anchor are told apart by their hashes instead: the smallest document of each is found by
-an aggregate, which no single task has to hold.
+An anchor may be open in very many contexts, such as one in a line that a third of all documents
+share. No task holds such a group. In the second step, a part of the input in which an anchor
+occurs in several documents says so once to the anchor's task and deals out its contexts by their own
+hashes. Before the third, a group that is too large for an index is divided: a string that lies
+around an anchor has half of its other units or more on one side of it, so each context is cut in two,
+and both halves get a longer anchor, which fewer contexts share. Halves that an earlier
+document has too are repeated as a whole and leave. This goes on until the groups are
+small, or the anchors are whole strings and nothing is left to tell apart.
 
 Entries of equal contexts are combined before they are sent, so a passage that very many
 documents share arrives once from each part of the input.
@@ -25,6 +29,7 @@ documents share arrives once from each part of the input.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +40,9 @@ from kitchenledger.llm.text import RangeHash, map_texts, window_hashes, windows_
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.session import checkpoint_root
 
-#: Matchers index the open stretches in smaller shards than those in which entries meet.
-SHARDS_PER_BUCKET = 8
+#: Bytes of text whose entries meet in one group, and open contexts that are indexed together, about.
+GROUP_BYTES = 16 << 20
+SHARD_ROWS = 4000
 
 #: Open contexts of one anchor that a matcher indexes at most.
 MAX_STRETCHES = 1000
@@ -45,9 +51,10 @@ MAX_STRETCHES = 1000
 BROADCAST_MAX_BYTES = 128 << 20
 
 _LOW = np.uint64((1 << 32) - 1)
-_ENTRY = np.dtype([("anchor", "u8"), ("digest", "u8"), ("start", "u4"), ("doc", "u4"), ("strings", "u1")])
+#: ``offset`` is the anchor's place in the context; without ``strings`` an entry only says that a document has the anchor.
+_ENTRY = np.dtype([("anchor", "u8"), ("digest", "u8"), ("start", "u4"), ("doc", "u4"), ("strings", "u1"), ("offset", "u1"), ("shared", "?")])
 _SPAN = np.dtype([("start", "u4"), ("end", "u4")])
-_OPEN = np.dtype([("anchor", "u8"), ("start", "u4"), ("end", "u4"), ("doc", "u4")])
+_OPEN = np.dtype([("anchor", "u8"), ("start", "u4"), ("end", "u4"), ("doc", "u4"), ("offset", "u1")])
 _KEY = np.dtype([("doc_id", "i8"), ("tie", "i8")])
 
 #: Units of the texts of a column: their values, and where each text's begin.
@@ -87,6 +94,7 @@ def contexts(units: np.ndarray, bounds: np.ndarray, length: int, anchor: int) ->
     out = np.zeros(len(first), dtype=_ENTRY)
     out["start"], out["strings"], out["anchor"] = starts[first], count, hashes[at[first]]
     begin, end = starts[first], starts[first] + count - 1 + length
+    out["offset"] = at[first] - begin
     out["digest"] = RangeHash(units, seed=1)(begin, end) + (at[first] - begin).astype(np.uint64)
     out["doc"] = np.searchsorted(bounds, starts[first], side="right") - 1
     out["start"] -= bounds[out["doc"]].astype(np.uint32)
@@ -104,6 +112,26 @@ def _later(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return out
 
 
+def _in_several(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which rows have a key that occurs with more than one id."""
+    _, group = np.unique(keys, return_inverse=True)
+    least, most = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), np.iinfo(np.int64).min)
+    np.minimum.at(least, group, ids)
+    np.maximum.at(most, group, ids)
+    return (least < most)[group]
+
+
+def _witnesses(found: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each anchor an entry of its smallest and one of its greatest document, without strings."""
+    order = np.lexsort((ids[found["doc"]], found["anchor"]))
+    new = np.append(True, found["anchor"][order[1:]] != found["anchor"][order[:-1]])[: len(order)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(order))[: len(first)] - 1
+    out = found[order[np.concatenate([first, last])]].copy()
+    out["strings"] = 0
+    return out
+
+
 def merge_spans(spans: np.ndarray) -> np.ndarray:
     """Overlapping and touching spans joined, in order."""
     if not len(spans):
@@ -124,17 +152,23 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
 
-    def reduce(part: pa.RecordBatch) -> dict[str, object]:
+    def summarise(part: pa.RecordBatch) -> dict[str, object]:
         ids = part.column(0).to_numpy()
         keys = np.zeros(len(part), dtype=_KEY)
         keys["doc_id"], keys["tie"] = ids, part.column(2).to_numpy()
         found = contexts(*units(part.column(1)), length, anchor)
         known = _later(found["digest"], ids[found["doc"]])
+        found["shared"] = _in_several(found["anchor"], ids[found["doc"]])
+        told = _witnesses(found[found["shared"]], ids)
+        told["shared"] = False
         # What is settled here can go anywhere; it is dealt out by document.
-        bucket = np.where(known, keys["tie"][found["doc"]].view(np.uint64) % np.uint64(buckets), found["anchor"] % np.uint64(buckets))
         found["anchor"][known] = 0
+        by = np.where(known, keys["tie"][found["doc"]].view(np.uint64), np.where(found["shared"], found["digest"], found["anchor"]))
+        found, by = np.concatenate([found, told]), np.concatenate([by, told["anchor"]])
+        bucket = by % np.uint64(buckets)
         order = np.argsort(bucket, kind="stable")
         found, bucket = found[order], bucket[order].astype(np.int32)
         numbers, cuts = np.unique(bucket, return_index=True)
@@ -158,24 +192,16 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
         found, keys = np.concatenate(entries), np.concatenate(keys)
         ids = keys["doc_id"][found["doc"]]
         covered = found["anchor"] == 0
-        left = np.flatnonzero(~covered)
+        left = np.flatnonzero(~covered & (found["strings"] > 0))
         covered[left] = _later(found["digest"][left], ids[left])
         # Open: the rest of an anchor that occurs in several documents.
         left = np.flatnonzero(~covered)
-        left = left[np.argsort(found["anchor"][left], kind="stable")]
-        anchors = found["anchor"][left]
-        first = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1])) if len(left) else left
-        if len(left):
-            group = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(left))))
-            several = np.minimum.reduceat(ids[left], first) < np.maximum.reduceat(ids[left], first)
-            left = left[several[group]]
-        _, group, count = np.unique(found["anchor"][left], return_inverse=True, return_counts=True)
-        many = count[group] > MAX_STRETCHES
-        return _packed(keys, found, (np.flatnonzero(covered), left[~many], left[many]), length, buckets)
+        left = left[found["shared"][left] | _in_several(found["anchor"][left], ids[left])]
+        return _packed(keys, found, (np.flatnonzero(covered), left[found["strings"][left] > 0]), length, buckets)
 
     def gather(rows: pa.Table) -> pa.Table:
-        keys, sides, shift = [], ([], [], []), 0
-        for k, *packed in zip(*(rows.column(n).to_pylist() for n in ("keys", "spans", "open", "crowded"))):
+        keys, sides, shift = [], ([], []), 0
+        for k, *packed in zip(*(rows.column(n).to_pylist() for n in ("keys", "spans", "open"))):
             k = np.frombuffer(k, dtype=_KEY)
             for side, x in zip(sides, packed):
                 side.append(np.frombuffer(x, dtype=_OPEN).copy())
@@ -184,7 +210,7 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
             keys.append(k)
         keys, number = np.unique(np.concatenate(keys), return_inverse=True)
         packed = []
-        for rows_, kind in zip(map(np.concatenate, sides), (_SPAN, _OPEN, _OPEN)):
+        for rows_, kind in zip(map(np.concatenate, sides), (_SPAN, _OPEN)):
             doc = number[rows_["doc"]]
             order = np.argsort(doc, kind="stable")
             out = np.zeros(len(rows_), dtype=kind)
@@ -196,27 +222,27 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
             "doc_id": keys["doc_id"].copy(), "tie": keys["tie"].copy(),
             "spans": pa.array([merge_spans(x).tobytes() for x in packed[0]], pa.binary()),
             "open": pa.array([x.tobytes() for x in packed[1]], pa.binary()),
-            "crowded": pa.array([x.tobytes() for x in packed[2]], pa.binary()),
         })
 
-    entries = map_texts(docs.select("doc_id", "text", "tie"), reduce, "bucket int, entries binary, keys binary")
-    met = entries.groupBy("bucket").applyInArrow(meet, "target int, keys binary, spans binary, open binary, crowded binary")
-    settled = met.groupBy("target").applyInArrow(gather, "doc_id long, tie long, spans binary, open binary, crowded binary").checkpoint()
+    entries = map_texts(docs.select("doc_id", "text", "tie"), summarise, "bucket int, entries binary, keys binary")
+    met = entries.groupBy("bucket").applyInArrow(meet, "target int, keys binary, spans binary, open binary")
+    settled = met.groupBy("target").applyInArrow(gather, "doc_id long, tie long, spans binary, open binary").checkpoint()
 
     def fetch(part: pa.RecordBatch) -> dict[str, object]:
         values, bounds = units(part.column(1))
-        out: dict[str, list] = {"anchor": [], "start": [], "doc_id": [], "tie": [], "units": []}
+        out: dict[str, list] = {"anchor": [], "offset": [], "start": [], "doc_id": [], "tie": [], "units": []}
         for i, (doc, tie, wanted) in enumerate(zip(part.column(0).to_pylist(), part.column(2).to_pylist(), part.column(3).to_pylist())):
-            for a, start, end, _ in np.frombuffer(wanted, dtype=_OPEN).tolist():
-                row = (a - (1 << 64) if a >> 63 else a, start, doc, tie, values[bounds[i] + start : bounds[i] + end].tobytes())
+            for a, start, end, _, offset in np.frombuffer(wanted, dtype=_OPEN).tolist():
+                row = (a - (1 << 64) if a >> 63 else a, offset, start, doc, tie, values[bounds[i] + start : bounds[i] + end].tobytes())
                 for name, value in zip(out, row):
                     out[name].append(value)
         kinds = {"units": pa.binary()}
         return {n: pa.array(v, kinds.get(n, pa.int64())) for n, v in out.items()}
 
+    kind = units(pa.array(["x"]))[0].dtype
+
     def resolve(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("anchor", "ascending"), ("doc_id", "ascending")])
-        kind = np.uint8 if units(pa.array(["x"]))[0].dtype == np.uint8 else np.uint64
         anchors, ids = rows.column("anchor").to_numpy(), rows.column("doc_id").to_numpy()
         # A document may repeat a stretch within itself; each is looked up once.
         number: dict[tuple, int] = {}
@@ -235,16 +261,13 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     asked = _broadcast_if_light(settled.where(F.length("open") > 0).select("doc_id", "tie", "open"), "open")
     fetched = map_texts(
         docs.join(asked, ["doc_id", "tie"]).select("doc_id", "text", "tie", "open"), fetch,
-        "anchor long, start long, doc_id long, tie long, units binary",
-    )
-    shard = F.pmod(F.col("anchor"), F.lit(buckets * SHARDS_PER_BUCKET))
-    resolved = fetched.groupBy(shard.alias("shard")).applyInArrow(resolve, "doc_id long, tie long, spans binary")
-    every = settled.select("doc_id", "tie", "spans").unionByName(resolved)
-    crowded = settled.where(F.length("crowded") > 0).select("doc_id", "tie", "crowded")
-    if not crowded.isEmpty():
-        every = every.unionByName(_repeated_by_hash(docs, crowded, units, length))
-    every = every.where(F.length("spans") > 0)
-    every = every.groupBy("doc_id", "tie").agg(F.collect_list("spans").alias("spans"), F.lit(None).cast("array<binary>").alias("open"))
+        "anchor long, offset long, start long, doc_id long, tie long, units binary",
+    ).withColumn("low", F.lit(0).cast("long")).withColumn("high", F.lit(length - anchor).cast("long")).checkpoint()
+    small, spans = _divided(fetched, length, kind.itemsize)
+    shards = max(int(spark.conf.get("spark.sql.shuffle.partitions")), fetched.count() // SHARD_ROWS)
+    resolved = small.groupBy(F.pmod("anchor", F.lit(shards)).alias("shard")).applyInArrow(resolve, "doc_id long, tie long, spans binary")
+    every = settled.select("doc_id", "tie", "spans").unionByName(resolved).unionByName(spans).where(F.length("spans") > 0)
+    every = every.groupBy("doc_id", "tie").agg(F.collect_list("spans").alias("spans"))
 
     def join_up(part: pa.RecordBatch) -> dict[str, object]:
         spans = [merge_spans(np.frombuffer(b"".join(x), dtype=_SPAN)).tobytes() for x in part.column(2).to_pylist()]
@@ -253,53 +276,67 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
     return _map_rows(every, join_up, "doc_id long, tie long, spans binary").checkpoint()
 
 
-def _repeated_by_hash(docs: DataFrame, crowded: DataFrame, units: Units, length: int) -> DataFrame:
-    """The strings within the ``crowded`` contexts that smaller documents have there too, each as a span."""
+def _divided(rows: DataFrame, length: int, width: int) -> tuple[DataFrame, DataFrame]:
+    """Open contexts in groups that fit an index, and the spans of those found to be repeated on the way.
 
-    def strings(part: pa.RecordBatch) -> dict[str, object]:
-        values, bounds = units(part.column(1))
-        row, start = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
-        for i, packed in enumerate(part.column(3).to_pylist()):
-            for _, begin, end, _ in np.frombuffer(packed, dtype=_OPEN).tolist():
-                start.append(np.arange(begin, end - length + 1))
-                row.append(np.full(len(start[-1]), i))
-        row, start = np.concatenate(row), np.concatenate(start)
-        at = bounds[row] + start
-        hashes = RangeHash(values, seed=2)(at, at + length).view(np.int64)
-        return {"string": hashes, "doc_id": part.column(0).take(pa.array(row)), "tie": part.column(2).take(pa.array(row)), "start": start}
-
-    def as_spans(part: pa.RecordBatch) -> dict[str, object]:
-        spans = np.zeros(len(part), dtype=_SPAN)
-        spans["start"] = part.column(2).to_numpy()
-        spans["end"] = spans["start"] + length
-        return {"doc_id": part.column(0), "tie": part.column(1), "spans": pa.array([x.tobytes() for x in spans], pa.binary())}
-
-    asked = docs.join(_broadcast_if_light(crowded, "crowded"), ["doc_id", "tie"]).select("doc_id", "text", "tie", "crowded")
-    found = map_texts(asked, strings, "string long, doc_id long, tie long, start long").checkpoint()
-    least = found.groupBy("string").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")).where("least < greatest").checkpoint()
-    again = found.join(broadcast_if_small(least), "string").where("doc_id > least").select("doc_id", "tie", "start")
-    return _map_rows(again, as_spans, "doc_id long, tie long, spans binary")
+    A string is told by how many units of it lie before the anchor: at least ``low`` and at most
+    ``high``. All strings of a group have the units from ``low`` before the anchor's beginning
+    to ``length - high`` after it, which is their new anchor. ``width`` is the bytes of a unit.
+    """
+
+    def halve(part: pa.RecordBatch) -> dict[str, object]:
+        out: dict[str, list] = {n: [] for n in ("core", "offset", "start", "doc_id", "tie", "units", "low", "high", "spans")}
+        for offset, start, doc, tie, units, low, high in zip(*(part.column(i).to_pylist() for i in range(7))):
+            count, middle = len(units) // width, (low + high + 1) // 2
+            for least, most in ((low, middle - 1), (middle, high)):
+                begin, end = offset - min(most, offset), offset - max(least, offset - count + length) + length
+                if begin + length <= end:
+                    span = np.array([(start + begin, start + end)], dtype=_SPAN).tobytes()
+                    core = units[(offset - least) * width : (offset - most + length) * width]
+                    row = (core, offset - begin, start + begin, doc, tie, units[begin * width : end * width], least, most, span)
+                    for name, value in zip(out, row):
+                        out[name].append(value)
+        return {n: pa.array(v, pa.binary() if n in ("core", "units", "spans") else pa.int64()) for n, v in out.items()}
+
+    columns = ["offset", "start", "doc_id", "tie", "units", "low", "high"]
+    schema = "core binary, offset long, start long, doc_id long, tie long, units binary, low long, high long, spans binary"
+    small, spans = [], [rows.sparkSession.createDataFrame([], "doc_id long, tie long, spans binary")]
+    while True:
+        crowded = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > MAX_STRETCHES).select("anchor").checkpoint()
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, small, rows), reduce(DataFrame.unionByName, spans)
+        crowded = broadcast_if_small(crowded)
+        small.append(rows.join(crowded, "anchor", "left_anti"))
+        halves = (
+            _map_rows(rows.join(crowded, "anchor", "left_semi").select(columns), halve, schema)
+            .withColumn("anchor", F.xxhash64("core", "low")).withColumn("content", F.xxhash64("units", "offset")).drop("core").checkpoint()
+        )
+        contents = halves.groupBy("anchor", "content").agg(F.min("doc_id").alias("least")).checkpoint()
+        several = contents.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor").checkpoint()
+        known = halves.join(broadcast_if_small(contents), ["anchor", "content"])
+        spans.append(known.where("doc_id > least").select("doc_id", "tie", "spans"))
+        rows = known.where("doc_id = least").join(broadcast_if_small(several), "anchor", "left_semi").select("anchor", *columns).checkpoint()
 
 
 def _packed(keys: np.ndarray, found: np.ndarray, kinds: tuple[np.ndarray, ...], length: int, targets: int) -> pa.Table:
-    """Covered, open and crowded contexts with the documents they belong to, a row for each target of documents."""
+    """Covered and open contexts with the documents they belong to, a row for each target of documents."""
     target = (keys["tie"].view(np.uint64) % np.uint64(targets)).astype(np.int32)
-    out: dict[str, list] = {"target": [], "keys": [], "spans": [], "open": [], "crowded": []}
+    out: dict[str, list] = {"target": [], "keys": [], "spans": [], "open": []}
     sides = []
     for rows in kinds:
         rows = rows[np.argsort(target[found["doc"][rows]], kind="stable")]
         side = np.zeros(len(rows), dtype=_OPEN)
-        side["anchor"], side["start"], side["doc"] = found["anchor"][rows], found["start"][rows], found["doc"][rows]
+        for name in ("anchor", "start", "doc", "offset"):
+            side[name] = found[name][rows]
         side["end"] = side["start"] + found["strings"][rows] - 1 + length
-        sides.append((side, np.searchsorted(target[side["doc"]], np.arange(targets + 1))))
-    for t in range(targets):
-        own = [side[cuts[t] : cuts[t + 1]].copy() for side, cuts in sides]
+        sides.append((side, target[side["doc"]]))
+    for t in np.unique(np.concatenate([held for _, held in sides])).tolist():
+        own = [side[np.searchsorted(held, t) : np.searchsorted(held, t, side="right")].copy() for side, held in sides]
         used, doc = np.unique(np.concatenate([x["doc"] for x in own]), return_inverse=True)
-        if len(used):
-            for side, numbers in zip(own, np.split(doc, np.cumsum([len(x) for x in own])[:-1])):
-                side["doc"] = numbers
-            for name, value in zip(out, (t, keys[used].tobytes(), *(x.tobytes() for x in own))):
-                out[name].append(value)
+        for side, numbers in zip(own, np.split(doc, np.cumsum([len(x) for x in own])[:-1])):
+            side["doc"] = numbers
+        for name, value in zip(out, (t, keys[used].tobytes(), *(x.tobytes() for x in own))):
+            out[name].append(value)
     return pa.table({n: pa.array(v, pa.int32() if n == "target" else pa.binary()) for n, v in out.items()})
 
 

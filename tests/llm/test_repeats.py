@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from kitchenledger.llm import repeats
 from kitchenledger.llm.byte_index import byte_units, match_bytes, remove_repeated_strings
 from kitchenledger.llm.components import connected_components
 from kitchenledger.llm.jaccard import similar_documents
@@ -52,6 +53,24 @@ def test_byte_strings_match_brute_force(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("units,matcher", [(word_units, match_words), (byte_units, match_bytes)])
+def test_crowded_anchors_are_divided(spark, monkeypatch, units, matcher):
+    """Groups of more than three contexts are cut up; a third of all documents share a line, with other text around it."""
+    monkeypatch.setattr(repeats, "MAX_STRETCHES", 3)
+    rng = random.Random(12)
+    lines = [" ".join(rng.choice("ab") for _ in range(n)) for n in (25, 27, 52, 60)]
+    rows = [(i, "\n".join([sentence(rng, rng.randint(0, 9)), rng.choice(lines) if i % 3 else lines[0], sentence(rng, rng.randint(0, 9))])) for i in range(200)]
+    rows += [(i, t) for i, t in texts() if i is not None and len(t or "") < 10_000]
+    found = repeated_spans(keyed(documents(spark, rows), "doc_id", "text"), units, matcher, 50, 20).collect()
+    split = words if units is word_units else str.encode
+    expected = {}
+    for (i, t), flags in zip(rows, covered([(i, split(t or "")) for i, t in rows], 50)):
+        if any(flags):
+            expected[(i, t)] = [k for k, x in enumerate(flags) if x]
+    got = [(r.doc_id, [k for a, b in spans_of(r.spans).tolist() for k in range(a, b)]) for r in found]
+    assert sorted(got) == sorted((i, flags) for (i, _), flags in expected.items())
+
+
 @pytest.mark.parametrize("units,matcher,length", [(word_units, match_words, 50), (byte_units, match_bytes, 50)])
 def test_matcher_is_spared_what_very_many_documents_share(spark, units, matcher, length):
     rng = random.Random(9)

@@ -6,6 +6,12 @@ cluster. Within a cluster, the product of the sparse incidence matrix of documen
 n-grams with its transpose holds the number of n-grams that each two documents share. It
 is computed block by block, and pairs below the bound that follows from the two sizes are
 dropped at once; the rest are links.
+
+Clusters of a single block, nearly all, end there. Two steps keep the work on larger ones in
+proportion to their size. Documents that merely share boilerplate are parted first: similar
+sets have at least one of their rarest n-grams in common. Then all blocks are compared with
+themselves and with one document, the hub. Documents linked to it are in one group already,
+so only the others still meet all blocks.
 """
 
 from __future__ import annotations
@@ -22,6 +28,7 @@ from kitchenledger.llm.text import (
     RangeHash, Texts, identified, map_texts, mix64, owners, read_documents, texts_of, windows_within, words_of,
 )
 from kitchenledger.operators.sizing import broadcast_if_small
+from kitchenledger.operators.skew import join_unevenly
 from kitchenledger.session import checkpoint_root
 
 SHINGLE_WORDS = 5
@@ -33,9 +40,17 @@ BANDS, BAND_ROWS = 32, 3
 #: Documents, and n-grams of all of them together, in a block of the matrix.
 BLOCK_DOCS = 1024
 BLOCK_ENTRIES = 2_000_000
+#: So many documents of large clusters, picked by hash, tell how common n-grams are. The order
+#: of n-grams that follows decides how well documents are parted, never which are linked.
+SAMPLE_DOCS = 20_000
+#: The most common n-grams whose counts are kept; all others rank before them.
+COMMON_GRAMS = 500_000
+
 #: Columns that are multiplied at once.
 _COLUMNS = 4096
 
+_PLACES = "array<struct<part: int, block: int, side: int>>"
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -135,22 +150,100 @@ def _spanning(rows: np.ndarray, columns: np.ndarray, ids_a: np.ndarray, ids_b: n
     return kept
 
 
-def _links(groups: pa.Table) -> pa.Table:
-    """Links within one block, or between two."""
-    blocks, sides = groups.column("block").to_numpy(), []
-    for block in np.unique(blocks):
-        own = groups.filter(pa.array(blocks == block))
+def _links(rows: pa.Table) -> pa.Table:
+    """Links within one block, or between the documents of side 0 and those of side 1."""
+    of, sides = rows.column("side").to_numpy(), []
+    for side in np.unique(of):
+        own = rows.filter(pa.array(of == side))
         hashes = [np.frombuffer(x, dtype=np.uint64) for x in own.column("shingles").to_pylist()]
         sizes = np.array([len(h) for h in hashes])
         sides.append(((np.concatenate(hashes), np.repeat(np.arange(len(sizes)), sizes), sizes), own.column("rep").to_numpy()))
-    pair = groups.column("left")[0].as_py() != groups.column("right")[0].as_py()
-    if pair and len(sides) < 2:
-        return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     (a, ids_a), (b, ids_b) = sides[0], sides[-1]
-    x, y = _spanning(*similar_pairs(a, b, same=not pair), ids_a, ids_b)
+    x, y = _spanning(*similar_pairs(a, b, same=len(sides) == 1), ids_a, ids_b)
     return pa.table({"a": pa.array(x, pa.int64()), "b": pa.array(y, pa.int64())})
 
 
+def _linked(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """The links among the documents ``rep`` that share a place: ``component``, ``part`` and ``block``, each on a ``side``."""
+
+    def with_sets(part: pa.RecordBatch) -> dict[str, object]:
+        hashes, bounds = shingle_sets(part.column(1))
+        sets = [hashes[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
+        return {n: part.column(n) for n in ("rep", "component", "places")} | {"shingles": pa.array(sets, pa.large_binary()).cast(pa.binary())}
+
+    texts = docs.withColumnRenamed("doc_id", "rep").join(broadcast_if_small(placed), "rep").select("rep", "text", "component", "places")
+    sets = map_texts(texts, with_sets, "rep long, component long, places " + _PLACES + ", shingles binary")
+    met = sets.select("rep", "component", "shingles", F.inline("places"))
+    return met.groupBy("component", "part", "block").applyInArrow(_links, "a long, b long")
+
+
+def _in_blocks(clusters: DataFrame) -> DataFrame:
+    """The members of clusters with their ``block`` and the number of ``blocks``."""
+    sizes = clusters.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_ENTRIES)).cast("int").alias("blocks")
+    )
+    return clusters.join(broadcast_if_small(sizes), "component").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")).checkpoint()
+
+
+def _parted(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``members`` of clusters in smaller ones that still keep all similar sets together.
+
+    If two sets overlap enough, then in any order of the n-grams they share one among the
+    first quarter, and one more, of either. In order of rarity, boilerplate comes last.
+    """
+    texts = docs.withColumnRenamed("doc_id", "rep").join(broadcast_if_small(members.select("rep", "component")), "rep").select("rep", "text", "component")
+    picked = texts.join(F.broadcast(members.orderBy(F.xxhash64("rep")).limit(SAMPLE_DOCS).select("rep")), "rep").select("rep", "text")
+
+    def grams(part: pa.RecordBatch) -> dict[str, object]:
+        return {"gram": shingle_sets(part.column(1))[0].view(np.int64)}
+
+    counts = map_texts(picked, grams, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    common = np.array([tuple(r) for r in counts.orderBy(F.desc("n"), "gram").limit(COMMON_GRAMS).collect()], dtype=np.int64).reshape(-1, 2)
+    common = common[np.argsort(common[:, 0])]
+
+    def rarest(part: pa.RecordBatch) -> dict[str, object]:
+        hashes, bounds = shingle_sets(part.column(1))
+        sizes, doc, gram = np.diff(bounds), owners(bounds), hashes.view(np.int64)
+        at = np.minimum(np.searchsorted(common[:, 0], gram), max(len(common) - 1, 0))
+        known = common[at, 0] == gram if len(common) else np.zeros(len(gram), dtype=bool)
+        order = np.lexsort((gram, np.where(known, common[at, 1], 0) if len(common) else gram * 0, doc))
+        place = np.arange(len(gram)) - bounds[doc]
+        first = order[place < (sizes + (-sizes * MIN_PERCENT // 100) + 1)[doc]]
+        taken = pa.array(doc[first])
+        return {"rep": part.column(0).take(taken), "component": part.column(2).take(taken), "gram": gram[first]}
+
+    rare = map_texts(texts, rarest, "rep long, component long, gram long").checkpoint()
+    hubs = rare.groupBy("component", "gram").agg(F.min("rep").alias("hub"), F.max("rep").alias("last"), F.count(F.lit(1)).alias("n")).where("hub < last")
+    near = join_unevenly(rare, hubs.drop("last").checkpoint(), ["component", "gram"], "n", rare.count())
+    joined = connected_components(near.where("rep != hub").select(F.col("rep").alias("a"), F.col("hub").alias("b")))
+    return joined.withColumnRenamed("id", "rep").join(broadcast_if_small(members.select("rep", "n_shingles")), "rep")
+
+
+def _links_in_clusters(docs: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Links between members of the clusters that join all that similar pairs join."""
+    place = lambda part, block, side: F.struct(part.cast("int").alias("part"), block.cast("int").alias("block"), F.lit(side).alias("side"))
+    zero, numbers = F.lit(0), lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    members = _in_blocks(clusters)
+    small, large = members.where("blocks = 1"), members.where("blocks > 1")
+    links = _linked(docs, small.select("rep", "component", F.array(place(zero, zero, 0)).alias("places")))
+    if large.isEmpty():
+        return links
+
+    parted = _in_blocks(_parted(docs, large).select("rep", "component", "n_shingles"))
+    # The cluster's smallest id is its hub, and is in every block.
+    everywhere = F.transform(numbers("blocks"), lambda block: place(zero, block, 0))
+    placed = parted.select("rep", "component", F.when(F.col("rep") == F.col("component"), everywhere).otherwise(F.array(place(zero, F.col("block"), 0))).alias("places"))
+    near = _linked(docs, placed).checkpoint()
+    reached = connected_components(near).select(F.col("id").alias("rep"), F.col("component").alias("reached"))
+    state = parted.where("blocks > 1").join(broadcast_if_small(reached), "rep", "left").withColumn("apart", ~F.col("component").eqNullSafe(F.col("reached")))
+    left = state.groupBy("component").agg(F.ceil(F.count_if("apart") / BLOCK_DOCS).cast("int").alias("parts")).where("parts > 0").checkpoint()
+    part = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("parts"))
+    asking = F.when(F.col("apart"), F.transform(numbers("blocks"), lambda block: place(part, block, 0))).otherwise(F.array().cast(_PLACES))
+    answering = F.transform(numbers("parts"), lambda part: place(part, F.col("block"), 1))
+    rest = state.join(broadcast_if_small(left), "component").select("rep", "component", F.concat(asking, answering).alias("places"))
+    return links.unionByName(near).unionByName(_linked(docs, rest.checkpoint()))
+
+
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The size of each document's shingle set, and the smallest id reachable through links.
 
@@ -169,28 +262,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     hubs = banded.groupBy("band", "value").agg(F.min("rep").alias("hub"), F.count("*").alias("n")).where("n > 1")
     near = banded.join(hubs, ["band", "value"]).where("rep != hub").select(F.col("rep").alias("a"), F.col("hub").alias("b"))
     clusters = connected_components(near).withColumnRenamed("id", "rep").join(distinct.select("rep", "n_shingles"), "rep")
-    clusters = clusters.checkpoint()
-    sizes = clusters.groupBy("component").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("n_shingles") / BLOCK_ENTRIES)).cast("int").alias("blocks")
-    )
-    members = clusters.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-
-    def with_sets(part: pa.RecordBatch) -> dict[str, object]:
-        hashes, bounds = shingle_sets(part.column(1))
-        sets = [hashes[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:])]
-        return {n: part.column(n) for n in ("rep", "component", "block", "blocks")} | {"shingles": pa.array(sets, pa.large_binary()).cast(pa.binary())}
-
-    texts = docs.withColumnRenamed("doc_id", "rep").join(broadcast_if_small(members.drop("n_shingles")), "rep")
-    sets = map_texts(
-        texts.select("rep", "text", "component", "block", "blocks"), with_sets, "rep long, component long, block int, blocks int, shingles binary"
-    )
-    # Every two blocks of a cluster meet once; nearly all clusters have a single block.
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    paired = sets.withColumn("other", other).select(
-        "component", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"), "block", "rep", "shingles"
-    )
-    links = paired.groupBy("component", "left", "right").applyInArrow(_links, "a long, b long")
-    joined = connected_components(links)
+    joined = connected_components(_links_in_clusters(docs, clusters))
 
     rep = profiles.join(distinct.select(*key, "rep"), key, "left")
     return rep.join(joined.withColumnRenamed("id", "rep"), "rep", "left").select(

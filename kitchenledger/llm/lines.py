@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kitchenledger.llm.repeats import keyed, original_id
 from kitchenledger.llm.text import read_documents
 from kitchenledger.operators.sizing import broadcast_if_small, fits
+from kitchenledger.operators.skew import join_unevenly
 from kitchenledger.session import checkpoint_root
 
 #: A line is dropped when it has at least so many characters and is found in at least so many documents.
@@ -22,9 +23,6 @@ MIN_DOCUMENTS = 2
 #: White space that does not count at either end of a line.
 BLANKS = " \t\n\v\f\r"
 
-#: At most so many lines can each make up more than one in this number of all lines.
-FREQUENT = 10_000
-
 #: Dropped positions that may be sent to every task (64 MB).
 BROADCAST_MAX_POSITIONS = 1 << 24
 
@@ -56,16 +54,10 @@ def _shared_lines(lines: DataFrame, min_documents: int) -> DataFrame:
 
 
 def _owned(lines: DataFrame, shared: DataFrame) -> DataFrame:
-    """The lines that are shared, with the first document that has them.
-
-    A line that a large part of all documents share would fill one task of a shuffled
-    join. Few lines can be that frequent, so these are always sent to every task.
-    """
+    """The lines that are shared, with the first document that has them."""
     if fits(shared):
         return lines.join(F.broadcast(shared), _LINE)
-    limit = shared.agg(F.sum("uses")).first()[0] // FREQUENT
-    frequent, others = shared.where(F.col("uses") > limit), shared.where(F.col("uses") <= limit)
-    return lines.join(F.broadcast(frequent), _LINE).unionByName(lines.join(others, _LINE))
+    return join_unevenly(lines, shared, _LINE, "uses", shared.agg(F.sum("uses")).first()[0])
 
 
 def remove_repeated_lines(

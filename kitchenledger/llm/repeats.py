@@ -114,11 +114,13 @@ def _later(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 def _in_several(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which rows have a key that occurs with more than one id."""
-    _, group = np.unique(keys, return_inverse=True)
-    least, most = np.full(len(keys), np.iinfo(np.int64).max), np.full(len(keys), np.iinfo(np.int64).min)
-    np.minimum.at(least, group, ids)
-    np.maximum.at(most, group, ids)
-    return (least < most)[group]
+    order = np.argsort(keys)
+    first = np.flatnonzero(np.append(True, keys[order[1:]] != keys[order[:-1]])[: len(order)])
+    out = np.zeros(len(keys), dtype=bool)
+    if len(first):
+        several = np.minimum.reduceat(ids[order], first) < np.maximum.reduceat(ids[order], first)
+        out[order] = np.repeat(several, np.diff(np.append(first, len(order))))
+    return out
 
 
 def _witnesses(found: np.ndarray, ids: np.ndarray) -> np.ndarray:

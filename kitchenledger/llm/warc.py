@@ -25,13 +25,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kitchenledger.session import scratch_path
+from kitchenledger.operators.sizing import fits
+from kitchenledger.operators.skew import join_unevenly
+from kitchenledger.session import checkpoint_root, scratch_path
 from kitchenledger.sources.tables import table_path
 
 #: Payloads of at least so many bytes are stored once only.
 MIN_REVISIT_BYTES = 0
-#: Records of one archive file; a reader holds one file at a time.
+#: Records, and bytes of pages, that an archive file holds at most; a reader holds one file at a time.
 FILE_RECORDS = 1000
+FILE_BYTES = 1 << 30
 
 _END = b"\r\n\r\n"
 _VERSION = re.compile(rb"WARC/\d\.\d\r\n")
@@ -187,20 +190,31 @@ def read_archive(data: bytes) -> Iterator[Record | Gap]:
         yield Gap(lost, at - lost, "damaged member")
 
 
-def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, file_records: int = FILE_RECORDS) -> None:
+def write_archives(
+    pages: DataFrame, path: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, file_records: int = FILE_RECORDS, file_bytes: int = FILE_BYTES
+) -> None:
     """Write each row of ``page_id``, ``url`` and ``html`` as one record under the new folder ``path``.
 
     A NULL page is an empty payload. Among equal payloads the row of the largest id is
     stored as a response, as is every repeat of that row; the others become revisits.
-    Ids may be NULL and are never referred to.
+    Ids may be NULL and are never referred to. A page that alone exceeds ``file_bytes`` gets
+    a file of its own.
+
+    Pages are matched by digest without their text, and only those with a digest that occurs
+    again are looked up, so a page that very many addresses share burdens no single task.
     """
+    checkpoint_root(pages.sparkSession)
     html = F.coalesce(F.col("html"), F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"), F.sha1(html).alias("sha1"))
-    originals = rows.groupBy("sha1").agg(F.max("page_id").alias("original"))
     size = F.octet_length("html")
-    known = rows.join(originals, "sha1").withColumn(
+    payloads = rows.groupBy("sha1").agg(F.max("page_id").alias("original"), F.count(F.lit(1)).alias("n"), F.max(size).alias("size")).checkpoint()
+    total, largest = payloads.agg(F.sum("n"), F.max("size")).first()
+    repeated = payloads.where(F.col("n") > 1).select("sha1", "original", "n")
+    joined = rows.join(F.broadcast(repeated), "sha1", "left") if fits(repeated) else join_unevenly(rows, repeated, "sha1", "n", total, "left")
+    known = joined.withColumn(
         "original", F.when((size >= min_revisit_bytes) & ~F.col("original").eqNullSafe(F.col("page_id")), F.col("original"))
     )
+    file_records = max(1, min(file_records, file_bytes // max(largest or 0, 1)))
 
     def to_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from kitchenledger.llm import repeats
+from kitchenledger.llm import components, jaccard, repeats
 from kitchenledger.llm.byte_index import byte_units, match_bytes, remove_repeated_strings
 from kitchenledger.llm.components import connected_components
 from kitchenledger.llm.jaccard import similar_documents
@@ -130,7 +130,34 @@ def test_similar_documents_match_brute_force(spark):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
-def test_components_of_a_long_path_and_a_star(spark):
+@pytest.mark.parametrize("block", [6, 1024])
+def test_large_clusters_match_brute_force(spark, monkeypatch, block):
+    """Boilerplate in most documents, and families of near copies whose ends are linked through others only."""
+    monkeypatch.setattr(jaccard, "BLOCK_DOCS", block)
+    rng, rows = random.Random(21), []
+    boiler = sentence(rng, 70)
+    for i in range(60):
+        rows.append((1000 - i, f"{boiler} {sentence(rng, 40)}"))
+    for family in range(3):
+        own = sentence(rng, 120).split()
+        for i in range(25):
+            own[rng.randrange(120)] = sentence(rng, 1)
+            rows.append((rng.randrange(10**6) * 3 + family, " ".join(own)))
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (t.split() for _, t in rows)]
+    number = [i for i, _ in rows]
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and number[i] != number[j]:
+                old, new = max(number[i], number[j]), min(number[i], number[j])
+                number = [new if n == old else n for n in number]
+    got = {r.doc_id: r.component_id for r in similar_documents(documents(spark, rows)).collect()}
+    assert got == {i: n for (i, _), n in zip(rows, number)} and len(set(number)) < 80
+
+
+@pytest.mark.parametrize("limit", [None, 10])
+def test_components_of_a_long_path_and_a_star(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(components, "broadcast_limit", lambda df: limit)
     edges = [(i, i + 1) for i in range(1, 40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (None, 3)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {i: 1 for i in range(1, 41)} | {i: 100 for i in range(100, 140)}

@@ -135,6 +135,23 @@ def test_archives_round_trip(spark, tmp_path):
          (5, "response", None, 20), (None, "response", None, 1)], key=str)
 
 
+@pytest.mark.parametrize("limit", [None, 3])
+def test_pages_shared_by_very_many_addresses(spark, tmp_path, limit):
+    """With a limit of 3 rows to broadcast, frequent payloads are sent to all tasks and the others shuffled."""
+    pages = [(k, f"http://{k}", "not found" if k % 3 else f"page {k // 6}") for k in range(120)] + [(500, "big", "x" * 5000)]
+    if limit:
+        spark.conf.set("kitchenledger.broadcast.maxRows", limit)
+    try:
+        warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(2), str(tmp_path / "a"), file_bytes=20_000)
+    finally:
+        spark.conf.unset("kitchenledger.broadcast.maxRows")
+    last = {html: k for k, _, html in pages}
+    number = lambda x: int(x[10:-1]) if x else None
+    got = {number(r.record_id): (r.record_type, number(r.refers_to), r.payload_bytes) for r in warc.read_archives(spark, str(tmp_path / "a")).collect()}
+    assert got == {k: ("response", None, len(h)) if last[h] == k else ("revisit", last[h], len(h)) for k, _, h in pages}
+    assert len(list((tmp_path / "a").glob("part-*"))) >= 30
+
+
 def _record(k: int) -> bytes:
     return (warc._page_record(k, "u", f"page {k}", "00" * 20, None) + "\r\n\r\n").encode()
 

@@ -142,36 +142,33 @@ def runner_success_rate(trips: DataFrame) -> DataFrame:
 
 
 def runner_scorecard(runners: DataFrame, trips: DataFrame, customer_orders: DataFrame) -> DataFrame:
-    """One row per registered courier: records, deliveries, success rate, mean wait and speed."""
-    records = trips.groupBy("runner_id").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_distinct(F.when(F.col("distance") > 0, F.col("order_id"))).alias("delivered_orders"),
+    """One row per registered courier: records, deliveries, success rate, mean wait and speed.
+
+    Dispatch records are read once and reduced to a row per courier and order. It keeps the
+    distinct pickups and rides, mostly one of each, so repeated records count once.
+    """
+    ride = F.struct("distance", "duration")
+    per_order = trips.where("runner_id IS NOT NULL").groupBy("runner_id", "order_id").agg(
+        F.count(F.lit(1)).alias("_records"),
         F.count("pickup_time").alias("_picked"),
+        F.coalesce(F.bool_or(F.col("distance") > 0), F.lit(False)).alias("_delivered"),
+        F.collect_set("pickup_time").alias("_pickups"),
+        F.collect_set(F.when(F.col("distance").isNotNull() & (F.col("duration") > 0), ride)).alias("_rides"),
     )
-    waits = (
-        _order_waits(customer_orders, trips, ["runner_id", "order_id", "pickup_time"])
-        .groupBy("runner_id")
-        .agg(mean_minutes(F.sum("_s"), F.count(F.lit(1))).alias("mean_wait_minutes"))
-    )
-    speeds = (
-        trips.where(F.col("distance").isNotNull() & (F.col("duration") > 0))
-        .select("runner_id", "order_id", "distance", "duration")
-        .distinct()
-        .groupBy("runner_id")
-        .agg(F.avg(trip_speed()).alias("mean_speed_kmh"))
-    )
-    joined = (
-        runners.select("runner_id")
-        .join(records, "runner_id", "left")
-        .join(waits, "runner_id", "left")
-        .join(speeds, "runner_id", "left")
+    waited = F.aggregate("_pickups", F.lit(0).cast("bigint"), lambda total, p: total + seconds_between(F.col("_ot"), p))
+    speeds = F.aggregate("_rides", F.lit(0.0), lambda total, r: total + r["distance"] / (r["duration"] / 60))
+    per_runner = per_order.join(order_times(customer_orders), "order_id", "left").groupBy("runner_id").agg(
+        F.sum("_records").alias("records"),
+        F.count_if("_delivered").alias("delivered_orders"),
+        F.sum("_picked").alias("_picked"),
+        mean_minutes(F.sum(waited), F.sum(F.when(F.col("_ot").isNotNull(), F.size("_pickups")))).alias("mean_wait_minutes"),
+        F.try_divide(F.sum(speeds), F.sum(F.size("_rides"))).alias("mean_speed_kmh"),
     )
-    records_col = F.coalesce("records", F.lit(0))
-    return joined.select(
+    return runners.select("runner_id").join(per_runner, "runner_id", "left").select(
         "runner_id",
-        records_col.alias("records"),
+        F.coalesce("records", F.lit(0)).alias("records"),
         F.coalesce("delivered_orders", F.lit(0)).alias("delivered_orders"),
-        F.when(records_col > 0, F.col("_picked") * 100 / F.col("records")).alias("success_pct"),
+        (F.col("_picked") * 100 / F.col("records")).alias("success_pct"),
         "mean_wait_minutes",
         "mean_speed_kmh",
     )

@@ -96,7 +96,7 @@ def start_hourly_line_volume(
         F.count(F.lit(1)).alias("total_volume")
     )
     path, ck = _paths(out_root, "hourly_line_volume")
-    return [upsert_changes(counts, path, ck, available_now, interval)]
+    return [upsert_changes(counts, ["hour_start"], path, ck, available_now, interval)]
 
 
 def stream_hourly_line_volume(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -120,7 +120,7 @@ def start_runner_success(
         F.count("pickup_time").alias("succesful_delivery"), F.count(F.lit(1)).alias("total_order")
     )
     path, ck = _paths(out_root, "runner_success")
-    return [upsert_changes(counts, path, ck, available_now, interval)]
+    return [upsert_changes(counts, ["runner_id"], path, ck, available_now, interval)]
 
 
 def stream_runner_success(spark: SparkSession, source: str, out_root: str) -> DataFrame:
@@ -144,7 +144,7 @@ def start_customer_spend(
         F.sum("price").cast("bigint").alias("total_spent")
     )
     path, ck = _paths(out_root, "customer_spend")
-    return [upsert_changes(spend, path, ck, available_now, interval)]
+    return [upsert_changes(spend, ["customer_id"], path, ck, available_now, interval)]
 
 
 def stream_customer_spend(spark: SparkSession, source: str, menu: DataFrame, out_root: str) -> DataFrame:
@@ -168,7 +168,7 @@ def start_points_balance(
         F.sum("_points").cast("bigint").alias("total_points")
     )
     path, ck = _paths(out_root, "points_balance")
-    return [upsert_changes(balance, path, ck, available_now, interval)]
+    return [upsert_changes(balance, ["customer_id"], path, ck, available_now, interval)]
 
 
 def stream_points_balance(spark: SparkSession, source: str, menu: DataFrame, out_root: str) -> DataFrame:
@@ -192,7 +192,7 @@ def start_extra_counts(
         F.count(F.lit(1)).alias("added_extra")
     )
     path, ck = _paths(out_root, "extra_counts")
-    return [upsert_changes(counts, path, ck, available_now, interval)]
+    return [upsert_changes(counts, ["topping_name"], path, ck, available_now, interval)]
 
 
 def stream_extra_counts(spark: SparkSession, source: str, pizza_toppings: DataFrame, out_root: str) -> DataFrame:
@@ -222,7 +222,7 @@ def start_order_times(
         F.min("order_time").alias("order_time"), F.min("delivered_at").alias("delivered_at")
     )
     path, ck = _paths(out_root, "order_times")
-    return [upsert_changes(times, path, ck, available_now, interval)]
+    return [upsert_changes(times, ["order_id"], path, ck, available_now, interval)]
 
 
 def stream_late_deliveries(
@@ -260,7 +260,7 @@ def start_order_states(
     ever = [F.coalesce(F.bool_or(flag), F.lit(False)).alias(flag) for flag in ("picked_up", "delivered", "cancelled")]
     states = events.groupBy("order_id").agg(F.min("order_time").alias("order_time"), F.max("order_time").alias("last_time"), *ever)
     path, ck = _paths(out_root, "order_states")
-    return [upsert_changes(states, path, ck, available_now, interval)]
+    return [upsert_changes(states, ["order_id"], path, ck, available_now, interval)]
 
 
 def stream_overdue_orders(

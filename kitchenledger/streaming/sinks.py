@@ -7,7 +7,8 @@ batch writes a new folder and then a commit record naming it, and readers use
 committed attempts only. A batch replayed after a failure computes the same rows
 from the same offsets and state, so any committed attempt of it is correct and
 nothing written earlier is ever deleted. The current value of a key is its row
-from the highest batch id. The checkpoint keeps source offsets and aggregation
+from the highest batch id. From time to time the current values of all keys are written out
+whole, so readers need only those and the batches after them. The checkpoint keeps source offsets and aggregation
 state, so a restart resumes where the last committed batch ended.
 """
 
@@ -23,6 +24,12 @@ from pyspark.sql.types import StructType
 
 from kitchenledger.session import DEFAULT_CONF
 
+#: After each so many micro-batches the current values are written out whole.
+SNAPSHOT_BATCHES = 50
+
+#: A record with a ``snapshot`` names the folder that holds the values up to its batch.
+_COMMIT_SCHEMA = "batch_id bigint, attempt string, snapshot string"
+
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
@@ -56,16 +63,24 @@ def append_to_files(
 
 
 def upsert_changes(
-    df: DataFrame, path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
+    df: DataFrame, keys: Sequence[str], path: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
     """Write the rows each micro-batch updates under ``path``, one committed attempt per batch."""
-    root = path.rstrip("/")
+    root, every = path.rstrip("/"), SNAPSHOT_BATCHES
+    values = [c for c in df.columns if c not in keys]
+
+    def commit(spark: SparkSession, batch_id: int, attempt: str, snapshot: str | None = None) -> None:
+        record = spark.createDataFrame([(batch_id, attempt, snapshot)], _COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{batch_id}-{attempt}{'-snapshot' if snapshot else ''}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        attempt = "a" + uuid.uuid4().hex
+        spark, attempt = batch.sparkSession, "a" + uuid.uuid4().hex
         batch.write.mode("errorifexists").parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
-        commit = batch.sparkSession.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        commit.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/{batch_id}-{attempt}")
+        commit(spark, batch_id, attempt)
+        if (batch_id + 1) % every == 0:
+            snapshot = f"{root}/_snapshots/{batch_id}-{attempt}"
+            latest_values(spark, root, keys, values).write.mode("errorifexists").parquet(snapshot)
+            commit(spark, batch_id, attempt, snapshot)
 
     writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     return _trigger(writer, available_now, interval).start()
@@ -74,14 +89,13 @@ def upsert_changes(
 def latest_values(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The current row per key of a change folder written by :func:`upsert_changes`."""
     root = path.rstrip("/")
-    committed = (
-        spark.read.schema("batch_id bigint, attempt string")
-        .option("recursiveFileLookup", "true")
-        .json(f"{root}/_commits")
-        .groupBy("batch_id")
-        .agg(F.max("attempt").alias("attempt"))
-    )
-    changes = spark.read.parquet(root).join(committed, ["batch_id", "attempt"], "left_semi")
+    commits = spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(f"{root}/_commits")
+    snapshot = commits.where("snapshot IS NOT NULL").orderBy(F.desc("batch_id")).first()
+    committed = commits.where("snapshot IS NULL").groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    changes = spark.read.parquet(root).join(committed, ["batch_id", "attempt"], "left_semi").select("batch_id", *keys, *values)
+    if snapshot:
+        held = spark.read.parquet(snapshot["snapshot"]).withColumn("batch_id", F.lit(snapshot["batch_id"]))
+        changes = changes.where(F.col("batch_id") > snapshot["batch_id"]).unionByName(held)
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 

@@ -12,7 +12,7 @@ from kitchenledger.plans import ingredients, loyalty, orders
 from kitchenledger.plans.cleaning import clean_order_lines, clean_trips
 from kitchenledger.schemas import CUSTOMER_ORDERS, ORDER_DROPOFFS, RUNNER_ORDERS
 from kitchenledger.sources.tables import RawTables
-from kitchenledger.streaming import jobs
+from kitchenledger.streaming import jobs, sinks
 from tests.compare import data_dir, normalised
 
 
@@ -153,6 +153,24 @@ def test_changelog_ignores_replays_and_uncommitted_attempts(spark, tmp_path):
     assert [tuple(r) for r in latest_values(spark, root, ["k"], ["v"]).collect()] == [(1, 7)]
 
 
+def test_readers_start_from_the_last_snapshot(spark, raw, tmp_path, monkeypatch):
+    """Five micro-batches with the values written out after every second one; a restart goes on from there."""
+    monkeypatch.setattr(sinks, "SNAPSHOT_BATCHES", 2)
+    files = _arrivals(raw.customer_orders, str(tmp_path / "staged"), parts=5)
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    for part in (files[:3], files[3:]):
+        _land(part, landing)
+        sinks.run_to_end(*jobs.start_extra_counts(spark, landing, raw.pizza_toppings, out, max_files_per_trigger=1))
+    result = sinks.latest_values(spark, f"{out}/extra_counts", ["topping_name"], ["added_extra"])
+    _same(result, ingredients.extra_counts(clean_order_lines(raw.customer_orders), raw.pizza_toppings))
+    assert len(os.listdir(f"{out}/extra_counts/_snapshots")) == 2
+    # Changes before the last snapshot are not read again.
+    for old in glob.glob(f"{out}/extra_counts/batch_id=[0-3]/*/*.parquet"):
+        assert os.path.exists(old)
+    read = [f for f in result.inputFiles() if "batch_id=" in f]
+    assert read and "PartitionFilters: [isnotnull(batch_id" in result._jdf.queryExecution().toString()
+
+
 def test_continuous_mode_stopped_mid_stream_and_restarted(spark, raw, tmp_path):
     """A processing-time stream, one file per micro-batch, stopped after part of the input."""
     files = _arrivals(raw.customer_orders, str(tmp_path / "staged"))

@@ -22,13 +22,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
-    count, limit, before = edges.count(), broadcast_limit(edges), None
+    limit = broadcast_limit(edges)
+    while True:
+        ends = edges.select("a", F.lit(1).alias("out"), F.lit(False).alias("into")).unionByName(
+            edges.select(F.col("b").alias("a"), F.lit(0).alias("out"), F.lit(True).alias("into"))
+        )
+        ends = ends.groupBy("a").agg(F.sum("out").alias("out"), F.bool_or("into").alias("into"))
+        # Done when every vertex points at one other at most, and that one at none.
+        count, unfinished = ends.agg(F.sum("out"), F.count_if(F.expr("out > 1 OR (out > 0 AND into)"))).first()
+        if not unfinished:
+            break
 
-    def with_least(rows: DataFrame, least: DataFrame, total: int) -> DataFrame:
-        # A graph has at most twice as many vertices as edges.
-        return rows.join(F.broadcast(least), "a") if 2 * count <= limit else join_unevenly(rows, least, "a", "n", total)
+        def with_least(rows: DataFrame, least: DataFrame, total: int) -> DataFrame:
+            # A graph has at most twice as many vertices as edges.
+            return rows.join(F.broadcast(least), "a") if 2 * count <= limit else join_unevenly(rows, least, "a", "n", total)
 
-    while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count(F.lit(1)).alias("n"))
         large = with_least(both.where("b > a"), least, 2 * count).select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -36,10 +44,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         least = edges.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
         small = with_least(edges, least, count).select(F.col("b").alias("a"), F.col("least").alias("b"))
         edges = small.unionByName(least.select("a", F.col("least").alias("b"))).where("a != b").distinct().checkpoint()
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == before:
-            break
-        before, count = now, now[0]
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
     )

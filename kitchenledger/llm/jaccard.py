@@ -131,8 +131,8 @@ def similar_pairs(a: tuple, b: tuple, same: bool, min_percent: int = MIN_PERCENT
     return np.nonzero(enough)
 
 
-def _spanning(rows: np.ndarray, columns: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[list[int], list[int]]:
-    """Of the links between two blocks, as many as keep together what they join."""
+def _stars(rows: np.ndarray, columns: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[list[int], list[int]]:
+    """Links between two blocks that keep together what the given ones join, each to the smallest id so joined."""
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -140,14 +140,11 @@ def _spanning(rows: np.ndarray, columns: np.ndarray, ids_a: np.ndarray, ids_b: n
             parent[x] = x = parent[parent[x]]
         return x
 
-    kept: tuple[list[int], list[int]] = ([], [])
     for x, y in zip(ids_a[rows].tolist(), ids_b[columns].tolist()):
         p, q = root(x), root(y)
-        if p != q:
-            parent[max(p, q)] = min(p, q)
-            kept[0].append(x)
-            kept[1].append(y)
-    return kept
+        parent[max(p, q)] = min(p, q)
+    linked = [x for x in parent if root(x) != x]
+    return linked, [root(x) for x in linked]
 
 
 def _links(rows: pa.Table) -> pa.Table:
@@ -159,7 +156,7 @@ def _links(rows: pa.Table) -> pa.Table:
         sizes = np.array([len(h) for h in hashes])
         sides.append(((np.concatenate(hashes), np.repeat(np.arange(len(sizes)), sizes), sizes), own.column("rep").to_numpy()))
     (a, ids_a), (b, ids_b) = sides[0], sides[-1]
-    x, y = _spanning(*similar_pairs(a, b, same=len(sides) == 1), ids_a, ids_b)
+    x, y = _stars(*similar_pairs(a, b, same=len(sides) == 1), ids_a, ids_b)
     return pa.table({"a": pa.array(x, pa.int64()), "b": pa.array(y, pa.int64())})
 
 
@@ -234,8 +231,9 @@ def _links_in_clusters(docs: DataFrame, clusters: DataFrame) -> DataFrame:
     everywhere = F.transform(numbers("blocks"), lambda block: place(zero, block, 0))
     placed = parted.select("rep", "component", F.when(F.col("rep") == F.col("component"), everywhere).otherwise(F.array(place(zero, F.col("block"), 0))).alias("places"))
     near = _linked(docs, placed).checkpoint()
-    reached = connected_components(near).select(F.col("id").alias("rep"), F.col("component").alias("reached"))
-    state = parted.where("blocks > 1").join(broadcast_if_small(reached), "rep", "left").withColumn("apart", ~F.col("component").eqNullSafe(F.col("reached")))
+    reached = near.select(F.col("a").alias("rep"), F.col("b").alias("component"), F.lit(True).alias("reached"))
+    state = parted.where("blocks > 1").join(broadcast_if_small(reached), ["rep", "component"], "left")
+    state = state.withColumn("apart", F.col("reached").isNull() & (F.col("rep") != F.col("component")))
     left = state.groupBy("component").agg(F.ceil(F.count_if("apart") / BLOCK_DOCS).cast("int").alias("parts")).where("parts > 0").checkpoint()
     part = F.pmod(F.xxhash64("rep", F.lit(1)), F.col("parts"))
     asking = F.when(F.col("apart"), F.transform(numbers("blocks"), lambda block: place(part, block, 0))).otherwise(F.array().cast(_PLACES))

@@ -2,9 +2,11 @@
 
 An item counts as leaked into a document that holds at least three quarters of its
 five-word shingles. A short item hardly changes the MinHash of a long document, so
-similarity is of no use here; containment is searched from the item's side instead.
-Each item keeps its smallest shingle hashes: one more than it may lack. A document that holds enough of an item then holds at least one of those, so
-looking them up finds every case. The pairs found are verified on all shingles.
+similarity is of no use here; containment is searched from the item's side instead, by
+items of about the same size. All items of a size class keep a MinHash sketch, their
+smallest shingle hashes, of one length. It exceeds what any of them may lack by the number of hashes that a
+document must then share, so looking these up finds every case and few others. The pairs
+found are verified on all shingles.
 """
 
 from __future__ import annotations
@@ -36,13 +38,20 @@ def shingle_hashes(text: Column, words: int = SHINGLE_WORDS) -> Column:
 
 
 def item_sketches(items: DataFrame) -> DataFrame:
-    """Per item its distinct shingles, their number, how many must be shared, and its sketch, a quarter of them."""
-    size = F.size("shingles")
+    """Per item its distinct shingles, how many of them a document needs, and its sketch, of which it needs ``least``.
+
+    A size class reaches from a power of two to the next. Its largest size says how many
+    shingles an item of the class may lack at most.
+    """
+    smallest = F.pow(F.lit(2), F.floor(F.log2("n_shingles"))).cast("int")
+    largest = 2 * F.col("size_class") - 1
     return (
         items.select("item_id", F.array_sort(F.array_distinct(shingle_hashes(F.col("text")))).alias("shingles"))
-        .withColumn("n_shingles", size).where("n_shingles > 0")
+        .withColumn("n_shingles", F.size("shingles")).where("n_shingles > 0")
         .withColumn("needed", F.ceil(F.col("n_shingles") * MIN_PERCENT / 100).cast("int"))
-        .withColumn("sketch", F.slice("shingles", F.lit(1), F.col("n_shingles") - F.col("needed") + 1))
+        .withColumn("size_class", smallest)
+        .withColumn("least", F.greatest(F.lit(1), F.floor(F.col("size_class") / 8).cast("int")))
+        .withColumn("sketch", F.slice("shingles", F.lit(1), F.floor(largest * (100 - MIN_PERCENT) / 100).cast("int") + F.col("least")))
     )
 
 
@@ -51,15 +60,17 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
     ``items`` has ``item_id`` and ``text``. Texts that are NULL or shorter than a shingle
     contain nothing and are contained nowhere. Repeated documents or items with one id
-    count as one, by the better match.
+    count as one, by the better match. Documents without an id are left out. Empty tables give
+    an empty result.
     """
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     sketches = item_sketches(items).checkpoint()
-    lookup = sketches.select("item_id", F.explode("sketch").alias("shingle"))
+    lookup = sketches.select("item_id", "least", F.explode("sketch").alias("shingle"))
     found = (
         texts.select("doc_id", F.explode(shingle_hashes(F.col("text"))).alias("shingle"))
-        .join(broadcast_if_small(lookup), "shingle").select("doc_id", "item_id").distinct().checkpoint()
+        .join(broadcast_if_small(lookup), "shingle").groupBy("doc_id", "item_id").agg(F.count_distinct("shingle").alias("n"), F.min("least").alias("least"))
+        .where("n >= least").select("doc_id", "item_id").checkpoint()
     )
     shared = F.size(F.array_intersect("shingles", "doc_shingles"))
     suspects = texts.join(broadcast_if_small(found.select("doc_id").distinct()), "doc_id").select("doc_id", shingle_hashes(F.col("text")).alias("doc_shingles"))

@@ -124,6 +124,23 @@ def test_leaks_match_brute_force(spark):
     assert {(r.doc_id, r.item_id) for r in got.collect()} == expected and (50, 4) in expected
 
 
+def test_leaks_of_items_of_all_sizes(spark):
+    """Items of 5 to 500 words, of which documents hold just enough or just too little."""
+    rng, items, docs = random.Random(18), [], []
+    for k, n in enumerate([5, 6, 7, 8, 9, 11, 12, 13, 19, 20, 36, 68, 131, 132, 260, 500]):
+        item = sentence(rng, n).split()
+        items.append((k, " ".join(item)))
+        needed = -(-(n - 4) * 75 // 100)
+        for shared in (needed, needed - 1, n - 4):
+            begin = rng.randint(0, n - 4 - shared)
+            docs.append((len(docs), " ".join([sentence(rng, 70), *item[begin : begin + shared + 4 * (shared > 0)], sentence(rng, 70)])))
+    found = find_leaks(documents(spark, docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    expected = {(d, d // 3) for d in range(len(docs)) if d % 3 != 1}
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+    assert find_leaks(documents(spark, []), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+    assert find_leaks(documents(spark, docs), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a", "<p>x"), (2, None, "<p>x"), (2, None, "<p>x"), (3, "u v", None), (4, "é", ""), (5, "y", "WARC/1.1\r\n\r\n\r\n日本"), (None, "z", "q")]
     warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "a"), file_records=2)

@@ -19,7 +19,7 @@ from kitchenledger.functions.numeric import (
 )
 from kitchenledger.functions.timeparts import iso_week, seconds_between, week_monday
 from kitchenledger.plans.cleaning import TRIPS_CTE, clean_trips
-from kitchenledger.plans.shared import order_times
+from kitchenledger.plans.shared import count_lines, order_times
 from kitchenledger.sources.tables import RawTables
 
 
@@ -38,7 +38,7 @@ def _pickup_line_pairs(customer_orders: DataFrame, trips: DataFrame) -> DataFram
 
     ``_c`` is the number of lines sharing that order time and ``_s`` the wait in seconds.
     """
-    lines = customer_orders.groupBy("order_id", "order_time").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id", "order_time").agg(count_lines(customer_orders).alias("_c"))
     picked = trips.where(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
     return picked.join(lines, "order_id").withColumn("_s", seconds_between(F.col("order_time"), F.col("pickup_time")))
 
@@ -87,7 +87,7 @@ def prep_time_by_order_size(customer_orders: DataFrame, trips: DataFrame) -> Dat
 
 def customer_distance(customer_orders: DataFrame, trips: DataFrame) -> DataFrame:
     """Mean distance per customer over line-trip pairs, to a whole number (halves to even)."""
-    lines = customer_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id", "customer_id").agg(count_lines(customer_orders).alias("_c"))
     per_order = trips.groupBy("order_id").agg(
         F.sum(F.col("distance").cast(DISTANCE_DECIMAL)).alias("_d"), F.count("distance").alias("_nd")
     )

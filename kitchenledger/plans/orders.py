@@ -16,13 +16,13 @@ from kitchenledger.functions.cleaning import cancelled_flag, normalised_reason
 from kitchenledger.functions.timeparts import weekday_sunday0
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import LINES_CTE, TRIPS_CTE, clean_order_lines, clean_trips
-from kitchenledger.plans.shared import delivered_records
+from kitchenledger.plans.shared import count_lines, delivered_records
 from kitchenledger.sources.tables import RawTables
 
 
 def items_ordered(customer_orders: DataFrame) -> DataFrame:
     """Number of order lines, cancelled orders and unknown products included."""
-    return customer_orders.agg(F.count(F.lit(1)).alias("pizzas_ordered"))
+    return customer_orders.agg(count_lines(customer_orders).alias("pizzas_ordered"))
 
 
 def unique_orders(customer_orders: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def ordered_per_customer_product(customer_orders: DataFrame, pizza_names: DataFr
 
 def largest_delivered_order(customer_orders: DataFrame, trips: DataFrame, k: int = 1) -> DataFrame:
     """The ``k`` orders with the most delivered lines; ties go to the smaller order id."""
-    lines = customer_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_c"))
+    lines = customer_orders.groupBy("order_id").agg(count_lines(customer_orders).alias("_c"))
     pairs = lines.join(delivered_records(trips), "order_id").select(
         "order_id", (F.col("_c") * F.col("_k")).alias("pizza_delivered")
     )
@@ -78,7 +78,7 @@ def _delivered_changes(lines: DataFrame, trips: DataFrame) -> DataFrame:
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     both = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
     per_order = lines.groupBy("order_id", "customer_id").agg(
-        F.count_if(changed).alias("_ch"), F.count_if(~changed).alias("_un"), F.count_if(both).alias("_both")
+        count_lines(lines, changed).alias("_ch"), count_lines(lines, ~changed).alias("_un"), count_lines(lines, both).alias("_both")
     )
     return (
         per_order.join(delivered_records(trips), "order_id")
@@ -113,7 +113,7 @@ def volume_by_hour(customer_orders: DataFrame) -> DataFrame:
     """Lines per hour of day (0-23), sorted by hour."""
     return (
         customer_orders.groupBy(F.hour("order_time").cast("int").alias("hour_of_day"))
-        .agg(F.count(F.lit(1)).alias("total_volume"))
+        .agg(count_lines(customer_orders).alias("total_volume"))
         .select("total_volume", "hour_of_day")
         .orderBy("hour_of_day")
     )
@@ -123,7 +123,7 @@ def volume_by_weekday(customer_orders: DataFrame) -> DataFrame:
     """Lines per weekday (Sunday = 0), sorted by day."""
     return (
         customer_orders.groupBy(weekday_sunday0(F.col("order_time")).alias("day"))
-        .agg(F.count(F.lit(1)).alias("total_volume"))
+        .agg(count_lines(customer_orders).alias("total_volume"))
         .select("total_volume", "day")
         .orderBy("day")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.plans import couriers, ingredients, loyalty, orders
 from kitchenledger.plans.cleaning import clean_delivery_tables
+from kitchenledger.plans.shared import summarised_lines
 from kitchenledger.session import dataset_path, scratch_path
 from kitchenledger.sources.sinks import latest_run, publish_tables, published_counts, read_published
 from kitchenledger.sources.tables import RawTables
@@ -69,28 +70,32 @@ def loyalty_answers_run(
 def delivery_answers(
     lines: DataFrame,
     trips: DataFrame,
-    customer_orders: DataFrame,
+    placed: DataFrame,
     runners: DataFrame,
     pizza_names: DataFrame,
     pizza_recipes: DataFrame,
     pizza_toppings: DataFrame,
 ) -> dict[str, DataFrame]:
-    """The delivery answers and their as-asked variants."""
+    """The delivery answers and their as-asked variants.
+
+    ``placed`` are the lines summarised per order, which all answers read that do not ask for
+    products.
+    """
     return {
-        "items_ordered": orders.items_ordered(customer_orders),
-        "unique_orders": orders.unique_orders(customer_orders),
+        "items_ordered": orders.items_ordered(placed),
+        "unique_orders": orders.unique_orders(placed),
         "deliveries_per_runner": orders.deliveries_per_runner(trips),
-        "delivered_per_product": orders.delivered_per_product(customer_orders, trips, pizza_names),
-        "ordered_per_customer_product": orders.ordered_per_customer_product(customer_orders, pizza_names),
-        "largest_delivered_order": orders.largest_delivered_order(customer_orders, trips),
-        "changed_vs_unchanged": orders.changed_vs_unchanged(lines, trips),
-        "delivered_with_both_changes": orders.delivered_with_both_changes(lines, trips),
-        "volume_by_hour": orders.volume_by_hour(customer_orders),
-        "volume_by_weekday": orders.volume_by_weekday(customer_orders),
+        "delivered_per_product": orders.delivered_per_product(lines, trips, pizza_names),
+        "ordered_per_customer_product": orders.ordered_per_customer_product(lines, pizza_names),
+        "largest_delivered_order": orders.largest_delivered_order(placed, trips),
+        "changed_vs_unchanged": orders.changed_vs_unchanged(placed, trips),
+        "delivered_with_both_changes": orders.delivered_with_both_changes(placed, trips),
+        "volume_by_hour": orders.volume_by_hour(placed),
+        "volume_by_weekday": orders.volume_by_weekday(placed),
         "weekly_signups": couriers.weekly_signups(runners),
-        "pickup_wait": couriers.pickup_wait(customer_orders, trips),
-        "prep_time_by_order_size": couriers.prep_time_by_order_size(customer_orders, trips),
-        "customer_distance": couriers.customer_distance(customer_orders, trips),
+        "pickup_wait": couriers.pickup_wait(placed, trips),
+        "prep_time_by_order_size": couriers.prep_time_by_order_size(placed, trips),
+        "customer_distance": couriers.customer_distance(placed, trips),
         "duration_spread": couriers.duration_spread(trips),
         "delivery_speed": couriers.delivery_speed(trips),
         "runner_success_rate": couriers.runner_success_rate(trips),
@@ -100,8 +105,8 @@ def delivery_answers(
         "order_change_labels": ingredients.order_change_labels(lines, pizza_names, pizza_toppings),
         "order_ingredient_lists": ingredients.order_ingredient_lists(lines, pizza_recipes, pizza_names, pizza_toppings),
         "ingredient_tally": ingredients.ingredient_tally(lines, pizza_recipes, pizza_toppings),
-        "pickup_wait_per_order": couriers.pickup_wait_per_order(customer_orders, trips),
-        "customer_distance_per_order": couriers.customer_distance_per_order(customer_orders, trips),
+        "pickup_wait_per_order": couriers.pickup_wait_per_order(placed, trips),
+        "customer_distance_per_order": couriers.customer_distance_per_order(placed, trips),
         "top_extras": ingredients.top_extras(lines, pizza_toppings),
         "top_exclusions": ingredients.top_exclusions(lines, pizza_toppings),
         "line_labels": ingredients.line_labels(lines, pizza_names, pizza_toppings),
@@ -115,7 +120,8 @@ def delivery_answers_run(spark: SparkSession, raw: RawTables, dataset_root: str)
 
     The cleaned lines and trips are read back from their commit, which is the
     snapshot every answer uses. Lines keep the raw columns except the cleaned change
-    lists, so answers defined on raw order lines read them too.
+    lists, so answers defined on raw order lines read them too. A summary per order is saved
+    once for the answers that need no more.
     """
     clean_root = f"{dataset_root.rstrip('/')}/clean"
     clean_delivery_tables(spark, raw.customer_orders, raw.runner_orders, clean_root).collect()
@@ -125,7 +131,7 @@ def delivery_answers_run(spark: SparkSession, raw: RawTables, dataset_root: str)
     answers = delivery_answers(
         lines,
         trips,
-        lines,
+        _snapshot(summarised_lines(lines)),
         _snapshot(raw.runners),
         _snapshot(raw.pizza_names),
         _snapshot(raw.pizza_recipes),

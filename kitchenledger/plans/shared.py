@@ -8,12 +8,33 @@ an order holding a large share of all lines reaches the join as a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kitchenledger.functions.cleaning import id_list
 
 
+#: Column of :func:`summarised_lines` that says how many lines a row stands for.
+LINES = "_n_lines"
+
+
+def summarised_lines(lines: DataFrame) -> DataFrame:
+    """Order lines reduced to a few rows per order, for questions that do not ask for products.
+
+    Of the change lists only whether there was one is kept. Many answers can read this table
+    instead of all lines; they count lines by :func:`count_lines`.
+    """
+    given = [F.when(F.col(c).isNotNull(), F.lit("given")).alias(c) for c in ("exclusions", "extras")]
+    return lines.groupBy("order_id", "customer_id", "order_time", *given).agg(F.count(F.lit(1)).alias(LINES))
+
+
+def count_lines(lines: DataFrame, condition: Column | None = None) -> Column:
+    """The number of lines (that meet a condition) in a group, summarised or not."""
+    if LINES not in lines.columns:
+        return F.count(F.lit(1)) if condition is None else F.count_if(condition)
+    return F.coalesce(F.sum(F.col(LINES) if condition is None else F.when(condition, F.col(LINES))), F.lit(0))
+
+
 def delivered_records(trips: DataFrame) -> DataFrame:
     """Per order, the number of dispatch records with distance above zero (``_k``)."""
     return (
@@ -24,7 +45,7 @@ def delivered_records(trips: DataFrame) -> DataFrame:
 def order_times(customer_orders: DataFrame) -> DataFrame:
     """Per order with lines, its earliest ``order_time`` (``_ot``) and line count (``_lines``)."""
     return customer_orders.groupBy("order_id").agg(
-        F.min("order_time").alias("_ot"), F.count(F.lit(1)).alias("_lines")
+        F.min("order_time").alias("_ot"), count_lines(customer_orders).alias("_lines")
     )
 
 

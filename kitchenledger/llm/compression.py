@@ -99,7 +99,7 @@ def compression_rules(
         return {
             "doc_id": part.column(0),
             "n_words": n_words.astype(np.int64),
-            "word_chars": counts_within((np.cumsum(in_word[:-1]) > 0) & first_byte, offsets),
+            "word_chars": counts_within((np.cumsum(in_word[:-1], dtype=np.int8) > 0) & first_byte, offsets),
             "n_symbols": counts_within(_SYMBOLS[data], offsets),
             "n_dup_lines": np.bincount(line_doc[dup_line], minlength=len(n_words)).astype(np.int64),
             "n_repeat_words": n_repeat,

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.repeats import keyed, original_id, repeated_spans, spans_of, with_spans
-from kitchenledger.llm.text import RangeHash, counts_within, map_texts, read_documents, texts_of, words_of
+from kitchenledger.llm.text import RangeHash, Texts, Words, counts_within, map_texts, read_documents, texts_of, words_of
 from kitchenledger.operators.sizing import broadcast_if_small
 
 #: Words of a passage, and of the anchors by which passages are found.
@@ -122,19 +122,31 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         texts = texts_of(part.column(1))
         words = words_of(texts)
         keep = _kept_words(words.bounds, part.column(2))
-        raw, kept = texts.data.tobytes(), []
-        for i, j in zip(words.bounds[:-1], words.bounds[1:]):
-            own = np.flatnonzero(keep[i:j]) + i
-            kept.append(b" ".join([raw[a:b] for a, b in zip(words.starts[own].tolist(), words.ends[own].tolist())]).decode())
         return {
             "doc_id": part.column(0), "n_words": np.diff(words.bounds).astype(np.int64),
-            "n_removed": counts_within(~keep, words.bounds), "kept_text": pa.array(kept, pa.string()),
+            "n_removed": counts_within(~keep, words.bounds), "kept_text": _joined(texts, words, keep),
         }
 
     cut_rows = map_texts(with_spans(rows, spans), cut, "doc_id long, n_words long, n_removed long, kept_text string")
     return cut_rows.select(original_id(), "n_words", "n_removed", "kept_text")
 
 
+def _joined(texts: Texts, words: Words, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by single spaces."""
+    own = np.flatnonzero(keep)
+    doc = np.searchsorted(words.bounds, own, side="right") - 1
+    # All but a text's last word take one byte of the white space after them along.
+    more = np.append(doc[1:] == doc[:-1], False)[: len(own)]
+    data, edges = texts.data.copy(), np.zeros(len(texts.data) + 1, dtype=np.int8)
+    data[words.ends[own[more]]] = 0x20
+    edges[words.starts[own]] += 1
+    edges[words.ends[own] + more] -= 1
+    taken = np.cumsum(edges[:-1], dtype=np.int8) > 0
+    offsets = np.append(0, np.cumsum(counts_within(taken, texts.offsets)))
+    joined = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data[taken]))
+    return joined.cast(pa.string())
+
+
 def _kept_words(bounds: np.ndarray, spans: pa.Array) -> np.ndarray:
     keep = np.ones(int(bounds[-1]), dtype=bool)
     for begin, packed in zip(bounds[:-1], spans.to_pylist()):

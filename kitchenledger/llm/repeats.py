@@ -40,6 +40,9 @@ from kitchenledger.llm.text import RangeHash, map_texts, window_hashes, windows_
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.session import checkpoint_root
 
+#: Units of a text that are looked at together when its anchors are picked.
+BLOCK_UNITS = 1 << 19
+
 #: Bytes of text whose entries meet in one group, and open contexts that are indexed together, about.
 GROUP_BYTES = 16 << 20
 SHARD_ROWS = 4000
@@ -79,8 +82,29 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def contexts(units: np.ndarray, bounds: np.ndarray, length: int, anchor: int) -> np.ndarray:
-    """One entry for each anchor of each text; ``strings`` begin one after the other from ``start`` on."""
+def contexts(units: np.ndarray, bounds: np.ndarray, length: int, anchor: int, block: int = BLOCK_UNITS) -> np.ndarray:
+    """One entry for each anchor of each text; ``strings`` begin one after the other from ``start`` on.
+
+    About ``block`` units are looked at together, whatever the texts' lengths. The next block begins
+    with the context that this one may have cut off, so entries don't depend on the blocks.
+    """
+    begin, total, out = 0, int(bounds[-1]), []
+    while True:
+        end = min(total, begin + max(block, 4 * length))
+        found = _contexts(units[begin:end], np.clip(bounds - begin, 0, end - begin), length, anchor)
+        found["start"] += np.uint32(begin)
+        after = end - length + 1
+        if end < total and len(found) and int(found["start"][-1]) + int(found["strings"][-1]) == after:
+            after, found = int(found["start"][-1]), found[:-1]
+        found["start"] -= bounds[found["doc"]].astype(np.uint32)
+        out.append(found)
+        if end == total:
+            return np.concatenate(out)
+        begin = after
+
+
+def _contexts(units: np.ndarray, bounds: np.ndarray, length: int, anchor: int) -> np.ndarray:
+    """The entries of one block, with ``start`` counted from its beginning."""
     starts = windows_within(bounds, length)
     if not len(starts):
         return np.zeros(0, dtype=_ENTRY)
@@ -97,7 +121,6 @@ def contexts(units: np.ndarray, bounds: np.ndarray, length: int, anchor: int) ->
     out["offset"] = at[first] - begin
     out["digest"] = RangeHash(units, seed=1)(begin, end) + (at[first] - begin).astype(np.uint64)
     out["doc"] = np.searchsorted(bounds, starts[first], side="right") - 1
-    out["start"] -= bounds[out["doc"]].astype(np.uint32)
     return out
 
 

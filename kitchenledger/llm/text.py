@@ -20,7 +20,7 @@ from kitchenledger.sources.tables import table_path
 #: Words for Java's and RE2's regular expressions.
 WORD = r"[^\x20\x09-\x0D]+"
 
-#: Bytes of text that a task scans at once; its working arrays take about 60 times as much.
+#: Bytes of text that a task scans at once. A longer text is scanned alone; see :class:`RangeHash` for how it stays in memory.
 SCAN_BYTES = 1 << 21
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -90,19 +90,36 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=_U64)
 
 
+#: Any power below 2^32 of the factor, and of its inverse, is the product of a small and a large step.
+_STEP = 1 << 16
+_FORTH = _powers(_ODD, _STEP), _powers(pow(_ODD, _STEP, 1 << 64), _STEP)
+_BACK = _powers(_INVERSE, _STEP), _powers(pow(_INVERSE, _STEP, 1 << 64), _STEP)
+
+
 class RangeHash:
-    """64-bit hashes of ranges of ``symbols``, in constant time each; equal ranges hash alike."""
+    """64-bit hashes of ranges of ``symbols``, in constant time each; equal ranges hash alike.
+
+    Only one running sum is kept for each symbol. It is filled in steps, so that the working
+    arrays don't grow with the text.
+    """
 
     def __init__(self, symbols: np.ndarray, seed: int = 0):
-        values = mix64(symbols.astype(_U64) + _U64((seed * 2 + 1) * _ODD % (1 << 64)))
-        values *= _powers(_ODD, len(values))
-        self._sums = np.zeros(len(values) + 1, dtype=_U64)
-        np.cumsum(values, dtype=_U64, out=self._sums[1:])
-        self._back = _powers(_INVERSE, len(values) + 1)
+        shift = _U64((seed * 2 + 1) * _ODD % (1 << 64))
+        of_byte = mix64(np.arange(256, dtype=_U64) + shift) if symbols.dtype == np.uint8 else None
+        self._sums = np.zeros(len(symbols) + 1, dtype=_U64)
+        for i, begin in enumerate(range(0, len(symbols), _STEP)):
+            part = symbols[begin : begin + _STEP]
+            values = mix64(part.astype(_U64) + shift) if of_byte is None else of_byte[part]
+            values *= _FORTH[0][: len(part)] * _FORTH[1][i]
+            values[:1] += self._sums[begin : begin + 1]
+            np.cumsum(values, dtype=_U64, out=self._sums[begin + 1 : begin + 1 + len(part)])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        sums = (self._sums[ends] - self._sums[starts]) * self._back[starts]
-        return mix64(sums + np.asarray(ends - starts).astype(_U64))
+        sums = self._sums[ends] - self._sums[starts]
+        sums *= _BACK[0][starts & (_STEP - 1)]
+        sums *= _BACK[1][starts >> 16]
+        sums += np.asarray(ends - starts).astype(_U64)
+        return mix64(sums)
 
 
 def window_hashes(symbols: np.ndarray, length: int, seed: int = 0) -> np.ndarray:
@@ -120,9 +137,7 @@ def windows_within(bounds: np.ndarray, length: int) -> np.ndarray:
 
 def counts_within(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many of each text's positions are flagged."""
-    sums = np.zeros(len(flags) + 1, dtype=np.int64)
-    np.cumsum(flags, out=sums[1:])
-    return sums[bounds[1:]] - sums[bounds[:-1]]
+    return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
 
 
 def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -9,6 +9,7 @@ linear classifier is trained on those probabilities and then scores all texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ MAX_TERMS = 4000
 CUT = 0.3
 FOLDS, TEST_FOLD = 4, 2
 
+_WORDS_AT_ONCE = 1 << 18
 #: Lengths in bytes of the word stems; 0 stands for the whole word.
 _STEMS = (0, 4, 5, 6, 7, 8)
 _LETTER = np.zeros(256, dtype=bool)
@@ -39,22 +41,36 @@ _LETTER[[*range(48, 58), *range(97, 123), *range(128, 256)]] = True
 _PATTERNS = 3
 
 
-def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes of the lower-cased words and stems of all texts, the text of each, and the number of texts."""
+def _terms(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the lower-cased words and stems of all texts with the text of each, some words at a time."""
     texts: Texts = texts_of(pc.utf8_lower(column.fill_null("").cast(pa.large_string())))
     inside = np.concatenate([[False], _LETTER[texts.data], [False]])
     edge = np.zeros(len(texts.data) + 1, dtype=bool)
     edge[texts.offsets] = True
-    starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
-    ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
-    doc = np.searchsorted(texts.offsets, starts, side="right") - 1
-    hashed, lengths = RangeHash(texts.data), ends - starts
-    found = []
-    for n in _STEMS:
-        fits = np.flatnonzero(lengths > n)  # a word is no stem of itself
-        stops = starts[fits] + n if n else ends
-        found.append((hashed(starts[fits], stops) ^ np.uint64(n), doc[fits]))
-    return np.concatenate([h for h, _ in found]), np.concatenate([d for _, d in found]), len(column)
+    all_starts = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
+    all_ends = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
+    hashed = RangeHash(texts.data)
+    for k in range(0, len(all_starts), _WORDS_AT_ONCE):
+        starts, ends = all_starts[k : k + _WORDS_AT_ONCE], all_ends[k : k + _WORDS_AT_ONCE]
+        doc = np.searchsorted(texts.offsets, starts, side="right") - 1
+        for n in _STEMS:
+            fits = np.flatnonzero(ends - starts > n)  # a word is no stem of itself
+            stops = starts[fits] + n if n else ends
+            yield hashed(starts[fits], stops) ^ np.uint64(n), doc[fits]
+
+
+def _distinct(terms: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((terms, doc))
+    terms, doc = terms[order], doc[order]
+    first = np.ones(len(terms), dtype=bool)
+    first[1:] = (terms[1:] != terms[:-1]) | (doc[1:] != doc[:-1])
+    return terms[first], doc[first]
+
+
+def _distinct_terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Each term of each text once, and its text."""
+    seen = [(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)), *(_distinct(*found) for found in _terms(column))]
+    return _distinct(np.concatenate([terms for terms, _ in seen]), np.concatenate([doc for _, doc in seen]))
 
 
 def _patterns(column: pa.Array) -> np.ndarray:
@@ -79,15 +95,15 @@ class Lexicon(NamedTuple):
 
     def hits(self, column: pa.Array) -> np.ndarray:
         """How often each text uses each word list, then its patterns of writing."""
-        terms, doc, n = _terms(column)
+        n = len(column)
         counts = np.zeros(n * self.size)
-        if len(self.terms):
-            likely = np.zeros(1 << 16, dtype=bool)
-            likely[self.terms & np.uint64(0xFFFF)] = True
+        likely = np.zeros(1 << 16, dtype=bool)
+        likely[self.terms & np.uint64(0xFFFF)] = True
+        for terms, doc in _terms(column) if len(self.terms) else ():
             near = np.flatnonzero(likely[terms & np.uint64(0xFFFF)])
             at = np.searchsorted(self.terms, terms[near]).clip(max=len(self.terms) - 1)
             same = self.terms[at] == terms[near]
-            counts = np.bincount(doc[near[same]] * self.size + self.lists[at[same]], minlength=n * self.size).astype(float)
+            np.add.at(counts, doc[near[same]] * self.size + self.lists[at[same]], 1)
         return np.column_stack([counts.reshape(n, self.size), _patterns(column)])
 
 
@@ -164,13 +180,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     sample = training_sample(docs, labels, "toxic", FOLDS, TEST_FOLD, PER_CLASS).select("doc_id", "text", "label")
 
     def tally(part: pa.RecordBatch) -> dict[str, object]:
-        terms, doc, n = _terms(part.column(1))
-        order = np.lexsort((terms, doc))
-        terms, doc = terms[order], doc[order]
-        first = np.ones(len(terms), dtype=bool)
-        first[1:] = (terms[1:] != terms[:-1]) | (doc[1:] != doc[:-1])
-        toxic = np.asarray(part.column(2)).astype(np.int64)[doc[first]]
-        unique, at = np.unique(terms[first], return_inverse=True)
+        terms, doc = _distinct_terms(part.column(1))
+        toxic = np.asarray(part.column(2)).astype(np.int64)[doc]
+        unique, at = np.unique(terms, return_inverse=True)
         n_toxic = np.bincount(at, weights=toxic, minlength=len(unique)).astype(np.int64)
         all_ = np.bincount(at, minlength=len(unique))
         return {"term": unique.view(np.int64), "n_toxic": n_toxic, "n_clean": (all_ - n_toxic).astype(np.int64)}
@@ -188,7 +200,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     terms = np.sort(np.array([r.term for r in best.collect()], dtype=np.int64).view(np.uint64))
 
     def spot(part: pa.RecordBatch) -> dict[str, object]:
-        used, doc, n = _terms(part.column(1))
+        (used, doc), n = _distinct_terms(part.column(1)), len(part)
         at = np.searchsorted(terms, used).clip(max=max(0, len(terms) - 1))
         same = terms[at] == used if len(terms) else np.zeros(len(used), dtype=bool)
         pairs = np.unique(doc[same] * max(1, len(terms)) + at[same])

@@ -66,6 +66,18 @@ Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Matcher = Callable[[np.ndarray, np.ndarray, list[np.ndarray], int], list[np.ndarray]]
 
 
+def _packed_rows(rows: np.ndarray) -> bytes:
+    """The rows with their first bytes together, then their second ones, and so on.
+
+    Numbers that are small or alike then leave long runs of equal bytes, which a shuffle compresses away.
+    """
+    return np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), rows.dtype.itemsize).T.tobytes()
+
+
+def _unpacked_rows(packed: bytes, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(packed, dtype=np.uint8).reshape(kind.itemsize, -1).T.copy().view(kind)[:, 0]
+
+
 def _broadcast_if_light(df: DataFrame, packed: str) -> DataFrame:
     """``df`` marked for broadcast when both its rows and the bytes of ``packed`` are few."""
     size = df.agg(F.sum(F.length(packed))).first()[0] or 0
@@ -188,9 +200,9 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
         known = _later(found["digest"], ids[found["doc"]])
         found["shared"] = _in_several(found["anchor"], ids[found["doc"]])
         told = _witnesses(found[found["shared"]], ids)
-        told["shared"] = False
+        told["shared"], told["digest"] = False, 0
         # What is settled here can go anywhere; it is dealt out by document.
-        found["anchor"][known] = 0
+        found["anchor"][known] = found["digest"][known] = 0
         by = np.where(known, keys["tie"][found["doc"]].view(np.uint64), np.where(found["shared"], found["digest"], found["anchor"]))
         found, by = np.concatenate([found, told]), np.concatenate([by, told["anchor"]])
         bucket = by % np.uint64(buckets)
@@ -202,14 +214,14 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
             used, doc = np.unique(found["doc"][i:j], return_inverse=True)
             entries = found[i:j].copy()
             entries["doc"] = doc
-            rows.append(entries.tobytes())
-            own.append(keys[used].tobytes())
+            rows.append(_packed_rows(entries))
+            own.append(_packed_rows(keys[used]))
         return {"bucket": numbers, "entries": pa.array(rows, pa.binary()), "keys": pa.array(own, pa.binary())}
 
     def meet(rows: pa.Table) -> pa.Table:
         entries, keys, shift = [], [], 0
         for e, k in zip(rows.column("entries").to_pylist(), rows.column("keys").to_pylist()):
-            e, k = np.frombuffer(e, dtype=_ENTRY).copy(), np.frombuffer(k, dtype=_KEY)
+            e, k = _unpacked_rows(e, _ENTRY), _unpacked_rows(k, _KEY)
             e["doc"] += shift
             shift += len(k)
             entries.append(e)
@@ -222,14 +234,15 @@ def repeated_spans(docs: DataFrame, units: Units, matcher: Matcher, length: int,
         # Open: the rest of an anchor that occurs in several documents.
         left = np.flatnonzero(~covered)
         left = left[found["shared"][left] | _in_several(found["anchor"][left], ids[left])]
+        found["anchor"][covered] = 0
         return _packed(keys, found, (np.flatnonzero(covered), left[found["strings"][left] > 0]), length, buckets)
 
     def gather(rows: pa.Table) -> pa.Table:
         keys, sides, shift = [], ([], []), 0
         for k, *packed in zip(*(rows.column(n).to_pylist() for n in ("keys", "spans", "open"))):
-            k = np.frombuffer(k, dtype=_KEY)
+            k = _unpacked_rows(k, _KEY)
             for side, x in zip(sides, packed):
-                side.append(np.frombuffer(x, dtype=_OPEN).copy())
+                side.append(_unpacked_rows(x, _OPEN))
                 side[-1]["doc"] += shift
             shift += len(k)
             keys.append(k)
@@ -360,7 +373,7 @@ def _packed(keys: np.ndarray, found: np.ndarray, kinds: tuple[np.ndarray, ...],
         used, doc = np.unique(np.concatenate([x["doc"] for x in own]), return_inverse=True)
         for side, numbers in zip(own, np.split(doc, np.cumsum([len(x) for x in own])[:-1])):
             side["doc"] = numbers
-        for name, value in zip(out, (t, keys[used].tobytes(), *(x.tobytes() for x in own))):
+        for name, value in zip(out, (t, _packed_rows(keys[used]), *map(_packed_rows, own))):
             out[name].append(value)
     return pa.table({n: pa.array(v, pa.int32() if n == "target" else pa.binary()) for n, v in out.items()})
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kitchenledger.llm.repeats import keyed, original_id, repeated_spans, spans_of, with_spans
-from kitchenledger.llm.text import RangeHash, Texts, Words, counts_within, map_texts, read_documents, texts_of, words_of
+from kitchenledger.llm.text import RangeHash, Texts, Words, counts_within, map_texts, pieces, read_documents, texts_of, words_of
 from kitchenledger.operators.sizing import broadcast_if_small
 
 #: Words of a passage, and of the anchors by which passages are found.
@@ -157,6 +157,11 @@ def _kept_words(bounds: np.ndarray, spans: pa.Array) -> np.ndarray:
 
 def cut_passages(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """The texts without the words in their spans; each of these takes the white space after it along."""
+    parts = pieces(pa.record_batch([texts, spans], ["text", "spans"]), text_at=0)
+    return pa.chunked_array([_cut_piece(*part.columns) for part in parts], pa.string()).combine_chunks()
+
+
+def _cut_piece(texts: pa.Array, spans: pa.Array) -> pa.Array:
     flat = texts_of(texts)
     words = words_of(flat)
     keep, raw, out = _kept_words(words.bounds, spans), flat.data.tobytes(), []
@@ -179,7 +184,8 @@ def without_repeated_passages(docs: DataFrame, length: int = PASSAGE_WORDS) -> D
     same = docs["doc_id"].eqNullSafe(known["doc_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == known["__tie"])
     joined = docs.join(broadcast_if_small(known), same, "left").drop(known["doc_id"])
     cut = F.arrow_udf(cut_passages, "string")
-    return joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(cut("text", "__spans"))).select(docs.columns)
+    affected = F.when(F.col("__spans").isNotNull(), F.col("text"))
+    return joined.withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(cut(affected, "__spans"))).select(docs.columns)
 
 
 def repeated_passages_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Labelled samples of bounded size, and logistic fits on them."""
+"""Labelled rows to learn from, samples of bounded size, and logistic fits on them."""
 
 from __future__ import annotations
 
@@ -12,6 +12,13 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.crc32(F.col(id_col).cast("string")) % folds == fold
 
 
+def training_labels(labels: DataFrame, label: str, folds: int, fold: int) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of all labelled rows outside the fold; repeated ones count once."""
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
+    known = known.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id", folds, fold))
+    return known.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def training_sample(
     docs: DataFrame, labels: DataFrame, label: str, folds: int, fold: int, per_class: int
 ) -> DataFrame:
@@ -20,10 +27,8 @@ def training_sample(
     Rows are taken in the order of a hash of their id, so reruns agree. Rows without a
     label are passed over, and repeated ones count once.
     """
-    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label"))
-    known = known.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out("doc_id", folds, fold))
+    known = training_labels(labels, label, folds, fold)
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     taken = [known.where(F.col("label") == c).orderBy(*order).limit(per_class) for c in (0, 1)]
     return docs.join(F.broadcast(taken[0].unionByName(taken[1])), "doc_id")
 

@@ -6,14 +6,17 @@ import hashlib
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from kitchenledger.llm import mixing, warc
 from kitchenledger.llm.compression import compression_rules
 from kitchenledger.llm.decontamination import find_leaks
+from kitchenledger.llm.labelled import fit_logistic
 from kitchenledger.llm.mixing import mix_sources, source_targets
-from kitchenledger.llm.ranking import quality_scores
+from kitchenledger.llm.ranking import L2, fit_ranking, quality_features, quality_scores
 from kitchenledger.llm.tokens import VOCABULARY, token_counts
 from kitchenledger.llm.toxicity import toxicity_scores
 from tests.llm.corpus import documents, sentence, texts, words
@@ -70,6 +73,20 @@ def test_models_learn_held_out_labels(spark):
         assert job(docs, known.limit(0)).count() == 602 and job(docs.limit(0), known).count() == 0
 
 
+def test_ranking_learns_from_every_pair(spark):
+    # Features and labels are made up for the test; the classes overlap.
+    rng = np.random.default_rng(3)
+    label = (np.arange(300) % 3 > 0).astype(int)
+    features = rng.normal(size=(300, quality_features(pa.array([""])).shape[1])) + label[:, None] * 0.3
+    rows = [(int(i), [float(v) for v in x]) for i, x in zip(label, features)]
+    ranking = fit_ranking(spark.createDataFrame(rows, "label int, features array<double>").repartition(5))
+    x = (features - features.mean(axis=0)) / (features.std(axis=0) + 1e-3)
+    differences = (x[label == 1][:, None] - x[label == 0][None]).reshape(-1, x.shape[1])
+    weights = fit_logistic(differences, np.ones(len(differences)), l2=len(differences) * L2)
+    assert ranking.weights == pytest.approx(weights, abs=0.01)
+    assert abs(int((ranking.raw(features) > ranking.cut).sum()) - int(label.sum())) <= 1
+
+
 def test_targets_stop_at_twice_the_size(spark):
     sizes = spark.createDataFrame([("b", 100), ("a", 10), (None, 1000), ("c", 50)], "source string, source_size long")
     got = {r.source: r.target for r in source_targets(sizes).collect()}

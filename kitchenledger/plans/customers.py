@@ -14,6 +14,9 @@ from kitchenledger.sources.tables import RawTables
 #: Dishes suggested to each customer.
 SUGGESTIONS = 3
 
+#: Purchases for each part in which dishes are scored for customers.
+PURCHASES_PER_PART = 250_000
+
 #: Days within which the tills take refunds.
 REFUND_DAYS = 7
 
@@ -99,8 +102,9 @@ def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = SUGGEST
     """The ``k`` dishes a customer has not tried that are bought most with those they have.
 
     A customer is reduced to the set of their dishes, at most the menu, before dishes
-    are paired; the pair counts are as large as the menu squared. All steps per customer
-    share one shuffle.
+    are paired; the pair counts are as large as the menu squared. Scoring gives a customer up
+    to a row per dish, so it runs in parts whose number grows with the purchases: a task
+    needs no more memory when there are more customers.
     """
     known = purchases.join(broadcast_if_small(menu.select("product_id"), bound_by=menu), "product_id")
     tried = known.groupBy("customer_id").agg(F.collect_set("product_id").alias("_tried"))
@@ -109,8 +113,10 @@ def dish_recommendations(purchases: DataFrame, menu: DataFrame, k: int = SUGGEST
         .select("_had", F.explode("_tried").alias("product_id"))
         .groupBy("_had", "product_id").agg(F.count(F.lit(1)).alias("_customers"))
     )
+    parts = max(purchases.sparkSession.sparkContext.defaultParallelism, purchases.count() // PURCHASES_PER_PART)
     scores = (
-        tried.select("customer_id", "_tried", F.explode("_tried").alias("_had"))
+        tried.repartition(parts, "customer_id")
+        .select("customer_id", "_tried", F.explode("_tried").alias("_had"))
         .join(broadcast_if_small(together), "_had")
         .where(~F.array_contains("_tried", F.col("product_id")))
         .groupBy("customer_id", "product_id").agg(F.sum("_customers").alias("score"))

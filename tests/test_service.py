@@ -165,3 +165,14 @@ def test_forgotten_customers_keep_their_sales(spark, tmp_path):
     table = lambda name: sorted([tuple(r) for r in read_published(spark, str(tmp_path), name).collect()], key=str)
     assert table("diner_refunds") == sorted([(1, "WALK-IN", *refunds[0][2:]), *refunds[1:]], key=str)
     assert table("members") == sorted([members[1], members[2]], key=str)
+
+
+def test_dishes_are_scored_in_more_parts_when_there_are_more_purchases(spark, monkeypatch):
+    monkeypatch.setattr(customers, "PURCHASES_PER_PART", 10)
+    menu = spark.createDataFrame([(p, f"dish {p}", 5) for p in range(6)], "product_id long, product_name string, price long")
+    rows = [(f"c{i % 80}", i * 7 % 6) for i in range(400)]
+    bought = spark.createDataFrame(rows, "customer_id string, product_id long")
+    found = customers.dish_recommendations(bought, menu)
+    assert found.rdd.getNumPartitions() == 40
+    tried = {c: {p for d, p in rows if d == c} for c, _ in rows}
+    assert all(r.product_id not in tried[r.customer_id] for r in found.collect())

@@ -1,9 +1,8 @@
 """Ingredient analytics: recipes, extras and exclusions, labels and usage.
 
-Change lists and recipes are comma-separated topping ids. Per-line answers are
-computed inside each row with array functions, because lines have no identity
-to regroup by: the recipe comes from a broadcast join on the product and topping
-names from a dictionary of the topping table (:func:`attach_names`). Counting
+Change lists and recipes are comma-separated topping ids. Reading a list and naming
+its toppings costs far more than reading a line, so most texts are made once per distinct
+product and change list and then looked up by the lines (:func:`look_up`). Counting
 answers explode ids and aggregate with map-side partial aggregation; names are
 joined only after the counts are reduced to one row per topping.
 """
@@ -17,7 +16,7 @@ from kitchenledger.functions.cleaning import id_list
 from kitchenledger.operators.lookup import names_of, small_dictionary
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import ID_LIST_SQL, LINES_CTE, TRIPS_CTE, clean_order_lines, clean_trips
-from kitchenledger.plans.shared import empty_ids, recipe_ids
+from kitchenledger.plans.shared import DELIVERIES, count_lines, empty_ids, recipe_ids
 from kitchenledger.sources.tables import RawTables, spread
 
 _LINE_KEYS = ["pizza_id", "exclusions", "extras"]
@@ -47,6 +46,17 @@ def attach_names(df: DataFrame, pizza_toppings: DataFrame, ids: Column, keys: li
     return df.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
+def look_up(lines: DataFrame, texts: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """``lines`` with the other columns of ``texts``, found by ``keys``, of which a NULL equals a NULL.
+
+    ``texts`` is made from the distinct ``keys`` of the lines. It is sent to every task if it
+    passes the size check; otherwise both sides are shuffled by ``keys``.
+    """
+    renamed = broadcast_if_small(texts.withColumnsRenamed({k: f"_k_{k}" for k in keys}))
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in keys]
+    return lines.join(renamed, same, how).drop(*[f"_k_{k}" for k in keys])
+
+
 def line_units(recipe: Column, exclusions: Column, extras: Column) -> Column:
     """Topping ids used by one line, one element per unit.
 
@@ -67,11 +77,16 @@ def standard_ingredients(pizza_recipes: DataFrame, pizza_names: DataFrame, pizza
     )
 
 
+def _by_list(lines: DataFrame, column: str) -> DataFrame:
+    """The number of lines (``_n``) with each distinct change list, so that a list is read once."""
+    return lines.where(F.col(column).isNotNull()).groupBy(column).agg(count_lines(lines).alias("_n"))
+
+
 def _occurrences(lines: DataFrame, column: str, pizza_toppings: DataFrame, out: str) -> DataFrame:
     counts = (
-        lines.select(F.explode(id_list(column)).alias("topping_id"))
+        _by_list(lines, column).select(F.explode(id_list(column)).alias("topping_id"), "_n")
         .groupBy("topping_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("_n").alias("_n"))
     )
     return (
         counts.join(broadcast_if_small(pizza_toppings), "topping_id")
@@ -105,30 +120,32 @@ def top_exclusions(lines: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     return _keep_max(exclusion_counts(lines, pizza_toppings), "exclusions_added")
 
 
-def _pooled_names(lines: DataFrame, column: str, pizza_toppings: DataFrame) -> DataFrame:
-    """Per order, the names of every id in every line's list, sorted and joined by ','.
-
-    Occurrences are first counted per order and topping, so the collected list per
-    order is bounded by the number of distinct toppings; repeats are restored by
-    ``array_repeat`` when the text is built.
-    """
-    occ = (
-        lines.select("order_id", F.explode(id_list(column)).alias("topping_id"))
-        .groupBy("order_id", "topping_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+def _list_names(lines: DataFrame, column: str, pizza_toppings: DataFrame) -> DataFrame:
+    """Per distinct change list in ``column``, the names of its toppings, repeats kept (``_column``)."""
+    return (
+        lines.select(column).distinct()
+        .select(column, F.explode(id_list(column)).alias("topping_id"))
         .join(broadcast_if_small(pizza_toppings), "topping_id")
+        .groupBy(column)
+        .agg(F.collect_list("topping_name").alias(f"_{column}"))
+    )
+
+
+def _pooled_changes(lines: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Per order with changes, the names in all its lines' exclusions and in all their extras, each sorted and joined by ','."""
+    changed = lines.where("exclusions IS NOT NULL OR extras IS NOT NULL").select("order_id", "exclusions", "extras")
+    for column in ("exclusions", "extras"):
+        changed = look_up(changed, _list_names(lines, column, pizza_toppings), [column], "left")
+    pooled = changed.groupBy("order_id").agg(
+        *[F.sort_array(F.flatten(F.collect_list(c))).alias(c) for c in ("_exclusions", "_extras")]
     )
-    pooled = occ.groupBy("order_id").agg(F.array_sort(F.collect_list(F.struct("topping_name", "_n"))).alias("_s"))
-    text = F.array_join(F.flatten(F.transform("_s", lambda s: F.array_repeat(s["topping_name"], s["_n"].cast("int")))), ",")
-    return pooled.select("order_id", text.alias(f"_{column}"))
+    return pooled.select("order_id", *[F.when(F.size(c) > 0, F.array_join(c, ",")).alias(c) for c in ("_exclusions", "_extras")])
 
 
 def order_change_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
     """Per order and product, the order's pooled changes as ' -Exclude a,b -Extra c'."""
     products = lines.join(broadcast_if_small(pizza_names), "pizza_id").select("customer_id", "order_id", "pizza_name").distinct()
-    joined = products.join(_pooled_names(lines, "exclusions", pizza_toppings), "order_id", "left").join(
-        _pooled_names(lines, "extras", pizza_toppings), "order_id", "left"
-    )
+    joined = products.join(_pooled_changes(lines, pizza_toppings), "order_id", "left")
     description = F.concat(
         F.when(F.col("_exclusions").isNotNull(), F.concat(F.lit(" -Exclude "), "_exclusions")).otherwise(F.lit("")),
         F.when(F.col("_extras").isNotNull(), F.concat(F.lit(" -Extra "), "_extras")).otherwise(F.lit("")),
@@ -136,29 +153,33 @@ def order_change_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings
     return joined.select("customer_id", "order_id", "pizza_name", description.alias("order_description"))
 
 
+def _recipe_labels(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings: DataFrame) -> DataFrame:
+    """Per distinct product and extras, the recipe's topping names, with '2x' before those also added (``_labels``)."""
+    with_recipe = lines.select("pizza_id", "extras").distinct().join(
+        broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id"
+    )
+    label = F.when(F.array_contains("_ext", F.col("topping_id")), F.concat(F.lit("2x"), "topping_name")).otherwise(F.col("topping_name"))
+    return (
+        with_recipe.select("pizza_id", "extras", F.explode("_rids").alias("topping_id"), id_list("extras").alias("_ext"))
+        .join(broadcast_if_small(pizza_toppings), "topping_id")
+        .groupBy("pizza_id", "extras")
+        .agg(F.sort_array(F.collect_set(label)).alias("_labels"))
+    )
+
+
 def order_ingredient_lists(
     lines: DataFrame, pizza_recipes: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFrame
 ) -> DataFrame:
     """Per order and product, recipe toppings sorted after prefixing '2x' to those a line added."""
-    distinct_lines = lines.select("order_id", "pizza_id", "extras").distinct()
-    with_recipe = distinct_lines.join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id")
-    labels = (
-        with_recipe.select("order_id", "pizza_id", F.explode("_rids").alias("topping_id"), id_list("extras").alias("_ext"))
-        .join(broadcast_if_small(pizza_toppings), "topping_id")
-        .select(
-            "order_id",
-            "pizza_id",
-            F.when(F.array_contains("_ext", F.col("topping_id")), F.concat(F.lit("2x"), "topping_name"))
-            .otherwise(F.col("topping_name"))
-            .alias("_label"),
-        )
-    )
-    per_product = labels.groupBy("order_id", "pizza_id").agg(
-        F.array_join(F.array_sort(F.collect_set("_label")), ", ").alias("_text")
-    )
+    # Dealt in ranges of orders before the texts are made, rows need no further shuffle to be grouped and sorted.
+    dealt = lines.select("order_id", "pizza_id", "extras").distinct().repartitionByRange("order_id")
+    labelled = look_up(dealt, _recipe_labels(lines, pizza_recipes, pizza_toppings), ["pizza_id", "extras"])
+    per_product = labelled.groupBy("order_id", "pizza_id").agg(F.collect_list("_labels").alias("_labels"))
+    merged = F.sort_array(F.array_distinct(F.flatten("_labels")))
+    text = F.array_join(F.when(F.size("_labels") == 1, F.col("_labels")[0]).otherwise(merged), ", ")
     return (
         per_product.join(broadcast_if_small(pizza_names), "pizza_id")
-        .select("order_id", F.concat(F.coalesce("pizza_name", F.lit("")), F.lit(": "), "_text").alias("order_description"))
+        .select("order_id", F.concat(F.coalesce("pizza_name", F.lit("")), F.lit(": "), text).alias("order_description"))
         .orderBy("order_id")
     )
 
@@ -171,9 +192,9 @@ def ingredient_tally(lines: DataFrame, pizza_recipes: DataFrame, pizza_toppings:
         .agg(F.count(F.lit(1)).alias("_r"))
     )
     as_extra = (
-        lines.select(F.explode(id_list("extras")).alias("topping_id"))
+        _by_list(lines, "extras").select(F.explode(id_list("extras")).alias("topping_id"), "_n")
         .groupBy("topping_id")
-        .agg(F.count(F.lit(1)).alias("_x"))
+        .agg(F.sum("_n").alias("_x"))
     )
     total = F.coalesce("_r", F.lit(0)) + F.coalesce("_x", F.lit(0))
     return (
@@ -197,8 +218,9 @@ def line_labels(lines: DataFrame, pizza_names: DataFrame, pizza_toppings: DataFr
         .withColumn("_ext", id_list("extras"))
     )
     named = attach_names(named, pizza_toppings, F.concat("_exc", "_ext"))
-    exc = names_of(F.col("_exc"), F.col("_names"))
-    ext = names_of(F.col("_ext"), F.col("_names"))
+    for column in ("_exc", "_ext"):
+        named = named.withColumn(column, names_of(F.col(column), F.col("_names")))
+    exc, ext = F.col("_exc"), F.col("_ext")
     description = F.concat(
         F.col("pizza_name"),
         F.when(F.size(exc) > 0, F.concat(F.lit(" - Exclude "), F.array_join(exc, ", "))).otherwise(F.lit("")),
@@ -212,10 +234,10 @@ def line_ingredient_lists(
 ) -> DataFrame:
     """One list per line: recipe minus exclusions plus extras, by name, 'Nx' above one.
 
-    A map-only job like :func:`line_labels`; the recipe joins by broadcast.
+    The text is made once per distinct product and change lists.
     """
     named = (
-        spread(lines).join(broadcast_if_small(pizza_names), "pizza_id")
+        lines.select(*_LINE_KEYS).distinct().join(broadcast_if_small(pizza_names), "pizza_id")
         .join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id", "left")
         .withColumn("_units", line_units(F.col("_rids"), F.col("exclusions"), F.col("extras")))
     )
@@ -235,17 +257,20 @@ def line_ingredient_lists(
         ),
         ", ",
     )
-    return named.select("order_id", "pizza_id", F.concat("pizza_name", F.lit(": "), text).alias("order_description"))
+    lists = named.select(*_LINE_KEYS, F.concat("pizza_name", F.lit(": "), text).alias("order_description"))
+    return look_up(spread(lines), lists, _LINE_KEYS).select("order_id", "pizza_id", "order_description")
 
 
 def _delivered_lines(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Lines whose order has a record with distance above zero, each line once."""
+    if DELIVERIES in lines.columns:
+        return lines.where(F.col(DELIVERIES) > 0)
     return lines.join(trips.where(F.col("distance") > 0).select("order_id"), "order_id", "left_semi")
 
 
 def _units_used(lines: DataFrame, pizza_recipes: DataFrame, keys: list[str]) -> DataFrame:
     """Units per topping id and ``keys``, from lines collapsed to distinct change combinations."""
-    combos = lines.groupBy(*keys, *_LINE_KEYS).agg(F.count(F.lit(1)).alias("_n"))
+    combos = lines.groupBy(*keys, *_LINE_KEYS).agg(count_lines(lines).alias("_n"))
     with_recipe = combos.join(broadcast_if_small(recipe_ids(pizza_recipes), bound_by=pizza_recipes), "pizza_id", "left")
     exploded = with_recipe.select(
         *keys, F.explode(line_units(F.col("_rids"), F.col("exclusions"), F.col("extras"))).alias("topping_id"), "_n"

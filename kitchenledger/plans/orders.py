@@ -16,7 +16,7 @@ from kitchenledger.functions.cleaning import cancelled_flag, normalised_reason
 from kitchenledger.functions.timeparts import weekday_sunday0
 from kitchenledger.operators.sizing import broadcast_if_small
 from kitchenledger.plans.cleaning import LINES_CTE, TRIPS_CTE, clean_order_lines, clean_trips
-from kitchenledger.plans.shared import count_lines, delivered_records
+from kitchenledger.plans.shared import count_lines, delivered_pairs, delivered_records
 from kitchenledger.sources.tables import RawTables
 
 
@@ -41,12 +41,7 @@ def deliveries_per_runner(trips: DataFrame) -> DataFrame:
 
 def delivered_per_product(customer_orders: DataFrame, trips: DataFrame, pizza_names: DataFrame) -> DataFrame:
     """Delivered lines per product name, each line once per delivered record of its order."""
-    lines = customer_orders.groupBy("order_id", "pizza_id").agg(F.count(F.lit(1)).alias("_c"))
-    per_product = (
-        lines.join(delivered_records(trips), "order_id")
-        .groupBy("pizza_id")
-        .agg(F.sum(F.col("_c") * F.col("_k")).alias("_n"))
-    )
+    per_product = delivered_pairs(customer_orders, trips, "pizza_id", _n=F.lit(True))
     return (
         per_product.join(broadcast_if_small(pizza_names), "pizza_id")
         .groupBy("pizza_name")
@@ -77,18 +72,7 @@ def _delivered_changes(lines: DataFrame, trips: DataFrame) -> DataFrame:
     """Per customer, delivered line pairs split by kind of change."""
     changed = F.col("exclusions").isNotNull() | F.col("extras").isNotNull()
     both = F.col("exclusions").isNotNull() & F.col("extras").isNotNull()
-    per_order = lines.groupBy("order_id", "customer_id").agg(
-        count_lines(lines, changed).alias("_ch"), count_lines(lines, ~changed).alias("_un"), count_lines(lines, both).alias("_both")
-    )
-    return (
-        per_order.join(delivered_records(trips), "order_id")
-        .groupBy("customer_id")
-        .agg(
-            F.sum(F.col("_ch") * F.col("_k")).cast("bigint").alias("atleast_1_change"),
-            F.sum(F.col("_un") * F.col("_k")).cast("bigint").alias("no_change"),
-            F.sum(F.col("_both") * F.col("_k")).cast("bigint").alias("_both"),
-        )
-    )
+    return delivered_pairs(lines, trips, "customer_id", atleast_1_change=changed, no_change=~changed, _both=both)
 
 
 def changed_vs_unchanged(lines: DataFrame, trips: DataFrame) -> DataFrame:

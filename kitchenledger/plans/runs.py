@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kitchenledger.plans import couriers, ingredients, loyalty, orders
 from kitchenledger.plans.cleaning import clean_delivery_tables
-from kitchenledger.plans.shared import summarised_lines
+from kitchenledger.plans.shared import lines_by_content, summarised_lines, with_deliveries
 from kitchenledger.session import dataset_path, scratch_path
 from kitchenledger.sources.sinks import latest_run, publish_tables, published_counts, read_published
 from kitchenledger.sources.tables import RawTables
@@ -71,6 +71,7 @@ def delivery_answers(
     lines: DataFrame,
     trips: DataFrame,
     placed: DataFrame,
+    contents: DataFrame,
     runners: DataFrame,
     pizza_names: DataFrame,
     pizza_recipes: DataFrame,
@@ -79,13 +80,13 @@ def delivery_answers(
     """The delivery answers and their as-asked variants.
 
     ``placed`` are the lines summarised per order, which all answers read that do not ask for
-    products.
+    products; ``contents`` are the lines counted by content, for those that do not ask for orders.
     """
     return {
         "items_ordered": orders.items_ordered(placed),
         "unique_orders": orders.unique_orders(placed),
         "deliveries_per_runner": orders.deliveries_per_runner(trips),
-        "delivered_per_product": orders.delivered_per_product(lines, trips, pizza_names),
+        "delivered_per_product": orders.delivered_per_product(contents, trips, pizza_names),
         "ordered_per_customer_product": orders.ordered_per_customer_product(lines, pizza_names),
         "largest_delivered_order": orders.largest_delivered_order(placed, trips),
         "changed_vs_unchanged": orders.changed_vs_unchanged(placed, trips),
@@ -100,18 +101,18 @@ def delivery_answers(
         "delivery_speed": couriers.delivery_speed(trips),
         "runner_success_rate": couriers.runner_success_rate(trips),
         "standard_ingredients": ingredients.standard_ingredients(pizza_recipes, pizza_names, pizza_toppings),
-        "extra_counts": ingredients.extra_counts(lines, pizza_toppings),
-        "exclusion_counts": ingredients.exclusion_counts(lines, pizza_toppings),
+        "extra_counts": ingredients.extra_counts(contents, pizza_toppings),
+        "exclusion_counts": ingredients.exclusion_counts(contents, pizza_toppings),
         "order_change_labels": ingredients.order_change_labels(lines, pizza_names, pizza_toppings),
         "order_ingredient_lists": ingredients.order_ingredient_lists(lines, pizza_recipes, pizza_names, pizza_toppings),
-        "ingredient_tally": ingredients.ingredient_tally(lines, pizza_recipes, pizza_toppings),
+        "ingredient_tally": ingredients.ingredient_tally(contents, pizza_recipes, pizza_toppings),
         "pickup_wait_per_order": couriers.pickup_wait_per_order(placed, trips),
         "customer_distance_per_order": couriers.customer_distance_per_order(placed, trips),
-        "top_extras": ingredients.top_extras(lines, pizza_toppings),
-        "top_exclusions": ingredients.top_exclusions(lines, pizza_toppings),
+        "top_extras": ingredients.top_extras(contents, pizza_toppings),
+        "top_exclusions": ingredients.top_exclusions(contents, pizza_toppings),
         "line_labels": ingredients.line_labels(lines, pizza_names, pizza_toppings),
         "line_ingredient_lists": ingredients.line_ingredient_lists(lines, pizza_recipes, pizza_names, pizza_toppings),
-        "ingredient_usage": ingredients.ingredient_usage(lines, trips, pizza_recipes, pizza_toppings),
+        "ingredient_usage": ingredients.ingredient_usage(contents, trips, pizza_recipes, pizza_toppings),
     }
 
 
@@ -120,8 +121,8 @@ def delivery_answers_run(spark: SparkSession, raw: RawTables, dataset_root: str)
 
     The cleaned lines and trips are read back from their commit, which is the
     snapshot every answer uses. Lines keep the raw columns except the cleaned change
-    lists, so answers defined on raw order lines read them too. A summary per order is saved
-    once for the answers that need no more.
+    lists, so answers defined on raw order lines read them too. A summary per order and one
+    by content are saved once, with the deliveries, for the answers that need no more.
     """
     clean_root = f"{dataset_root.rstrip('/')}/clean"
     clean_delivery_tables(spark, raw.customer_orders, raw.runner_orders, clean_root).collect()
@@ -131,7 +132,8 @@ def delivery_answers_run(spark: SparkSession, raw: RawTables, dataset_root: str)
     answers = delivery_answers(
         lines,
         trips,
-        _snapshot(summarised_lines(lines)),
+        _snapshot(with_deliveries(summarised_lines(lines), trips)),
+        _snapshot(lines_by_content(lines, trips)),
         _snapshot(raw.runners),
         _snapshot(raw.pizza_names),
         _snapshot(raw.pizza_recipes),

@@ -17,6 +17,33 @@ from kitchenledger.functions.cleaning import id_list
 #: Column of :func:`summarised_lines` that says how many lines a row stands for.
 LINES = "_n_lines"
 
+#: Column of summarised lines with the number of delivered dispatch records of their order.
+DELIVERIES = "_n_deliveries"
+
+
+def with_deliveries(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """``lines`` with :data:`DELIVERIES`, so that answers on delivered lines need no join of their own."""
+    counted = lines.join(delivered_records(trips), "order_id", "left")
+    return counted.withColumn(DELIVERIES, F.coalesce("_k", F.lit(0))).drop("_k")
+
+
+def lines_by_content(lines: DataFrame, trips: DataFrame) -> DataFrame:
+    """Order lines counted per product, change lists and deliveries, for questions that do not ask for orders."""
+    per_order = lines.groupBy("order_id", "pizza_id", "exclusions", "extras").agg(F.count(F.lit(1)).alias(LINES))
+    return with_deliveries(per_order, trips).groupBy("pizza_id", "exclusions", "extras", DELIVERIES).agg(F.sum(LINES).alias(LINES))
+
+
+def delivered_pairs(lines: DataFrame, trips: DataFrame, key: str, **conditions: Column) -> DataFrame:
+    """Per ``key``, the pairs of a line and a delivered record of its order, counted under each condition."""
+    if DELIVERIES in lines.columns:
+        pairs = lines.where(F.col(DELIVERIES) > 0).withColumn("_k", F.col(DELIVERIES))
+        counts = {name: F.when(c, F.col(LINES)).otherwise(0) for name, c in conditions.items()}
+    else:
+        per_order = lines.groupBy("order_id", key).agg(*[count_lines(lines, c).alias(name) for name, c in conditions.items()])
+        pairs = per_order.join(delivered_records(trips), "order_id")
+        counts = {name: F.col(name) for name in conditions}
+    return pairs.groupBy(key).agg(*[F.sum(c * F.col("_k")).cast("bigint").alias(name) for name, c in counts.items()])
+
 
 def summarised_lines(lines: DataFrame) -> DataFrame:
     """Order lines reduced to a few rows per order, for questions that do not ask for products.

@@ -1,5 +1,7 @@
 """Hand-built odd rows the example data lacks: NULL keys, unknown ids, ties, bounds."""
 
+from pyspark.sql import functions as F
+
 from kitchenledger import schemas
 from kitchenledger.functions.cleaning import id_list
 from kitchenledger.plans import couriers, ingredients, loyalty, orders, quality
@@ -175,3 +177,24 @@ def test_distinct_customers_zero_when_all_missing(spark):
     )
     got = {r.order_day.isoformat(): r.customers for r in approx.approx_daily_distinct_customers(lines).collect()}
     assert got == {"2021-01-01": 0, "2021-01-02": 2}
+
+
+def test_summaries_answer_like_all_lines(spark):
+    from kitchenledger.plans.shared import lines_by_content, summarised_lines, with_deliveries
+
+    # Made-up lines and trips: order 1 has two delivered records, order 2 a failed one, order 3 none.
+    lines = spark.createDataFrame(
+        [(1, 7, 1, "2", None), (1, 7, 1, "2", None), (1, 8, 2, "2", "3,3"), (2, 7, 1, None, "3"), (3, 9, 2, None, None)],
+        "order_id long, customer_id long, pizza_id long, exclusions string, extras string",
+    ).withColumn("order_time", F.lit("2021-01-01 10:00:00").cast("timestamp_ntz"))
+    trips = spark.createDataFrame([(1, 5.0), (1, 6.0), (2, None)], "order_id long, distance double")
+    names = spark.createDataFrame([(1, "Plain"), (2, "Rich")], "pizza_id long, pizza_name string")
+    recipes = spark.createDataFrame([(1, "2,4"), (2, "3")], "pizza_id long, toppings string")
+    toppings = spark.createDataFrame([(2, "Basil"), (3, "Corn"), (4, "Dill")], "topping_id long, topping_name string")
+    placed, contents = with_deliveries(summarised_lines(lines), trips), lines_by_content(lines, trips)
+    changes = [(7, 4, 0), (8, 2, 0)]
+    assert rows(orders.changed_vs_unchanged(lines, trips)) == rows(orders.changed_vs_unchanged(placed, trips)) == changes
+    for source in (lines, contents):
+        assert sorted(rows(orders.delivered_per_product(source, trips, names))) == [("Plain", 4), ("Rich", 2)]
+        assert dict(rows(ingredients.ingredient_usage(source, trips, recipes, toppings))) == {"Corn": 3, "Dill": 2}
+        assert dict(rows(ingredients.extra_counts(source, toppings))) == {"Corn": 3}

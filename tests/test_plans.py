@@ -44,6 +44,16 @@ def test_line_labels_do_not_shuffle_lines_by_key(spark):
     assert "hashpartitioning" not in _plan(df)
 
 
+def test_ingredient_lists_are_made_before_lines_are_joined(spark):
+    plan = _plan(ingredients.line_ingredient_lists_job(spark, data_dir("sf0.001")))
+    assert "lambda" in plan and "lambda" not in plan[: plan.index("BroadcastHashJoin")]
+
+
+def test_order_ingredient_lists_are_sorted_without_a_second_shuffle(spark):
+    plan = _plan(ingredients.order_ingredient_lists_job(spark, data_dir("sf0.001")))
+    assert plan.count("rangepartitioning") == 1 and plan.index("ObjectHashAggregate") < plan.index("rangepartitioning")
+
+
 @pytest.mark.parametrize("name", ["line_labels", "line_ingredient_lists", "order_change_labels", "standard_ingredients"])
 def test_join_fallback_gives_same_rows(spark, name):
     root = data_dir("odd")
